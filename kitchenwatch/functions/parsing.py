@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare cast would also take "NaN", "1d", hexadecimal numbers and dates without a time.
-_DECIMAL = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
+_DECIMAL = r"\A *+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+ *+\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_TIMESTAMP = rf"\A{_PADDING}((?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\d){_PADDING}\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -18,5 +19,5 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A real time written ``yyyy-MM-ddTHH:mm:ss.SSS``, without a zone."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    """A real time written ``yyyy-MM-ddTHH:mm:ss.SSS``, with or without outer white space."""
+    return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")

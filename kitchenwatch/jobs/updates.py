@@ -88,9 +88,10 @@ def _history(records: DataFrame, rows: int) -> DataFrame:
         sums={"prior_records": F.lit(1), "prior_critical": indicator(is_critical())},
         previous={"prev_row_id": F.col("row_id")},
     )
+    has_code = indicator(F.col("violation_code").isNotNull())
     return (
         by_establishment.split_by(records, "violation_code")
-        .look_back(counted, sums={"prior_same_code": indicator(F.col("violation_code").isNotNull())})
+        .look_back(counted, sums={"prior_same_code": has_code})
         .select(
             "row_id",
             "camis",

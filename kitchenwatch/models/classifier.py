@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
 from kitchenwatch.operators.scaling import LABELS, balanced_weight, label_counts
-from kitchenwatch.runtime import concurrently, shared_folder, stage, task_count
+from kitchenwatch.runtime import checkpoint, concurrently, stage, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -22,9 +22,6 @@ logger = logging.getLogger(__name__)
 MIN_TASK_ROWS = 20_000
 THRESHOLD = 0.5
 
-# Tells the learners that there are two classes, even if the rows show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
@@ -52,19 +49,11 @@ class TrainingSet:
             blank = {"draw": F.lit(0), "label": F.col("row_id").cast("int")}
             df = spark.range(len(LABELS)).toDF("row_id")
             df = df.withColumns(blank | dict.fromkeys(features, F.lit(0.0)))
-        tasks = min(task_count(spark), math.ceil(sum(counts.values()) / MIN_TASK_ROWS))
-        dealt = df.repartition(max(2, tasks), "row_id", "draw").sortWithinPartitions("row_id", "draw")
-        rows = (
-            _assembler(features)
-            .transform(dealt)
-            .select(
-                F.col("label").alias("label", metadata=_TWO_CLASSES),
-                balanced_weight(counts).alias("weight"),
-                "features",
-            )
-        )
-        shared_folder(spark)
-        return cls(rows.checkpoint(), tuple(features), counts)
+        tasks = max(2, min(task_count(spark), math.ceil(sum(counts.values()) / MIN_TASK_ROWS)))
+        dealt = df.repartition(tasks, "row_id", "draw").sortWithinPartitions("row_id", "draw")
+        weight = balanced_weight(counts).alias("weight")
+        rows = _assembler(features).transform(dealt).select("label", weight, "features")
+        return cls(checkpoint(rows), tuple(features), counts)
 
     @property
     def size(self) -> int:
@@ -88,7 +77,8 @@ class Classifier:
         vectors = _assembler(self.features).transform(df).select(*keep, "features")
 
         def chances(model: Model) -> DataFrame:
-            of_label_1 = vector_to_array(F.col("probability"))[1]
+            # A tree that has seen only label 0 gives no entry for label 1.
+            of_label_1 = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
             return model.transform(vectors).select(*keep, of_label_1.alias("probability"))
 
         if len(self.models) == 1:

@@ -76,7 +76,8 @@ def encode_deliveries(updates: DataFrame, encoders: DataFrame) -> DataFrame:
     )
     faults = [
         F.when(
-            F.col(code).isNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"))
+            F.col(code).isNull(),
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")),
         )
         for name, code in DELIVERED_CODES.items()
     ]

@@ -52,7 +52,9 @@ def _visits_with_past(raw: DataFrame) -> DataFrame:
             "scored_visits": indicator(F.col("score").isNotNull()),
             **{f"sum_{name}": F.col(name) for name in ("label", "findings", "critical", "score")},
         },
-        previous={f"prev_{name}": F.col(name) for name in ("label", "findings", "score", "cuisine")},
+        previous={
+            f"prev_{name}": F.col(name) for name in ("label", "findings", "score", "cuisine")
+        },
     )
     return past.where(F.col("earlier_visits") > 0).withColumns(
         {

@@ -71,7 +71,9 @@ def density_curves(values: DataFrame, measures: Sequence[Hashable], points: int
             bandwidth = deviation * size**-0.2
             start, end = least - CURVE_MARGIN * bandwidth, greatest + CURVE_MARGIN * bandwidth
             layouts.append((measure, size, bandwidth, start, (end - start) / (points - 1)))
-    grids = _per_measure(values, layouts, "size bigint, bandwidth double, start double, step double")
+    grids = _per_measure(
+        values, layouts, "size bigint, bandwidth double, start double, step double"
+    )
 
     value, bandwidth, start, step = map(F.col, ["value", "bandwidth", "start", "step"])
     x = start + F.col("point") * step

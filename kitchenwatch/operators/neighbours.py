@@ -117,7 +117,8 @@ def _search_at_home(members: pa.Table, grid: Box, k: int) -> pa.Table:
 def _search_abroad(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:
     seekers, seeker_ids, seeker_points = _unpack(seekers)
     _, ids, points = _unpack(members)
-    nearest, squared = search(seeker_ids, seeker_points, seekers["reach"].to_numpy(), ids, points, k)
+    reach = seekers["reach"].to_numpy()
+    nearest, squared = search(seeker_ids, seeker_points, reach, ids, points, k)
     return pa.table({"id": seeker_ids, "found": _findings(ids, nearest, squared)})
 
 

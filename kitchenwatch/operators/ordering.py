@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kitchenwatch.operators.skew import find_hot_keys
 
 _SLICE = "_slice"
+_ROWS_BEFORE = "_rows_before"
+_HEIR = "_heir"
 _INHERITED = "_inherited"
 
 
@@ -75,9 +77,9 @@ class Ordering:
 
         sliced = df.withColumn(_SLICE, self.slice_number)
         within_slice = Ordering((*self.keys, _SLICE), self.order, None)
-        local = within_slice.look_back(sliced, {**sums, "_rows_before": F.lit(1)}, previous)
-        inherited, opens_slice = F.col(_INHERITED), F.col("_rows_before") == 0
-        is_own_slice = F.struct(*within_slice.keys) == F.col("_heir")
+        local = within_slice.look_back(sliced, {**sums, _ROWS_BEFORE: F.lit(1)}, previous)
+        inherited, opens_slice = F.col(_INHERITED), F.col(_ROWS_BEFORE) == 0
+        is_own_slice = F.struct(*within_slice.keys) == F.col(_HEIR)
         return (
             local.join(F.broadcast(self._inheritance(sliced, sums, previous)), is_own_slice, "left")
             .withColumns(
@@ -87,7 +89,7 @@ class Ordering:
                     for name in previous
                 }
             )
-            .drop(_SLICE, _INHERITED, "_heir", "_rows_before")
+            .drop(_SLICE, _ROWS_BEFORE, _HEIR, _INHERITED)
         )
 
     def _inheritance(
@@ -96,7 +98,7 @@ class Ordering:
         """What precedes each slice of a hot key. There are at most about two slices per task."""
         summaries = (
             sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.keys, _SLICE)
+            .groupBy(F.struct(*self.keys, _SLICE).alias(_HEIR))
             .agg(
                 *[F.sum(amount).alias(name) for name, amount in sums.items()],
                 *[
@@ -105,10 +107,10 @@ class Ordering:
                 ],
             )
         )
-        before = Ordering(self.keys, (_SLICE,), None).look_back(
-            summaries, {name: F.col(name) for name in sums}, {name: F.col(name) for name in previous}
-        )
-        return before.select(
-            F.struct(*self.keys, _SLICE).alias("_heir"),
-            F.struct(*sums, *previous).alias(_INHERITED),
+        heir = F.col(_HEIR)
+        by_slice = Window.partitionBy(*[heir[key] for key in self.keys]).orderBy(heir[_SLICE])
+        inherited = F.struct(
+            *[_sum_before(F.col(name), by_slice).alias(name) for name in sums],
+            *[F.lag(name).over(by_slice).alias(name) for name in previous],
         )
+        return summaries.select(heir, inherited.alias(_INHERITED))

@@ -66,11 +66,11 @@ def _synthesize(
     members: DataFrame, features: Sequence[str], size: int, amount: int, seed: int
 ) -> DataFrame:
     """``amount`` new rows from the ``size`` members of one label."""
-    spark = members.sparkSession
+    spark, choices = members.sparkSession, min(NEIGHBOURS, size - 1)
     tickets = spark.range(amount, numPartitions=task_count(spark)).select(
         F.col("id").alias("ticket"),
         F.floor(uniform("id", seed, "base") * size).alias("member"),
-        (F.floor(uniform("id", seed, "neighbour") * min(NEIGHBOURS, size - 1)) + 1).alias("nearness"),
+        (F.floor(uniform("id", seed, "neighbour") * choices) + 1).alias("nearness"),
         uniform("id", seed, "gap").alias("gap"),
     )
     drawn = tickets.select("member", F.lit(True).alias("is_drawn")).distinct()

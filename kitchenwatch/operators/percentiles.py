@@ -32,6 +32,25 @@ class Percentiles:
     values: tuple[float | None, ...]
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where a percentile lies among sorted values: part of the way from one rank to the next."""
+
+    below: int
+    above: int
+    way: Fraction
+
+    @classmethod
+    def of(cls, share: float, size: int) -> "Place":
+        # A fraction, because in floating point 0.01 * 700 would land just beyond rank 7.
+        position = Fraction(str(share)) * (size - 1)
+        return cls(math.floor(position), math.ceil(position), position % 1)
+
+    def between(self, low: float, high: float) -> float:
+        """The percentile, given the values at the two ranks."""
+        return float(Fraction(low) + self.way * (Fraction(high) - Fraction(low)))
+
+
 def as_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Numeric columns as rows of ``(measure, value)``."""
     doubles = df.select(*[F.col(name).cast("double") for name in columns])
@@ -64,11 +83,6 @@ def exact_percentiles(
     }
 
 
-def _position(share: float, size: int) -> Fraction:
-    """Kept as a fraction: in floating point, 0.01 * 700 would land just beyond rank 7."""
-    return Fraction(str(share)) * (size - 1)
-
-
 def _all_runs(counts: Iterable[tuple]) -> tuple[dict[Hashable, int], list[_Run]]:
     sizes, runs = defaultdict(int), []
     for measure, value, count in counts:
@@ -86,11 +100,11 @@ def _wanted_runs(
     )
     wanted = F.lit(False)
     for measure, size in sizes.items():
-        for position in (_position(share, size) for share in shares):
+        for place in (Place.of(share, size) for share in shares):
             wanted |= (
                 (F.col("measure") == measure)
-                & (F.col("first_rank") <= math.ceil(position))
-                & (F.col("first_rank") + F.col("count") > math.floor(position))
+                & (F.col("first_rank") <= place.above)
+                & (F.col("first_rank") + F.col("count") > place.below)
             )
     return sizes, sorted(ranked.where(wanted).select("measure", "first_rank", "value").collect())
 
@@ -98,9 +112,8 @@ def _wanted_runs(
 def _interpolate(runs: Sequence[_Run], size: int, shares: Sequence[float]) -> Percentiles:
     _, first_ranks, values = zip(*runs)
 
-    def at(position: Fraction) -> float:
-        below = values[bisect_right(first_ranks, math.floor(position)) - 1]
-        above = values[bisect_right(first_ranks, math.ceil(position)) - 1]
-        return float(Fraction(below) + (position % 1) * (Fraction(above) - Fraction(below)))
+    def at(place: Place) -> float:
+        ranks = (place.below, place.above)
+        return place.between(*[values[bisect_right(first_ranks, rank) - 1] for rank in ranks])
 
-    return Percentiles(size, tuple(at(_position(share, size)) for share in shares))
+    return Percentiles(size, tuple(at(Place.of(share, size)) for share in shares))

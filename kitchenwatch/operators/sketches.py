@@ -29,7 +29,9 @@ def _per_column(
     return F.inline(F.array(*rows))
 
 
-def estimate_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def estimate_percentiles(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """Rows of ``(measure, pct, records, estimate)``. Each estimate is one of the values."""
     shares = [percent / 100 for percent in percents]
 
@@ -75,8 +77,8 @@ def estimate_frequent_values(
 
     def sketch(column: Column) -> Column:
         # One place more than the share allows, since null is ranked like a value.
-        places = math.ceil(1 / min_share) + 1
-        return F.call_function("approx_top_k", column, F.lit(places), F.lit(FREQUENT_VALUE_COUNTERS))
+        places = F.lit(math.ceil(1 / min_share) + 1)
+        return F.call_function("approx_top_k", column, places, F.lit(FREQUENT_VALUE_COUNTERS))
 
     return (
         df.agg(_per_column(columns, sketch, "column_name", "column_rows"))

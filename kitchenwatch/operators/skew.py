@@ -69,9 +69,8 @@ def find_hot_keys(
         return (index % SAMPLED_ROWS_PER_SLICE == 0) & (slice_start["_key"] == sampled["_key"])
 
     cuts = (
-        df.select(position.alias("position"))
-        .sample(min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows), seed=0)
-        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
+        df.where(F.rand(0) < SAMPLED_ROWS_PER_SLICE / slice_rows)
+        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
         .select(F.filter("sample", ends_a_slice).alias("cuts"))
     )
     cut_keys, cuts_json = cuts.select("cuts._key", F.to_json("cuts")).collect()[0]

@@ -46,9 +46,8 @@ def within(bounds: Sequence[Bounds]) -> Column:
     return reduce(operator.and_, (bound.holds() for bound in bounds), F.lit(True))
 
 
-def trim(df: DataFrame, measure: str) -> DataFrame:
-    """The rows within one measure's own bounds, which are added as ``low`` and ``high``."""
-    (bounds,) = fit_bounds(df, [measure])
+def trim(df: DataFrame, bounds: Bounds) -> DataFrame:
+    """The rows within one measure's bounds, which are added as ``low`` and ``high``."""
     return df.where(bounds.holds()).select("*", *bounds.columns())
 
 

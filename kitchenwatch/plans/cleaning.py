@@ -30,8 +30,8 @@ class Cleaner:
     def _cleaned(self, name: str) -> Column:
         if name == "score":
             return self.score_fills.score()
-        text = strip(mend_missing(F.coalesce(name, F.lit(self.text_fills.get(name, MISSING)))))
-        return parse_timestamp(text) if name == "inspection_date" else text
+        text = F.coalesce(name, F.lit(self.text_fills.get(name, MISSING)))
+        return parse_timestamp(text) if name == "inspection_date" else strip(mend_missing(text))
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The records with a readable date: filled, mended, stripped and typed."""

@@ -11,11 +11,10 @@ TOLERANCE = 1e-12
 
 
 def _pair(old: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        old.withColumn("present", F.lit(True))
-        .alias("old")
-        .join(new.withColumn("present", F.lit(True)).alias("new"), "row_id", "full")
-        .withColumns({f"in_{side}": F.col(f"{side}.present").isNotNull() for side in ("old", "new")})
+    old = old.withColumn("in_old", F.lit(True)).alias("old")
+    new = new.withColumn("in_new", F.lit(True)).alias("new")
+    return old.join(new, "row_id", "full").withColumns(
+        {name: F.col(name).isNotNull() for name in ("in_old", "in_new")}
     )
 
 

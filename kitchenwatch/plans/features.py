@@ -40,9 +40,8 @@ class FeatureBuild:
 def measure_records(raw: DataFrame, variant: Variant) -> FeatureBuild:
     """Every value of the variant, before the trim on `TRIMMED_MEASURES`."""
     history = History(raw, (*variant.features, *TRACK_RECORD_INPUTS, *PREVIOUS_CODE_INPUTS))
-    with_rarity = history.with_code_rarity(history.records)
-    untrimmed = history.with_track_record(with_rarity, variant)
-    bounds = fit_bounds(with_rarity, ["violation_code_freq"]) if variant.trims_rarity else []
+    untrimmed = history.with_track_record(history.with_code_rarity(history.records), variant)
+    bounds = [history.code_rarity_bounds()] if variant.trims_rarity else []
     kept = history.with_previous_codes(untrimmed.where(within(bounds)))
     table = kept.select(*variant.columns, "num_critical")
     return FeatureBuild(table, untrimmed, bounds, history.cleaner.unreadable(raw))

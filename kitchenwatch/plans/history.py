@@ -5,17 +5,21 @@ of the same visit that were numbered before it.
 """
 
 import operator
+from bisect import bisect_right
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator, inverse_decay, share
 from kitchenwatch.operators.ordering import Ordering
+from kitchenwatch.operators.percentiles import Place
+from kitchenwatch.operators.trimming import TRIM_SHARES, Bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
 from kitchenwatch.plans.records import critical_ratio, date_parts, is_critical, is_not_critical
 from kitchenwatch.plans.variants import DEPLOYED, Variant
+from kitchenwatch.runtime import concurrently, small_table
 from kitchenwatch.schema import RECORD_COLUMNS, TIME_ORDER, UNKNOWN
 
 # The record columns that each step reads, besides the date.
@@ -34,20 +38,19 @@ class History:
     def __init__(self, raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS):
         self.cleaner = fit_cleaner(raw, columns)
         self.records = self.cleaner.clean(raw)
-
-    def _ordering(self, key: str) -> Ordering:
-        return Ordering.of(self.records, [key], TIME_ORDER, self.cleaner.fitted_rows)
-
-    @cached_property
-    def _by_establishment(self) -> Ordering:
-        return self._ordering("camis")
+        plans = {
+            key: partial(Ordering.of, self.records, [key], TIME_ORDER, self.cleaner.fitted_rows)
+            for key in ("camis", "violation_code")
+            if key in columns
+        }
+        self._by = dict(zip(plans, concurrently(raw.sparkSession, *plans.values())))
 
     def with_track_record(self, df: DataFrame, variant: Variant = DEPLOYED) -> DataFrame:
         """Add the establishment's record count, violation rate and balance of critical findings."""
         is_violation = reduce(
             operator.or_, (F.col("action").contains(text) for text in variant.violation_phrases)
         )
-        counted = self._by_establishment.look_back(
+        counted = self._by["camis"].look_back(
             df,
             sums={
                 "num_inspections": F.lit(1),
@@ -71,17 +74,49 @@ class History:
 
     def with_code_rarity(self, df: DataFrame) -> DataFrame:
         """Add how often the record's code had been cited anywhere, and the rarity that follows."""
-        counted = self._ordering("violation_code").number(df, "prior_code_count")
+        counted = self._by["violation_code"].number(df, "prior_code_count")
         return counted.withColumn("violation_code_freq", inverse_decay(F.col("prior_code_count")))
 
+    def code_rarity_bounds(self) -> Bounds:
+        """The exact trim bounds of code rarity over all `records`, without sorting them.
+
+        A code cited n times has the prior counts 0 to n - 1, so the codes' totals determine every
+        rarity. N records cannot make more than the square root of 2N different totals.
+        """
+        totals = self.records.groupBy("violation_code").agg(F.count("*").alias("total"))
+        codes_by_total = dict(totals.groupBy("total").count().collect())
+        if not codes_by_total:
+            return Bounds("violation_code_freq", None, None)
+        size = sum(total * codes for total, codes in codes_by_total.items())
+
+        def repeats_up_to(count: int) -> int:
+            return sum(min(total - 1, count) * codes for total, codes in codes_by_total.items())
+
+        def prior_count_at(rank: int) -> int:
+            # First citations have the least rarity. Among repeats, it falls as the count rises.
+            if rank < sum(codes_by_total.values()):
+                return 0
+            return bisect_right(range(size), size - 1 - rank, key=repeats_up_to)
+
+        places = [Place.of(percentile, size) for percentile in TRIM_SHARES]
+        counts = small_table(
+            self.records.sparkSession,
+            [(prior_count_at(place.below), prior_count_at(place.above)) for place in places],
+            "below bigint, above bigint",
+        )
+        # Left to Spark, so that a bound equals the rarity of the rows on it to the last bit.
+        rarities = counts.select(*[inverse_decay(F.col(name)) for name in counts.columns]).collect()
+        ends = [place.between(*pair) for place, pair in zip(places, rarities)]
+        return Bounds("violation_code_freq", *ends)
+
     def with_previous_codes(self, df: DataFrame) -> DataFrame:
         """Add the establishment's previous code and flag, and its past share of this code."""
         previous = {
             "prev_violation_code": F.col("violation_code"),
             "prev_critical": F.col("critical_flag"),
         }
-        by_own_code = self._by_establishment.split_by(self.records, "violation_code")
-        looked_back = self._by_establishment.look_back(df, {"earlier": F.lit(1)}, previous)
+        by_own_code = self._by["camis"].split_by(self.records, "violation_code")
+        looked_back = self._by["camis"].look_back(df, {"earlier": F.lit(1)}, previous)
         return (
             by_own_code.number(looked_back, "same_code")
             .withColumn("violation_code_freq_by_camis", share(F.col("same_code"), F.col("earlier")))

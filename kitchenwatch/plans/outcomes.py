@@ -127,10 +127,11 @@ def visit_transitions(raw: DataFrame) -> DataFrame:
 def widespread_codes(raw: DataFrame) -> DataFrame:
     """Each violation code's reach: the establishments it touches, and those it touches again."""
     records = stripped(raw, "camis")
+    has_two_dates = F.min("inspection_date") < F.max("inspection_date")
     codes = stage(
         records.dropna(subset=["violation_code"])
         .groupBy("violation_code", "camis")
-        .agg(*outcome_counts(), (F.min("inspection_date") < F.max("inspection_date")).alias("again"))
+        .agg(*outcome_counts(), has_two_dates.alias("again"))
         .groupBy("violation_code")
         .agg(
             F.sum("records").alias("records"),

@@ -73,7 +73,8 @@ def fill_statistics(records: DataFrame) -> DataFrame:
 def grade_band_agreement(records: DataFrame) -> DataFrame:
     """How the records of each grade spread over the published score bands."""
     grade = F.col("grade")
-    grade_group = F.when(grade.isNull(), "none").when(grade.isin(*_GRADES), grade).otherwise("other")
+    is_listed = grade.isin(*_GRADES)
+    grade_group = F.when(grade.isNull(), "none").when(is_listed, grade).otherwise("other")
     score_band = F.coalesce(band_of(F.col("score"), PUBLISHED_BANDS), F.lit("none"))
     group_records = F.sum("records").over(Window.partitionBy("grade_group"))
     return (

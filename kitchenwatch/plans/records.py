@@ -11,19 +11,16 @@ from kitchenwatch.schema import CRITICAL, NOT_APPLICABLE, NOT_CRITICAL, RECORD_C
 
 def stripped(records: DataFrame, *required: str) -> DataFrame:
     """Records without outer white space, leaving out those where a ``required`` column is null."""
-    present = records.dropna(subset=list(required)) if required else records
-    return present.withColumns(
-        {name: strip(name) for name in RECORD_COLUMNS if name in records.columns}
-    )
+    texts = [name for name, kind in records.dtypes if kind == "string" and name in RECORD_COLUMNS]
+    for name in required:
+        records = records.where(F.col(name).isNotNull())
+    return records.withColumns({name: strip(name) for name in texts})
 
 
 def dated(records: DataFrame, *required: str) -> DataFrame:
     """The `stripped` records that have a readable date, with that date as a timestamp."""
-    return (
-        stripped(records, *required)
-        .withColumn("inspection_date", parse_timestamp(F.col("inspection_date")))
-        .dropna(subset=["inspection_date"])
-    )
+    typed = records.withColumn("inspection_date", parse_timestamp(F.col("inspection_date")))
+    return stripped(typed, *required, "inspection_date")
 
 
 def is_critical() -> Column:

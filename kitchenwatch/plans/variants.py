@@ -2,7 +2,12 @@
 
 from dataclasses import dataclass
 
-from kitchenwatch.schema import CLOSED_OR_REOPENED, ESTABLISHMENT_ORDER, TIME_ORDER, VIOLATIONS_CITED
+from kitchenwatch.schema import (
+    CLOSED_OR_REOPENED,
+    ESTABLISHMENT_ORDER,
+    TIME_ORDER,
+    VIOLATIONS_CITED,
+)
 
 # Every feature, in training order. Each variant leaves one of them out.
 FEATURES = (

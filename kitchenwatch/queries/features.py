@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitchenwatch.jobs.features import write_features
 from kitchenwatch.operators.distributions import histograms
 from kitchenwatch.operators.percentiles import as_measures
-from kitchenwatch.operators.trimming import fit_bounds, rows_cut, trim
+from kitchenwatch.operators.trimming import bounds_table, fit_bounds, rows_cut, trim
 from kitchenwatch.plans import comparisons, features, history
 from kitchenwatch.plans.history import (
     CODE_RARITY_INPUTS,
@@ -84,6 +84,12 @@ def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_cut(measured, fit_bounds(measured, measured.columns))
 
 
+def exploration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounds of the five measures by which the analysts' feature table is trimmed."""
+    build = features.build_features(raw_records(spark, data_dir), EXPLORATION)
+    return bounds_table(spark, build.bounds)
+
+
 def trimmed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the deployed trim removes, and the measures that caused it."""
     return features.outliers(raw_records(spark, data_dir))
@@ -91,13 +97,16 @@ def trimmed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_rarity_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records within the middle 98% of code rarity."""
-    return trim(stage(code_rarity(spark, data_dir).drop("prior_code_count")), "violation_code_freq")
+    past = History(raw_records(spark, data_dir), CODE_RARITY_INPUTS)
+    rarities = past.with_code_rarity(past.records).drop("inspection_date", "prior_code_count")
+    return trim(rarities, past.code_rarity_bounds())
 
 
 def code_share_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records within the middle 98% of how often their establishment had had their code."""
     measure = "violation_code_freq_by_camis"
-    return trim(stage(previous_codes(spark, data_dir).select("row_id", "camis", measure)), measure)
+    shares = stage(previous_codes(spark, data_dir).select("row_id", "camis", measure))
+    return trim(shares, *fit_bounds(shares, [measure]))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-WITH RECURSIVE chain AS (
-    SELECT * FROM good_fetches WHERE counts AND page_offset = 0
-    UNION ALL
-    SELECT page.*
-    FROM chain
-    JOIN good_fetches AS page
-      ON page.pull_id = chain.pull_id AND page.page_offset = chain.page_offset + chain.page_limit
-    WHERE page.counts AND len(chain.objects) > 0 AND chain.page_limit > 0
+WITH linked AS (
+    SELECT *, page_offset = lag(page_offset + page_limit, 1, 0) OVER by_offset
+              AND lag(len(objects), 1, 1) OVER by_offset > 0 AS follows
+    FROM good_fetches
+    WHERE counts
+    WINDOW by_offset AS (PARTITION BY pull_id ORDER BY page_offset)
 )
-SELECT *, bool_or(len(objects) = 0) OVER (PARTITION BY pull_id) AS pull_complete FROM chain
+SELECT *, bool_or(len(objects) = 0) OVER (PARTITION BY pull_id) AS pull_complete
+FROM (SELECT * FROM linked QUALIFY bool_and(follows) OVER (PARTITION BY pull_id ORDER BY page_offset))

@@ -69,6 +69,12 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` in the shared folder, keeping its partitions and their order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few computed figures. Passing them as Arrow starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -1,10 +1,12 @@
-"""What the streaming jobs share: a file source, a checkpoint and a keyed table.
+"""What the streaming jobs share: a file source, a checkpoint and a table.
 
 No job sets a watermark. Records come up to a year late and must still count, so state is kept for
 every key. On a cluster, use Spark's RocksDB state store to keep it off the heap.
 """
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,30 +24,39 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-class StreamingJob:
-    """Keeps ``<output>/table`` current from a stream, and resumes from ``<output>/checkpoint``.
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for several uses. A scratch table would outlive it, and a stream never ends."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
-    After a stop, Spark presents the unfinished batch again. Upserting the same rows twice does no
-    harm, so nothing is lost or counted twice.
-    """
+
+class StreamingJob(ABC):
+    """Keeps ``<output>/table`` current from a stream, and resumes from ``<output>/checkpoint``."""
 
     input_table: str
-    keys: Sequence[str]
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.table = KeyedTable(spark, files.join(output, "table"), self.keys)
+        self.table_folder = files.join(output, "table")
 
+    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Each batch yields the rows that it changes."""
-        return stream
 
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, tag=str(batch_id))
+        """Store a batch. After a stop Spark presents it again, so twice must be as good as once."""
+
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The table as it stands."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start with a trigger as `DataStreamWriter.trigger` takes it."""
+        """Start with a trigger as ``DataStreamWriter.trigger`` takes it."""
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
@@ -60,5 +71,18 @@ class StreamingJob:
         self.start(stream, availableNow=True).awaitTermination()
         return self.current()
 
+
+class UpsertingJob(StreamingJob):
+    """A job whose batches replace the stored rows with the same ``keys``."""
+
+    keys: Sequence[str]
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.table = KeyedTable(spark, self.table_folder, self.keys)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, tag=str(batch_id))
+
     def current(self) -> DataFrame:
         return self.table.read()

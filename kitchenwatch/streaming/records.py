@@ -1,11 +1,11 @@
 """Streams that keep tables of records: from landing pages, and from updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenwatch.plans.updates import is_withdrawn, winning_updates
-from kitchenwatch.runtime import stage
 from kitchenwatch.schema import RECORD_COLUMNS
+from kitchenwatch.sources import files
 from kitchenwatch.sources.feed import (
     PAGE_KEY,
     bad_fetches,
@@ -13,35 +13,44 @@ from kitchenwatch.sources.feed import (
     page_records,
     parse_fetches,
 )
+from kitchenwatch.sources.keyed_table import KeyedTable
 from kitchenwatch.sources.tables import quarantine
-from kitchenwatch.streaming.base import StreamingJob
+from kitchenwatch.streaming.base import UpsertingJob, cached
 
 
-class FeedRecords(StreamingJob):
+class FeedRecords(UpsertingJob):
     """The records of every page. A later good fetch of a page replaces the earlier one whole."""
 
     input_table = "feed_pages"
     keys = PAGE_KEY
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._counting_fetches = KeyedTable(spark, files.join(output, "pages"), PAGE_KEY)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return parse_fetches(stream)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = stage(parse_fetches(batch))
-        quarantine(bad_fetches(parsed), self.output, f"bad_fetches/batch={batch_id}")
-        pages = latest_pages(parsed)
-        if self.table.exists():
-            stored = self.table.read(with_deleted=True).where(F.coalesce("item", F.lit(0)) == 0)
-            pages = (
-                pages.join(stored.select(*PAGE_KEY, F.col("fetch_id").alias("stored")), [*PAGE_KEY], "left")
-                .where(F.col("stored").isNull() | (F.col("stored") < F.col("fetch_id")))
-            )
-        # An empty page deletes its records, yet its fetch is remembered against late older ones.
-        emptied = pages.where(F.col("record_count") == 0).select(*PAGE_KEY, "fetch_id")
-        changes = page_records(parsed, pages.select("fetch_id")).unionByName(
-            emptied, allowMissingColumns=True
-        )
-        self.table.upsert(changes, deletes=F.col("item").isNull(), tag=str(batch_id))
+        with cached(batch) as parsed, cached(self._news(latest_pages(parsed))) as pages:
+            quarantine(bad_fetches(parsed), self.output, f"bad_fetches/batch={batch_id}")
+            emptied = pages.where(F.col("record_count") == 0).select(*PAGE_KEY)
+            records = page_records(parsed, pages.select("fetch_id"))
+            changes = records.unionByName(emptied, allowMissingColumns=True)
+            # The fetches are noted last: after a stop in between, the records are written again.
+            self.table.upsert(changes, deletes=F.col("item").isNull(), tag=str(batch_id))
+            self._counting_fetches.upsert(pages.select(*PAGE_KEY, "fetch_id"), tag=str(batch_id))
+
+    def _news(self, pages: DataFrame) -> DataFrame:
+        """The pages that no stored fetch outdates."""
+        if not self._counting_fetches.exists():
+            return pages
+        stored = self._counting_fetches.read().withColumnRenamed("fetch_id", "stored_id")
+        is_newer = F.col("stored_id").isNull() | (F.col("fetch_id") > F.col("stored_id"))
+        return pages.join(stored, list(PAGE_KEY), "left").where(is_newer)
 
 
-class RecordVersions(StreamingJob):
+class RecordVersions(UpsertingJob):
     """The winning update of every changed record. A withdrawn record keeps its row."""
 
     input_table = "inspection_updates"

@@ -15,25 +15,25 @@ from kitchenwatch.plans.records import (
     is_not_critical,
 )
 from kitchenwatch.plans.scores import given_score
-from kitchenwatch.runtime import stage
 from kitchenwatch.schema import MISSING, TIME_ORDER, VIOLATIONS_CITED
-from kitchenwatch.streaming.base import StreamingJob
+from kitchenwatch.streaming.base import UpsertingJob, cached
 
 
-class EstablishmentStates(StreamingJob):
+class EstablishmentStates(UpsertingJob):
     """Each establishment's totals and last record: its history as its next visit will see it."""
 
     input_table = "inspections"
     keys = ("camis",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        is_violation = F.col("action").contains(VIOLATIONS_CITED)
         last = last_values(["inspection_date", "violation_code", "critical_flag"], TIME_ORDER)
         return (
             dated(stream, "camis")
             .groupBy("camis")
             .agg(
                 F.count("*").alias("num_records"),
-                F.avg(indicator(F.col("action").contains(VIOLATIONS_CITED))).alias("violation_rate"),
+                F.avg(indicator(is_violation)).alias("violation_rate"),
                 F.count_if(is_critical()).alias("num_critical"),
                 F.count_if(is_not_critical()).alias("num_not_critical"),
                 last.alias("last"),
@@ -50,7 +50,7 @@ class EstablishmentStates(StreamingJob):
         )
 
 
-class MonthlyOutcomes(StreamingJob):
+class MonthlyOutcomes(UpsertingJob):
     """Counts and the critical rate per borough and month. No month is ever closed."""
 
     input_table = "inspections"
@@ -61,7 +61,7 @@ class MonthlyOutcomes(StreamingJob):
         return with_critical_rate(records.groupBy(*self.keys).agg(*outcome_counts()))
 
 
-class NameProfiles(StreamingJob):
+class NameProfiles(UpsertingJob):
     """Each name's recency-weighted score, and the commonest categories of its recent records.
 
     Spark has no streaming aggregate for "the last ten", so the table itself holds the state: a
@@ -95,10 +95,13 @@ class NameProfiles(StreamingJob):
         # Merging adds up, so a batch that was written just before a stop must not be merged again.
         if self.table.last_tag() == str(batch_id):
             return
-        parts = stage(batch)
-        if self.table.exists():
-            touched = self.table.read().join(parts.select("dba").distinct(), "dba", "left_semi")
-            parts = parts.unionByName(touched)
+        with cached(batch) as parts:
+            if self.table.exists():
+                touched = self.table.read().join(parts.select("dba").distinct(), "dba", "left_semi")
+                parts = parts.unionByName(touched)
+            super().write_batch(self._merge(parts), batch_id)
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
         totals = parts.groupBy("dba").agg(
             *[F.sum(name).alias(name) for name in ("num_records", "num_scores", "score_sum")],
             F.max("last_scored").alias("last_scored"),
@@ -109,7 +112,7 @@ class NameProfiles(StreamingJob):
             .groupBy("dba")
             .agg(F.collect_list(F.struct(*TIME_ORDER, *self.recent_categories)).alias("recent"))
         )
-        self.table.upsert(totals.join(recent, "dba"), tag=str(batch_id))
+        return totals.join(recent, "dba")
 
     def current(self) -> DataFrame:
         blend = recency_blend(F.col("last_scored.score"), F.try_divide("score_sum", "num_scores"))
