@@ -84,13 +84,13 @@ def _usable(records: DataFrame) -> DataFrame:
 def _history(records: DataFrame, rows: int) -> DataFrame:
     by_establishment = Ordering.of(records, ["camis"], TIME_ORDER, rows)
     counted = by_establishment.look_back(
-        records,
+        by_establishment.with_slices(records),
         sums={"prior_records": F.lit(1), "prior_critical": indicator(is_critical())},
         previous={"prev_row_id": F.col("row_id")},
     )
     has_code = indicator(F.col("violation_code").isNotNull())
     return (
-        by_establishment.split_by(records, "violation_code")
+        by_establishment.split_by("violation_code")
         .look_back(counted, sums={"prior_same_code": has_code})
         .select(
             "row_id",

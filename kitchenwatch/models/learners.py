@@ -26,10 +26,6 @@ LEARNING_RATE = 0.05
 ROW_SHARE = 0.8
 # Every task carries the trees grown since the last checkpoint, so checkpoints come often.
 TREES_PER_CHECKPOINT = 5
-
-# MLlib has no penalty per split, only a least gain per row of the node being split. The two agree
-# for a node of this size; larger nodes are held to more, and smaller ones to less.
-PENALTY_NODE_ROWS = 100
 # MLlib's gain is the variance of a gradient, four times the second-order gain in log loss.
 GAIN_SCALE = 4
 
@@ -112,17 +108,21 @@ def deep_boosted(
 ) -> Classifier:
     """The deployed model: deep gradient-boosted trees, held in check by a split penalty.
 
-    Once no split of all rows is worth the penalty, further trees are single leaves. With
-    ``split_penalty=0`` every tree grows to full depth, at many times the cost.
+    MLlib has no penalty per split, only a least gain per row of the node being split. It is set so
+    that the two agree halfway down a tree: nodes above are held to more, and those below to less.
+    Once no first split gains enough, further trees are single leaves. With ``split_penalty=0``
+    every tree grows to full depth, at many times the cost.
     """
+    training = TrainingSet.of(rows, features)
+    rows_halfway_down = ROW_SHARE * training.size / 2 ** (depth / 2)
     estimator = _boosting(
         trees,
         maxDepth=depth,
         minInstancesPerNode=4,
-        minInfoGain=GAIN_SCALE * split_penalty / PENALTY_NODE_ROWS,
+        minInfoGain=GAIN_SCALE * split_penalty / rows_halfway_down,
         featureSubsetStrategy="0.8",
     )
-    return TrainingSet.of(rows, features).fit(estimator)
+    return training.fit(estimator)
 
 
 # The deployed model with fewer and shallower trees, for when answers are wanted soon.

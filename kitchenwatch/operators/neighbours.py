@@ -51,22 +51,29 @@ def nearest_neighbours(
         F.array(*coordinates, uniform(identity, 0, "tie")).alias("point"),
         (F.lit(True) if wanted is None else wanted).alias("wanted"),
     )
+    rows = points.count()
+    cell_points = max(cell_points, rows // MAX_CELLS)
     grid = _plan_grid(points, len(columns), cell_points)
+    tasks = min(task_count(df.sparkSession), 1 + 2 * rows // cell_points)
+
+    def by_cell(located: DataFrame) -> GroupedData:
+        # The search is costly for its bytes, so small partitions must not be merged.
+        return located.repartition(tasks, "cell").groupBy("cell")
 
     @F.arrow_udf("int")
     def cell_of(point: pa.Array) -> pa.Array:
         return pa.array(grid.locate(_matrix(point)))
 
     at_home = stage(
-        _by_cell(points.withColumn("cell", cell_of("point"))).applyInArrow(
+        by_cell(points.withColumn("cell", cell_of("point"))).applyInArrow(
             lambda members: _search_at_home(members, grid, k), _HOME_FINDINGS
         )
     )
     visitors = at_home.select("id", "point", "reach", F.explode("other_cells").alias("cell"))
     hosts = at_home.select("id", "point", "cell").toDF("id", "point", "cell")
     abroad = (
-        _by_cell(visitors)
-        .cogroup(_by_cell(hosts))
+        by_cell(visitors)
+        .cogroup(by_cell(hosts))
         .applyInArrow(lambda seekers, members: _search_abroad(seekers, members, k), _FINDINGS)
     )
     nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
@@ -79,17 +86,12 @@ def nearest_neighbours(
 
 
 def _plan_grid(points: DataFrame, dimensions: int, cell_points: int) -> Box:
-    rate = SAMPLED_POINTS_PER_CELL / max(cell_points, points.count() / MAX_CELLS)
+    rate = SAMPLED_POINTS_PER_CELL / cell_points
     sample = points.where(uniform("id", 0, "grid") < rate).toArrow()
     coordinates = _unpack(sample)[2] if len(sample) else np.zeros((1, dimensions + 1))
     return divide(coordinates, SAMPLED_POINTS_PER_CELL, fill_space=True)
 
 
-def _by_cell(points: DataFrame) -> GroupedData:
-    """Partitioned by hand: the search is costly for its bytes, so partitions must not be merged."""
-    return points.repartition(task_count(points.sparkSession), "cell").groupBy("cell")
-
-
 def _search_at_home(members: pa.Table, grid: Box, k: int) -> pa.Table:
     members, ids, points = _unpack(members)
     seekers = np.flatnonzero(members["wanted"].to_numpy())

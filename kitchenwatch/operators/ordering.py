@@ -7,23 +7,28 @@ and inherits a summary of the slices before it. Without hot keys the plan is one
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kitchenwatch.operators.skew import find_hot_keys
+from kitchenwatch.operators.skew import HotKeys, find_hot_keys
+
+Columns = Mapping[str, Column]
 
-_SLICE = "_slice"
 _ROWS_BEFORE = "_rows_before"
 _HEIR = "_heir"
 _INHERITED = "_inherited"
 
 
-def _sum_before(amount: Column, window: WindowSpec) -> Column:
+def _over(window: WindowSpec, sums: Columns, previous: Columns) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return {
+        **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()},
+        **{name: F.lag(value).over(window) for name, value in previous.items()},
+    }
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,9 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None
+    hot: HotKeys | None
+    slice_column: str
+    is_split: bool = False
 
     @classmethod
     def of(
@@ -44,23 +51,24 @@ class Ordering:
     ) -> Ordering:
         """Plan the ordering of ``df``. ``rows`` is its rough size; giving it saves a count."""
         hot = find_hot_keys(df, keys, order, rows)
-        return cls(tuple(keys), tuple(order), hot.slice_number if hot else None)
+        return cls(tuple(keys), tuple(order), hot, f"_slice_{uuid.uuid4().hex[:8]}")
+
+    def split_by(self, key: str) -> Ordering:
+        """The same order and slices, within the finer groups that one more key makes."""
+        return replace(self, keys=(*self.keys, key), is_split=True)
 
-    def split_by(self, df: DataFrame, key: str) -> Ordering:
-        """The same order within the finer groups that one more key makes."""
-        if self.slice_number is None:
-            return Ordering((*self.keys, key), self.order, None)
-        return Ordering.of(df, (*self.keys, key), self.order)
+    def with_slices(self, df: DataFrame) -> DataFrame:
+        """Add the `slice_column`, if one is needed. Steps that find it there share one shuffle."""
+        if self.hot is None or self.slice_column in df.columns:
+            return df
+        return df.withColumn(self.slice_column, self.hot.slice_number)
 
     def number(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's position within its key, from 0: the count of its earlier rows."""
         return self.look_back(df, sums={name: F.lit(1)})
 
     def look_back(
-        self,
-        df: DataFrame,
-        sums: Mapping[str, Column] | None = None,
-        previous: Mapping[str, Column] | None = None,
+        self, df: DataFrame, sums: Columns | None = None, previous: Columns | None = None
     ) -> DataFrame:
         """Add columns about each row's earlier rows of the same key.
 
@@ -68,49 +76,41 @@ class Ordering:
         taken from the row just before, and are null on the first row.
         """
         sums, previous = sums or {}, previous or {}
-        if self.slice_number is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return df.withColumns(
-                {name: _sum_before(amount, window) for name, amount in sums.items()}
-                | {name: F.lag(value).over(window) for name, value in previous.items()}
-            )
+        if self.hot is None:
+            by_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return df.withColumns(_over(by_key, sums, previous))
 
-        sliced = df.withColumn(_SLICE, self.slice_number)
-        within_slice = Ordering((*self.keys, _SLICE), self.order, None)
-        local = within_slice.look_back(sliced, {**sums, _ROWS_BEFORE: F.lit(1)}, previous)
+        sliced, partition = self.with_slices(df), (*self.keys, self.slice_column)
+        by_slice = Window.partitionBy(*partition).orderBy(*self.order)
         inherited, opens_slice = F.col(_INHERITED), F.col(_ROWS_BEFORE) == 0
-        is_own_slice = F.struct(*within_slice.keys) == F.col(_HEIR)
+        completed = {name: F.col(name) + F.coalesce(inherited[name], F.lit(0)) for name in sums} | {
+            name: F.when(opens_slice, inherited[name]).otherwise(F.col(name)) for name in previous
+        }
+        is_heir = F.struct(*partition) == F.col(_HEIR)
         return (
-            local.join(F.broadcast(self._inheritance(sliced, sums, previous)), is_own_slice, "left")
-            .withColumns(
-                {name: F.col(name) + F.coalesce(inherited[name], F.lit(0)) for name in sums}
-                | {
-                    name: F.when(opens_slice, inherited[name]).otherwise(F.col(name))
-                    for name in previous
-                }
-            )
-            .drop(_SLICE, _ROWS_BEFORE, _HEIR, _INHERITED)
+            sliced.withColumns(_over(by_slice, {**sums, _ROWS_BEFORE: F.lit(1)}, previous))
+            .join(self._inheritance(sliced, sums, previous), is_heir, "left")
+            .withColumns(completed)
+            .select(*df.columns, *completed)
         )
 
-    def _inheritance(
-        self, sliced: DataFrame, sums: Mapping[str, Column], previous: Mapping[str, Column]
-    ) -> DataFrame:
-        """What precedes each slice of a hot key. There are at most about two slices per task."""
+    def _inheritance(self, sliced: DataFrame, sums: Columns, previous: Columns) -> DataFrame:
+        """What precedes each slice of a hot key."""
+        position, heir = F.struct(*self.order), F.col(_HEIR)
         summaries = (
-            sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(F.struct(*self.keys, _SLICE).alias(_HEIR))
+            sliced.where(self.hot.is_hot)
+            .groupBy(F.struct(*self.keys, self.slice_column).alias(_HEIR))
             .agg(
-                *[F.sum(amount).alias(name) for name, amount in sums.items()],
-                *[
-                    F.max_by(value, F.struct(*self.order)).alias(name)
-                    for name, value in previous.items()
-                ],
+                *[F.sum(value).alias(name) for name, value in sums.items()],
+                *[F.max_by(value, position).alias(name) for name, value in previous.items()],
             )
         )
-        heir = F.col(_HEIR)
-        by_slice = Window.partitionBy(*[heir[key] for key in self.keys]).orderBy(heir[_SLICE])
-        inherited = F.struct(
-            *[_sum_before(F.col(name), by_slice).alias(name) for name in sums],
-            *[F.lag(name).over(by_slice).alias(name) for name in previous],
+        before = _over(
+            Window.partitionBy(*[heir[key] for key in self.keys]).orderBy(heir[self.slice_column]),
+            {name: F.col(name) for name in sums},
+            {name: F.col(name) for name in previous},
         )
-        return summaries.select(heir, inherited.alias(_INHERITED))
+        table = summaries.withColumns(before).select(heir, F.struct(*before).alias(_INHERITED))
+        # There are at most about two slices per task. A split multiplies them by an unknown
+        # number, so then the join is left to be chosen by the measured size.
+        return table if self.is_split else F.broadcast(table)

@@ -40,13 +40,17 @@ class HotKeys:
 
         It counts the cuts at or before the row, by binary search.
         """
+        steps = [2**power for power in reversed(range(self.cuts_per_key.total().bit_length()))]
 
-        def advance(passed: Column, step: Column) -> Column:
-            is_passed = F.get(self.cuts, passed + step - 1) <= self.position
-            return F.when(is_passed, passed + step).otherwise(passed)
+        def cuts_up_to(position: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                is_passed = F.get(self.cuts, passed + step - 1) <= position
+                return F.when(is_passed, passed + step).otherwise(passed)
 
-        steps = [2**power for power in reversed(range(self.cuts_per_key.total().bit_length()))]
-        return F.when(self.is_hot, F.aggregate(F.lit(steps), F.lit(0), advance))
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+        # As a lambda's argument, the position is computed once per row instead of once per step.
+        return F.when(self.is_hot, F.transform(F.array(self.position), cuts_up_to)[0])
 
 
 def find_hot_keys(

@@ -32,7 +32,7 @@ class History:
     """Cleaned records, and the steps that add their past to them.
 
     Each step takes `records`, or a table made from them by other steps and filters. The steps
-    about establishments share one ordering, and so one shuffle.
+    about establishments share one shuffle, and may leave a helper column behind to that end.
     """
 
     def __init__(self, raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS):
@@ -50,8 +50,9 @@ class History:
         is_violation = reduce(
             operator.or_, (F.col("action").contains(text) for text in variant.violation_phrases)
         )
-        counted = self._by["camis"].look_back(
-            df,
+        by_establishment = self._by["camis"]
+        counted = by_establishment.look_back(
+            by_establishment.with_slices(df),
             sums={
                 "num_inspections": F.lit(1),
                 "cumulative_violations": indicator(is_violation),
@@ -115,10 +116,12 @@ class History:
             "prev_violation_code": F.col("violation_code"),
             "prev_critical": F.col("critical_flag"),
         }
-        by_own_code = self._by["camis"].split_by(self.records, "violation_code")
-        looked_back = self._by["camis"].look_back(df, {"earlier": F.lit(1)}, previous)
+        by_establishment = self._by["camis"]
+        sliced = by_establishment.with_slices(df)
+        looked_back = by_establishment.look_back(sliced, {"earlier": F.lit(1)}, previous)
         return (
-            by_own_code.number(looked_back, "same_code")
+            by_establishment.split_by("violation_code")
+            .number(looked_back, "same_code")
             .withColumn("violation_code_freq_by_camis", share(F.col("same_code"), F.col("earlier")))
             .fillna(UNKNOWN, subset=list(previous))
             .drop("earlier", "same_code")

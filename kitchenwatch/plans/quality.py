@@ -22,7 +22,7 @@ _GRADES = (*LETTER_GRADES, *PENDING_GRADES)
 
 
 def _is_blank(text: Column) -> Column:
-    return text.isNull() | (text == "")
+    return F.coalesce(text, F.lit("")) == ""
 
 
 # Each problem, the column it concerns, and its test on that column's stripped text.

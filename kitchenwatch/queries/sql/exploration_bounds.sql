@@ -7,5 +7,7 @@ WITH cells AS (
           INTO NAME measure VALUE value)
 )
 SELECT measure, quantile_cont(value, 0.01) AS low, quantile_cont(value, 0.99) AS high
-FROM cells
+FROM (SELECT unnest(['violation_code_freq', 'num_inspections', 'score',
+                     'critical_to_non_critical_ratio', 'num_critical']) AS measure)
+LEFT JOIN cells USING (measure)
 GROUP BY measure

@@ -1,26 +1,26 @@
-WITH variants AS (
-    SELECT * FROM deployed_features UNION ALL BY NAME SELECT * FROM exploration_features
+WITH features AS (
+    SELECT unnest(['score', 'num_inspections', 'violation_percentage', 'inspection_year',
+                   'inspection_month', 'percentage_critical', 'percentage_not_critical',
+                   'critical_to_non_critical_ratio', 'violation_code_freq',
+                   'violation_code_freq_by_camis']) AS feature, true AS is_number
+    UNION ALL
+    SELECT unnest(['boro', 'cuisine_description', 'dba', 'prev_violation_code', 'prev_critical']),
+           false
 ),
-numbers AS (
-    SELECT feature, max(value) - min(value) AS gap, gap > 1e-12 AS differs
-    FROM (UNPIVOT variants
-          ON score, num_inspections, violation_percentage, inspection_year, inspection_month,
-             percentage_critical, percentage_not_critical, critical_to_non_critical_ratio,
-             violation_code_freq, violation_code_freq_by_camis
-          INTO NAME feature VALUE value)
-    GROUP BY feature, row_id
+pairs AS (
+    SELECT d.row_id IS NOT NULL AS deployed, e.row_id IS NOT NULL AS explored,
+           to_json(d) AS first, to_json(e) AS second
+    FROM deployed_features AS d FULL JOIN exploration_features AS e ON d.row_id = e.row_id
 ),
-texts AS (
-    SELECT feature, NULL AS gap, max(value) <> min(value) AS differs
-    FROM (UNPIVOT variants ON boro, cuisine_description, dba, prev_violation_code, prev_critical
-          INTO NAME feature VALUE value)
-    GROUP BY feature, row_id
-),
-presence AS (SELECT count(action) AS deployed, count(zipcode) AS explored FROM variants GROUP BY row_id)
-SELECT feature,
-       (SELECT count(*) FROM presence WHERE deployed = explored) AS shared_rows,
-       (SELECT count(*) FROM presence WHERE explored = 0) AS only_deployed,
-       (SELECT count(*) FROM presence WHERE deployed = 0) AS only_exploration,
-       count(*) FILTER (differs) AS differing_rows, max(gap * differs::INT) AS largest_gap
-FROM (SELECT * FROM numbers UNION ALL SELECT * FROM texts)
-GROUP BY feature
+compared AS (
+    SELECT *, first->>feature AS a, second->>feature AS b,
+           if(is_number, abs(a::DOUBLE - b::DOUBLE), (a <> b)::INT) AS gap
+    FROM features LEFT JOIN pairs ON true
+)
+SELECT feature, count(*) FILTER (deployed AND explored) AS shared_rows,
+       count(*) FILTER (NOT explored) AS only_deployed,
+       count(*) FILTER (NOT deployed) AS only_exploration,
+       count(*) FILTER (gap > 1e-12) AS differing_rows,
+       if(is_number, coalesce(max(gap) FILTER (gap > 1e-12), 0), NULL) AS largest_gap
+FROM compared
+GROUP BY feature, is_number

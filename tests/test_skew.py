@@ -46,11 +46,22 @@ def test_an_ordering_stays_right_on_a_subset(skewed):
     assert rows_of(actual) == rows_of(subset.select("*", position))
 
 
+def test_finer_groups_reuse_the_slices(skewed):
+    ordering = Ordering.of(skewed, ["key"], ["day", "id"])
+    coarse = ordering.number(ordering.with_slices(skewed), "coarse")
+    actual = ordering.split_by("amount").number(coarse, "fine").drop(ordering.slice_column)
+    positions = [
+        F.row_number().over(Window.partitionBy(*keys).orderBy("day", "id")) - 1
+        for keys in (["key"], ["key", "amount"])
+    ]
+    assert rows_of(actual) == rows_of(skewed.select("*", *positions))
+
+
 def test_no_slice_is_much_larger_than_a_tasks_share(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(skew, "task_count", lambda spark: 30)
     ordering = Ordering.of(skewed, ["key"], ["day", "id"])
-    sizes = skewed.groupBy("key", ordering.slice_number).count()
+    sizes = ordering.with_slices(skewed).groupBy("key", ordering.slice_column).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * ROWS / 30
 
 
