@@ -73,7 +73,8 @@ def _publish(spark: SparkSession, deployment: str) -> None:
 def _answer(spark: SparkSession, deployment: str, requests: str, output: str) -> None:
     """Answer typed names from a deployment's stored answers."""
     asked = distinct_requests(read_input(spark, requests, "name_requests"))
-    overwrite(answer_requests(asked, serving.published_answers(spark, deployment)), output)
+    answered = answer_requests(asked, serving.published_answers(spark, deployment))
+    overwrite(answered, files.join(output, "answered_requests"))
 
 
 def _report(spark: SparkSession, records: str, boroughs: str, output: str) -> None:
@@ -108,8 +109,8 @@ def _stream_answers(spark: SparkSession, deployment: str, landing: str, output:
 
 
 def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> None:
-    """Run a ready-made query over a folder of input tables, and write its result."""
-    overwrite(QUERIES[query](spark, data_dir), output)
+    """Run a ready-made query over a folder of input tables, and write it under its name."""
+    overwrite(QUERIES[query](spark, data_dir), files.join(output, query))
 
 
 COMMANDS = {

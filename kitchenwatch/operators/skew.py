@@ -7,6 +7,7 @@ fixed number of rows per task. The sample decides only where rows are processed,
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ class HotKeys:
     cuts: Column
     cuts_per_key: Counter
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         return self.key_hash.isin(*self.cuts_per_key)
 
-    @property
+    @cached_property
     def slice_number(self) -> Column:
         """A number that never falls along the order of a hot key's rows, and null on other rows.
 

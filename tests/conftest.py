@@ -1,12 +1,14 @@
 """One local session, and the tables that the query tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from kitchenwatch.operators import skew
+from kitchenwatch.queries.catalog import QUERIES
 from kitchenwatch.schema import TABLE_SCHEMAS
 from kitchenwatch.session import local_session
 from tests import odd_rows
@@ -38,6 +40,28 @@ def data_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("data"), **tables)
 
 
+@pytest.fixture(scope="module")
+def started_queries(spark, data_dir, request):
+    """Runs the queries of a module's tests several at a time: on small tables they mostly wait."""
+    names = dict.fromkeys(
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query):
+    """What the test's ``query`` returns on the shared tables, as an Arrow table."""
+    return started_queries[query].result()
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Lets a key count as hot in a table of a few dozen rows."""

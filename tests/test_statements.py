@@ -1,7 +1,5 @@
 """Every query that SQL can state is compared with DuckDB, on dirty and heavily skewed tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
@@ -9,30 +7,18 @@ from kitchenwatch.plans.variants import DEPLOYED
 from kitchenwatch.queries.catalog import QUERIES
 from kitchenwatch.queries.statements import statement, statement_names
 from kitchenwatch.sources.feed import RECORD_KEY
-from tests.support import assert_same_table, duck, rows_of, write_tables
+from tests.support import assert_same_table, duck, write_tables
 
 STATED = sorted(QUERIES.keys() & statement_names())
 
 
-@pytest.fixture(scope="module")
-def results(spark, data_dir, request):
-    """Runs the selected queries a few at a time, since on small tables they mostly wait."""
-    selected = {item.name for item in request.session.items}
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name)
-            for name in STATED
-            if f"test_query_matches_its_statement[{name}]" in selected
-        }
-        pool.shutdown(cancel_futures=True)
-
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_statement(result, data_dir, query):
+    assert_same_table(result, duck(data_dir, statement(query)))
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(results, data_dir, name):
-    assert_same_table(results[name].result(), duck(data_dir, statement(name)))
 
-
-def test_feed_features_are_the_deployed_features_of_the_feed_records(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("query", ["process_feed"])
+def test_feed_features_are_the_deployed_features_of_the_feed_records(result, data_dir, tmp_path):
     records = duck(data_dir, statement("ingest_feed_pages"))
     records = records.sort_by([(name, "ascending") for name in RECORD_KEY])
     numbered = records.append_column("row_id", pa.array(range(len(records))))
@@ -40,12 +26,11 @@ def test_feed_features_are_the_deployed_features_of_the_feed_records(spark, data
         write_tables(tmp_path, inspections=numbered.to_pylist()), statement("deployed_features")
     )
     expected = numbered.select([*RECORD_KEY, "row_id"]).join(features, "row_id", join_type="inner")
-
-    actual = QUERIES["process_feed"](spark, data_dir).toArrow()
-    assert_same_table(actual, expected.drop_columns("row_id"))
+    assert_same_table(result, expected.drop_columns("row_id"))
 
 
-def test_feature_changes_are_the_difference_of_two_rebuilds(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("query", ["refresh_feature_changes"])
+def test_feature_changes_are_the_difference_of_two_rebuilds(result, data_dir, tmp_path):
     records = duck(data_dir, statement("merge_updates")).to_pylist()
     merged = write_tables(tmp_path, inspections=records)
     old, new = (
@@ -59,4 +44,4 @@ def test_feature_changes_are_the_difference_of_two_rebuilds(spark, data_dir, tmp
         if changed := sum(old[key][name] != new[key][name] for name in compared):
             expected.add((key, "changed", new[key]["dba"], changed))
 
-    assert rows_of(QUERIES["refresh_feature_changes"](spark, data_dir)) == sorted(expected)
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == sorted(expected)
