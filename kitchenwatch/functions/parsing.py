@@ -21,3 +21,11 @@ def parse_number(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """A real time written ``yyyy-MM-ddTHH:mm:ss.SSS``, with or without outer white space."""
     return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
+
+
+def parsed_once(value: Column) -> Column:
+    """``value`` as a column that later steps read instead of computing it again.
+
+    Spark copies a column's expression into every filter on it, unless a generator yields it.
+    """
+    return F.explode(F.array(value))

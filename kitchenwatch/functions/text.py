@@ -15,11 +15,34 @@ WHITE_SPACE = (
 MISSING_TOKENS = ("nan", "NaN")
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """The text in ``column`` without outer Unicode white space.
 
+    Trimming by a set of characters is slow, so text that starts and ends with a visible ASCII
+    character is passed on as it is.
+    """
+    text = f"`{column}`"
+    last_byte = f"substring(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
-def mend_missing(text: Column) -> Column:
-    """``N/A`` in place of text that is exactly a missing-value token."""
-    return F.when(text.isin(*MISSING_TOKENS), MISSING).otherwise(text)
+
+def mend_missing(column: str, otherwise: Column | None = None) -> Column:
+    """``N/A`` where ``column`` is exactly a missing-value token; else its text or ``otherwise``."""
+    text = F.col(column)
+    mended = F.when(text.isin(*MISSING_TOKENS), MISSING)
+    return mended.otherwise(text if otherwise is None else otherwise)
+
+
+def commonest_of(values: Column) -> Column:
+    """The commonest non-null element of a short array, ties going to the smallest.
+
+    Over many small groups this is far cheaper than the ``mode`` aggregate, whose buffer takes
+    longer to serialize than to fill.
+    """
+
+    def ranked(value: Column) -> Column:
+        copies = F.size(F.filter(values, lambda other: other == value))
+        return F.struct(-copies, value.alias("value"))
+
+    return F.array_min(F.transform(F.array_distinct(values), ranked))["value"]

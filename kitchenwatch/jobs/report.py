@@ -5,17 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenwatch.jobs.features import write_features
 from kitchenwatch.plans import outcomes
+from kitchenwatch.plans.features import build_features
 from kitchenwatch.plans.variants import EXPLORATION
 from kitchenwatch.runtime import concurrently, stage
 from kitchenwatch.sources import files
 from kitchenwatch.sources.tables import overwrite
 
+CHARTED_COLUMNS = (
+    "row_id",
+    *outcomes.CHART_CATEGORIES,
+    "critical_to_non_critical_ratio",
+    "violation_code_freq",
+    "critical_flag",
+)
+
 
 def write_outcome_report(raw: DataFrame, boroughs: DataFrame, output: str) -> DataFrame:
     """Replace the tables in ``<output>/charts``. Returns the bars of all the bar charts."""
-    features = write_features(raw, output, EXPLORATION)
+    features = build_features(raw, EXPLORATION, CHARTED_COLUMNS).table
     bars = stage(outcomes.chart_counts(features))
     charts = {
         "ratio_box_stats": partial(outcomes.ratio_box_stats, features),

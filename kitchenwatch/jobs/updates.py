@@ -84,7 +84,7 @@ def _usable(records: DataFrame) -> DataFrame:
 def _history(records: DataFrame, rows: int) -> DataFrame:
     by_establishment = Ordering.of(records, ["camis"], TIME_ORDER, rows)
     counted = by_establishment.look_back(
-        by_establishment.with_slices(records),
+        by_establishment.shared(records),
         sums={"prior_records": F.lit(1), "prior_critical": indicator(is_critical())},
         previous={"prev_row_id": F.col("row_id")},
     )

@@ -36,7 +36,9 @@ class TrainingSet:
     counts: Mapping[int, int]
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str]) -> "TrainingSet":
+    def of(
+        cls, df: DataFrame, features: Sequence[str], min_task_rows: int = MIN_TASK_ROWS
+    ) -> "TrainingSet":
         """Lay out rows with ``row_id``, ``draw``, ``label`` and the numeric ``features``.
 
         The learners seed their choices per partition, so the rows are dealt and sorted by their
@@ -49,7 +51,7 @@ class TrainingSet:
             blank = {"draw": F.lit(0), "label": F.col("row_id").cast("int")}
             df = spark.range(len(LABELS)).toDF("row_id")
             df = df.withColumns(blank | dict.fromkeys(features, F.lit(0.0)))
-        tasks = max(2, min(task_count(spark), math.ceil(sum(counts.values()) / MIN_TASK_ROWS)))
+        tasks = max(2, min(task_count(spark), math.ceil(sum(counts.values()) / min_task_rows)))
         dealt = df.repartition(tasks, "row_id", "draw").sortWithinPartitions("row_id", "draw")
         weight = balanced_weight(counts).alias("weight")
         rows = _assembler(features).transform(dealt).select("label", weight, "features")

@@ -72,7 +72,8 @@ def encode_deliveries(updates: DataFrame, encoders: DataFrame) -> DataFrame:
         .select("update_id", "row_id", *DELIVERED_CODES)
         .distinct()
         .fillna(FIXED_FILLS)
-        .withColumns({name: mend_missing(strip(name)) for name in DELIVERED_CODES})
+        .withColumns({name: strip(name) for name in DELIVERED_CODES})
+        .withColumns({name: mend_missing(name) for name in DELIVERED_CODES})
     )
     faults = [
         F.when(

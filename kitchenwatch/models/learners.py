@@ -20,6 +20,8 @@ from kitchenwatch.models.classifier import Classifier, TrainingSet
 SEED = 42
 FEATURES_PER_SPLIT = "4"
 TREES_PER_GROVE = 50
+# Every task sends a histogram for every node of every tree, so a forest wants fewer, larger tasks.
+MIN_FOREST_TASK_ROWS = 200_000
 
 BOOSTED_TREES = 300
 LEARNING_RATE = 0.05
@@ -77,7 +79,7 @@ def forest(
         )
         for grove in range(trees // grove_trees)
     ]
-    return TrainingSet.of(rows, features).fit(*groves)
+    return TrainingSet.of(rows, features, MIN_FOREST_TASK_ROWS).fit(*groves)
 
 
 def _boosting(trees: int, **settings) -> GBTClassifier:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kitchenwatch.operators.skew import HotKeys, find_hot_keys
+from kitchenwatch.operators.skew import HotKeys, find_hot_keys, key_sample
+from kitchenwatch.runtime import stage
 
 Columns = Mapping[str, Column]
 
@@ -39,10 +40,10 @@ class Ordering:
     table it was made from, and for any subset of that table.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     hot: HotKeys | None
-    slice_column: str
+    slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
     is_split: bool = False
 
     @classmethod
@@ -50,18 +51,33 @@ class Ordering:
         cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
     ) -> Ordering:
         """Plan the ordering of ``df``. ``rows`` is its rough size; giving it saves a count."""
-        hot = find_hot_keys(df, keys, order, rows)
-        return cls(tuple(keys), tuple(order), hot, f"_slice_{uuid.uuid4().hex[:8]}")
+        return cls.from_sample(key_sample(df, rows), keys, order)
+
+    @classmethod
+    def from_sample(
+        cls, sample: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+    ) -> Ordering:
+        """Plan the ordering of a table from its `key_sample`."""
+        return cls(keys, order, find_hot_keys(sample, keys, order))
 
     def split_by(self, key: str) -> Ordering:
         """The same order and slices, within the finer groups that one more key makes."""
         return replace(self, keys=(*self.keys, key), is_split=True)
 
     def with_slices(self, df: DataFrame) -> DataFrame:
-        """Add the `slice_column`, if one is needed. Steps that find it there share one shuffle."""
-        if self.hot is None or self.slice_column in df.columns:
-            return df
-        return df.withColumn(self.slice_column, self.hot.slice_number)
+        """Add the `slice_column`, if one is needed and is not there yet."""
+        return self.hot.with_slices(df, self.slice_column) if self._lacks_slices(df) else df
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """Prepare ``df`` for several steps in a row, which will then share one shuffle.
+
+        With hot keys a step reads its input twice, so each further step would double the work
+        before it. The input is therefore stored, together with the `slice_column`.
+        """
+        return stage(self.with_slices(df)) if self._lacks_slices(df) else df
+
+    def _lacks_slices(self, df: DataFrame) -> bool:
+        return self.hot is not None and self.slice_column not in df.columns
 
     def number(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's position within its key, from 0: the count of its earlier rows."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kitchenwatch.functions.numeric import uniform
 from kitchenwatch.operators.neighbours import nearest_neighbours
 from kitchenwatch.operators.ordering import Ordering
+from kitchenwatch.operators.sampling import number_at_random
 from kitchenwatch.operators.scaling import LABELS, label_counts
 from kitchenwatch.runtime import concurrently, stage, task_count
 
@@ -74,10 +75,9 @@ def _synthesize(
         uniform("id", seed, "gap").alias("gap"),
     )
     drawn = tickets.select("member", F.lit(True).alias("is_drawn")).distinct()
+    members = members.select("row_id", "label", *features)
     numbered = stage(
-        Ordering.of(members, [], ["row_id"], size)
-        .number(members.select("row_id", "label", *features), "member")
-        .join(drawn, "member", "left")
+        number_at_random(members, [], ["row_id"], "member", seed).join(drawn, "member", "left")
     )
     neighbours = nearest_neighbours(
         numbered, "member", features, NEIGHBOURS, wanted=F.col("is_drawn").isNotNull()

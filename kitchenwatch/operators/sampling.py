@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import uniform
 from kitchenwatch.operators.ordering import Ordering
+from kitchenwatch.operators.skew import HotKeys, slice_count
 
 SEED = 42
 
@@ -43,10 +44,22 @@ def sample_per_class(
     return ranked.where(F.col("_place") <= size).drop("_place")
 
 
+def number_at_random(
+    df: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str, seed: int = SEED
+) -> DataFrame:
+    """Add ``name``: each row's position, from 0, in a shuffled order of its key's rows.
+
+    Random draws are even by nature, so they slice a key of any size without a look at the data.
+    Every key is sliced, so there should be only a few, such as the labels.
+    """
+    every_key = HotKeys.by_draw(F.col("_draw"), slice_count(df.sparkSession))
+    drawn = df.withColumn("_draw", uniform(F.struct(*identity), seed, name))
+    return Ordering(keys, ["_draw", *identity], every_key).number(drawn, name).drop("_draw")
+
+
 def deal_folds(
     df: DataFrame, identity: Sequence[str], column: str, folds: int, seed: int = SEED
 ) -> DataFrame:
     """Add ``fold``: each class in ``column`` is shuffled and dealt out evenly, like cards."""
-    shuffled = df.withColumn("_draw", uniform(F.struct(*identity), seed, "fold"))
-    dealt = Ordering.of(shuffled, [column], ["_draw", *identity]).number(shuffled, "fold")
-    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int")).drop("_draw")
+    dealt = number_at_random(df, [column], identity, "fold", seed)
+    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int"))

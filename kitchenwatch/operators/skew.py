@@ -1,22 +1,27 @@
 """Finding keys that are too large for one task, and spreading them over several.
 
-A key is hot if it holds more rows than a task's fair share. Hot keys are found in a sample of a
-fixed number of rows per task. The sample decides only where rows are processed, never a result.
+A key is hot if it holds more rows than a slice: a part of a task's fair share. Hot keys are
+found in a sample of bounded size. The sample decides only where rows are processed, never a result.
 """
 
+from __future__ import annotations
+
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, NumericType, StringType
 
-from kitchenwatch.runtime import task_count
+from kitchenwatch.functions.numeric import indicator
+from kitchenwatch.runtime import MAX_TASKS, task_count
 
+# Slices are dealt to tasks by hash. With several to a task, two that collide make no straggler.
+SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
-MIN_SLICE_ROWS = 1_000
+# A task sorts this many rows sooner than Spark could start the jobs that would split them.
+MIN_SLICE_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 
 _SALT = "_salt"
@@ -24,48 +29,66 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Where the rows of each hot key are cut into slices of about one task's share."""
+    """Where the rows of the hot keys are cut into slices.
+
+    Attributes:
+        is_hot: Whether a row's key is hot.
+        position: A row's place among the rows of all hot keys.
+        cuts: The rising positions at which a new slice starts, each as JSON.
+        cuts_type: The type of an array of positions.
+        most_slices: The number of slices of the largest key.
+    """
 
-    key_hash: Column
+    is_hot: Column
     position: Column
-    cuts: Column
-    cuts_per_key: Counter
+    cuts: Sequence[str]
+    cuts_type: ArrayType
+    most_slices: int
 
-    @cached_property
-    def is_hot(self) -> Column:
-        return self.key_hash.isin(*self.cuts_per_key)
+    @classmethod
+    def by_draw(cls, draw: Column, slices: int) -> HotKeys:
+        """Every key, cut into equal ranges of a uniform draw from [0, 1)."""
+        cuts = [str(number / slices) for number in range(1, slices)]
+        return cls(F.lit(True), draw, cuts, ArrayType(DoubleType()), slices)
 
-    @cached_property
-    def slice_number(self) -> Column:
-        """A number that never falls along the order of a hot key's rows, and null on other rows.
+    def with_slices(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot key, and null on other rows.
 
-        It counts the cuts at or before the row, by binary search.
+        This is a binary search with one projection per step. A loop over an array would be
+        interpreted instead of compiled.
         """
-        steps = [2**power for power in reversed(range(self.cuts_per_key.total().bit_length()))]
-
-        def cuts_up_to(position: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                is_passed = F.get(self.cuts, passed + step - 1) <= position
-                return F.when(is_passed, passed + step).otherwise(passed)
+        number = F.col(name)
+        df = df.withColumn(name, F.when(self.is_hot, 0))
+        for level in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), self.cuts_type), number)
+            df = df.withColumn(name, 2 * number + indicator(midpoint <= self.position))
+        return df
 
-            return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-        # As a lambda's argument, the position is computed once per row instead of once per step.
-        return F.when(self.is_hot, F.transform(F.array(self.position), cuts_up_to)[0])
+def slice_count(spark: SparkSession) -> int:
+    """How many slices a table is cut into if all its rows have the same key."""
+    return min(MAX_TASKS, SLICES_PER_TASK * task_count(spark))
 
 
-def find_hot_keys(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), rows: int | None = None
-) -> HotKeys | None:
-    """The hot keys of ``df``, or None if there is none. Without keys, all rows are one group.
+def key_sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:
+    """The sample in which to look for hot keys, or None if all of ``df`` fits in one slice.
 
     ``rows`` is the rough size of ``df``; giving it saves a count.
     """
     rows = df.count() if rows is None else rows
-    slice_rows = max(MIN_SLICE_ROWS, rows / task_count(df.sparkSession))
+    slice_rows = max(MIN_SLICE_ROWS, rows / slice_count(df.sparkSession))
     if rows <= slice_rows:
         return None
+    return df.sample(min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows), seed=0)
 
+
+def find_hot_keys(
+    sample: DataFrame | None, keys: Sequence[str], order: Sequence[str] = ()
+) -> HotKeys | None:
+    """The hot keys in a `key_sample`, if there are any. Without keys, all rows are one group."""
+    if sample is None:
+        return None
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     position = F.struct(key_hash.alias("_key"), *order)
 
@@ -73,16 +96,16 @@ def find_hot_keys(
         slice_start = F.get("sample", index - SAMPLED_ROWS_PER_SLICE)
         return (index % SAMPLED_ROWS_PER_SLICE == 0) & (slice_start["_key"] == sampled["_key"])
 
-    cuts = (
-        df.where(F.rand(0) < SAMPLED_ROWS_PER_SLICE / slice_rows)
-        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
-        .select(F.filter("sample", ends_a_slice).alias("cuts"))
-    )
-    cut_keys, cuts_json = cuts.select("cuts._key", F.to_json("cuts")).collect()[0]
-    if not cut_keys:
+    in_order = sample.agg(F.sort_array(F.collect_list(position)).alias("sample"))
+    found = in_order.select(F.filter("sample", ends_a_slice).alias("cuts"))
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut))
+    cut_keys, cuts = found.select("cuts._key", as_json).collect()[0]
+    if not cuts:
         return None
-    constant = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType)
-    return HotKeys(key_hash, position, constant, Counter(cut_keys))
+    cuts_per_key = Counter(cut_keys)
+    most_slices = max(cuts_per_key.values()) + 1
+    cuts_type = found.schema["cuts"].dataType
+    return HotKeys(key_hash.isin(*cuts_per_key), position, cuts, cuts_type, most_slices)
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -114,10 +137,10 @@ def lookup_join(
     if lookup_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
 
-    hot = find_hot_keys(facts, [key])
+    hot = find_hot_keys(key_sample(facts), [key])
     if hot is None:
         return facts.join(lookup, key, how)
-    salts = F.when(hot.is_hot, max(hot.cuts_per_key.values()) + 1).otherwise(1)
+    salts = F.when(hot.is_hot, hot.most_slices).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

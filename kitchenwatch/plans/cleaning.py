@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenwatch.functions.parsing import parse_timestamp
+from kitchenwatch.functions.parsing import parse_timestamp, parsed_once
 from kitchenwatch.functions.text import mend_missing, strip
 from kitchenwatch.operators.categories import commonest_values
 from kitchenwatch.plans.records import merged_flag
@@ -27,24 +27,30 @@ class Cleaner:
     score_fills: ScoreFills | None
     fitted_rows: int
 
-    def _cleaned(self, name: str) -> Column:
-        if name == "score":
-            return self.score_fills.score()
-        text = F.coalesce(name, F.lit(self.text_fills.get(name, MISSING)))
-        return parse_timestamp(text) if name == "inspection_date" else strip(mend_missing(text))
+    def _date(self) -> Column:
+        fill = F.lit(self.text_fills.get("inspection_date", MISSING))
+        return parse_timestamp(F.coalesce("inspection_date", fill))
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The records with a readable date: filled, mended, stripped and typed."""
-        cleaned = records.select(
-            "row_id", *[self._cleaned(name).alias(name) for name in self.columns]
+        typed = records.withColumn("inspection_date", parsed_once(self._date()))
+        if self.score_fills:
+            # The score goes first, since it follows the grade as stored.
+            typed = typed.withColumn("score", self.score_fills.score())
+        texts = [name for name in self.columns if name not in {"score", "inspection_date"}]
+        cleaned = (
+            typed.select("row_id", *self.columns)
+            .dropna(subset=["inspection_date"])
+            .fillna({name: self.text_fills.get(name, MISSING) for name in texts})
+            .withColumns({name: mend_missing(name, strip(name)) for name in texts})
         )
         if "critical_flag" in self.columns:
             cleaned = cleaned.withColumn("critical_flag", merged_flag())
-        return cleaned.dropna(subset=["inspection_date"])
+        return cleaned
 
     def unreadable(self, records: DataFrame) -> DataFrame:
         """The records that `clean` leaves out, as stored."""
-        return records.where(self._cleaned("inspection_date").isNull())
+        return records.where(self._date().isNull())
 
 
 def fit_cleaner(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> Cleaner:

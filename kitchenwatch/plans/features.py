@@ -1,14 +1,14 @@
 """From raw records to a feature table: clean, add each record's past, trim outliers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kitchenwatch.functions.text import mend_missing
 from kitchenwatch.operators.trimming import Bounds, fit_bounds, within
-from kitchenwatch.plans.history import PREVIOUS_CODE_INPUTS, TRACK_RECORD_INPUTS, History
-from kitchenwatch.plans.variants import Variant
+from kitchenwatch.plans.history import PREVIOUS_CODE_FEATURES, TRACK_RECORD_INPUTS, History
+from kitchenwatch.plans.variants import DEPLOYED, Variant
 from kitchenwatch.runtime import stage
 
 # The measures whose outliers are trimmed, each with the name of its flag in `outliers`.
@@ -37,42 +37,52 @@ class FeatureBuild:
     unreadable: DataFrame
 
 
-def measure_records(raw: DataFrame, variant: Variant) -> FeatureBuild:
-    """Every value of the variant, before the trim on `TRIMMED_MEASURES`."""
-    history = History(raw, (*variant.features, *TRACK_RECORD_INPUTS, *PREVIOUS_CODE_INPUTS))
-    untrimmed = history.with_track_record(history.with_code_rarity(history.records), variant)
+def measure_records(
+    raw: DataFrame, variant: Variant, columns: Sequence[str] | None = None
+) -> FeatureBuild:
+    """The variant's ``columns``, by default all, and the `TRIMMED_MEASURES`, before their trim.
+
+    Fills and hot keys are learned before the plan is made, where Spark cannot prune them. So what
+    the ``columns`` do not need is left out here.
+    """
+    wanted = dict.fromkeys((*(variant.columns if columns is None else columns), *TRIMMED_MEASURES))
+    needs_rarity = variant.trims_rarity or "violation_code_freq" in wanted
+    needs_previous = not wanted.keys().isdisjoint(PREVIOUS_CODE_FEATURES)
+    codes = ["violation_code"] if needs_rarity or needs_previous else []
+
+    history = History(raw, (*wanted, *TRACK_RECORD_INPUTS, *codes))
+    records = history.with_code_rarity(history.records) if needs_rarity else history.records
+    if needs_previous:
+        records = history.shared(records)
+    untrimmed = history.with_track_record(records, variant)
     bounds = [history.code_rarity_bounds()] if variant.trims_rarity else []
-    kept = history.with_previous_codes(untrimmed.where(within(bounds)))
-    table = kept.select(*variant.columns, "num_critical")
-    return FeatureBuild(table, untrimmed, bounds, history.cleaner.unreadable(raw))
+    kept = untrimmed.where(within(bounds))
+    table = history.with_previous_codes(kept) if needs_previous else kept
+    return FeatureBuild(table.select(*wanted), untrimmed, bounds, history.cleaner.unreadable(raw))
 
 
-def build_features(raw: DataFrame, variant: Variant) -> FeatureBuild:
-    """The variant's feature table.
+def build_features(
+    raw: DataFrame, variant: Variant, columns: Sequence[str] | None = None
+) -> FeatureBuild:
+    """The variant's feature table, or only some of its ``columns``. The rows are the same.
 
     All four bounds are found before any row goes, and no history is recomputed afterwards: a
     trimmed record still counts in the past of later ones.
     """
-    measured = measure_records(raw, variant)
+    columns = variant.columns if columns is None else columns
+    measured = measure_records(raw, variant, columns)
     untrimmed = stage(measured.table)
     bounds = fit_bounds(untrimmed, list(TRIMMED_MEASURES))
-    table = untrimmed.where(within(bounds)).select(*variant.columns)
+    table = untrimmed.where(within(bounds)).select(*columns)
     if variant.mends_stripped_text:
-        texts = (*variant.text_features, "critical_flag")
-        table = table.withColumns({name: mend_missing(F.col(name)) for name in texts})
+        texts = [name for name in (*variant.text_features, "critical_flag") if name in columns]
+        table = table.withColumns({name: mend_missing(name) for name in texts})
     return FeatureBuild(table, untrimmed, measured.bounds + bounds, measured.unreadable)
 
 
-def trimmed_measures(raw: DataFrame, *carried: str) -> DataFrame:
-    """The deployed `TRIMMED_MEASURES` of every cleaned record, beside the ``carried`` columns."""
-    history = History(raw, ("score", *TRACK_RECORD_INPUTS, *carried))
-    return stage(history.with_track_record(history.records).select(*carried, *TRIMMED_MEASURES))
-
-
 def outliers(raw: DataFrame) -> DataFrame:
     """The records that the deployed trim removes, with a flag for each measure at fault."""
     identity = ("row_id", "camis", "dba")
-    measured = trimmed_measures(raw, *identity)
-    bounds = fit_bounds(measured, list(TRIMMED_MEASURES))
-    faults = [(~bound.holds()).alias(TRIMMED_MEASURES[bound.measure]) for bound in bounds]
-    return measured.where(~within(bounds)).select(*identity, *faults)
+    build = build_features(raw, DEPLOYED, identity)
+    faults = [(~bound.holds()).alias(TRIMMED_MEASURES[bound.measure]) for bound in build.bounds]
+    return build.untrimmed.where(~within(build.bounds)).select(*identity, *faults)

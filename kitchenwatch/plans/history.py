@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kitchenwatch.functions.numeric import indicator, inverse_decay, share
 from kitchenwatch.operators.ordering import Ordering
 from kitchenwatch.operators.percentiles import Place
+from kitchenwatch.operators.skew import key_sample
 from kitchenwatch.operators.trimming import TRIM_SHARES, Bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
 from kitchenwatch.plans.records import critical_ratio, date_parts, is_critical, is_not_critical
@@ -27,32 +28,40 @@ TRACK_RECORD_INPUTS = ("camis", "action", "critical_flag")
 CODE_RARITY_INPUTS = ("violation_code",)
 PREVIOUS_CODE_INPUTS = ("camis", "violation_code", "critical_flag")
 
+PREVIOUS_CODE_FEATURES = ("violation_code_freq_by_camis", "prev_violation_code", "prev_critical")
+
 
 class History:
     """Cleaned records, and the steps that add their past to them.
 
-    Each step takes `records`, or a table made from them by other steps and filters. The steps
-    about establishments share one shuffle, and may leave a helper column behind to that end.
+    Each step takes `records`, or a table made from them by other steps and filters. A step may
+    leave a helper column behind.
     """
 
     def __init__(self, raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS):
         self.cleaner = fit_cleaner(raw, columns)
         self.records = self.cleaner.clean(raw)
+        sample = key_sample(raw, self.cleaner.fitted_rows)
+        if sample is not None:
+            sample = self.cleaner.clean(sample)
         plans = {
-            key: partial(Ordering.of, self.records, [key], TIME_ORDER, self.cleaner.fitted_rows)
+            key: partial(Ordering.from_sample, sample, [key], TIME_ORDER)
             for key in ("camis", "violation_code")
             if key in columns
         }
         self._by = dict(zip(plans, concurrently(raw.sparkSession, *plans.values())))
 
+    def shared(self, df: DataFrame) -> DataFrame:
+        """Prepare ``df`` so that both steps about establishments need only one shuffle."""
+        return self._by["camis"].shared(df)
+
     def with_track_record(self, df: DataFrame, variant: Variant = DEPLOYED) -> DataFrame:
         """Add the establishment's record count, violation rate and balance of critical findings."""
         is_violation = reduce(
             operator.or_, (F.col("action").contains(text) for text in variant.violation_phrases)
         )
-        by_establishment = self._by["camis"]
-        counted = by_establishment.look_back(
-            by_establishment.with_slices(df),
+        counted = self._by["camis"].look_back(
+            df,
             sums={
                 "num_inspections": F.lit(1),
                 "cumulative_violations": indicator(is_violation),
@@ -117,8 +126,7 @@ class History:
             "prev_critical": F.col("critical_flag"),
         }
         by_establishment = self._by["camis"]
-        sliced = by_establishment.with_slices(df)
-        looked_back = by_establishment.look_back(sliced, {"earlier": F.lit(1)}, previous)
+        looked_back = by_establishment.look_back(self.shared(df), {"earlier": F.lit(1)}, previous)
         return (
             by_establishment.split_by("violation_code")
             .number(looked_back, "same_code")

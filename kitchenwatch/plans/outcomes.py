@@ -33,6 +33,7 @@ CHARTS = {
     "month_outcome": ("inspection_month", True),
     "transition": ("prev_critical", True),
 }
+CHART_CATEGORIES = tuple(dict.fromkeys(category for category, _ in CHARTS.values()))
 
 
 def outcome_counts() -> list[Column]:
@@ -160,10 +161,13 @@ def chart_counts(features: DataFrame) -> DataFrame:
         )
         for chart, (category, by_outcome) in CHARTS.items()
     ]
+    counts = ("records", "critical_records")
     return with_critical_rate(
-        features.select(F.inline(F.array(*bars)), "critical_flag")
-        .groupBy("chart", "category", "outcome")
+        features.groupBy(*CHART_CATEGORIES, "critical_flag")
         .agg(*outcome_counts())
+        .select(F.inline(F.array(*bars)), *counts)
+        .groupBy("chart", "category", "outcome")
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
 
 

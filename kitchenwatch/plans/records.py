@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
-from kitchenwatch.functions.parsing import parse_timestamp
+from kitchenwatch.functions.parsing import parse_timestamp, parsed_once
 from kitchenwatch.functions.text import strip
 from kitchenwatch.schema import CRITICAL, NOT_APPLICABLE, NOT_CRITICAL, RECORD_COLUMNS
 
@@ -19,8 +19,8 @@ def stripped(records: DataFrame, *required: str) -> DataFrame:
 
 def dated(records: DataFrame, *required: str) -> DataFrame:
     """The `stripped` records that have a readable date, with that date as a timestamp."""
-    typed = records.withColumn("inspection_date", parse_timestamp(F.col("inspection_date")))
-    return stripped(typed, *required, "inspection_date")
+    date = parsed_once(parse_timestamp(F.col("inspection_date")))
+    return stripped(records.withColumn("inspection_date", date), *required, "inspection_date")
 
 
 def is_critical() -> Column:

@@ -13,8 +13,8 @@ from kitchenwatch.queries.inputs import raw_records
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim bounds and medians of six measures, to within a thousandth of the rows."""
-    measured = measure_records(raw_records(spark, data_dir), DEPLOYED).table
     measures = (*TRIMMED_MEASURES, "violation_code_freq", "violation_code_freq_by_camis")
+    measured = measure_records(raw_records(spark, data_dir), DEPLOYED, measures).table
     return sketches.estimate_percentiles(measured, measures, [1, 50, 99])
 
 

@@ -9,6 +9,7 @@ from kitchenwatch.operators.trimming import bounds_table, fit_bounds, rows_cut,
 from kitchenwatch.plans import comparisons, features, history
 from kitchenwatch.plans.history import (
     CODE_RARITY_INPUTS,
+    PREVIOUS_CODE_FEATURES,
     PREVIOUS_CODE_INPUTS,
     TRACK_RECORD_INPUTS,
     History,
@@ -64,9 +65,7 @@ def code_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record, its establishment's previous code and flag, and its share of this code."""
     past = History(raw_records(spark, data_dir), PREVIOUS_CODE_INPUTS)
-    return past.with_previous_codes(past.records).select(
-        "row_id", "camis", "violation_code_freq_by_camis", "prev_violation_code", "prev_critical"
-    )
+    return past.with_previous_codes(past.records).select("row_id", "camis", *PREVIOUS_CODE_FEATURES)
 
 
 def rescale_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +79,13 @@ def rescale_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact bounds of the deployed trim, and how many records each one cuts."""
-    measured = features.trimmed_measures(raw_records(spark, data_dir))
-    return rows_cut(measured, fit_bounds(measured, measured.columns))
+    build = features.build_features(raw_records(spark, data_dir), DEPLOYED, columns=())
+    return rows_cut(build.untrimmed, build.bounds)
 
 
 def exploration_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of the five measures by which the analysts' feature table is trimmed."""
-    build = features.build_features(raw_records(spark, data_dir), EXPLORATION)
+    build = features.build_features(raw_records(spark, data_dir), EXPLORATION, columns=())
     return bounds_table(spark, build.bounds)
 
 
@@ -111,7 +110,8 @@ def code_share_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How four of the analysts' measures are distributed before the last trim."""
-    measured = features.measure_records(raw_records(spark, data_dir), EXPLORATION).table
+    raw = raw_records(spark, data_dir)
+    measured = features.measure_records(raw, EXPLORATION, HISTOGRAM_MEASURES).table
     stored = stage(measured.select(*HISTOGRAM_MEASURES))
     return histograms(as_measures(stored, HISTOGRAM_MEASURES), HISTOGRAM_MEASURES)
 

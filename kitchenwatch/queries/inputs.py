@@ -15,8 +15,9 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "inspections")
 
 
-def feature_table(spark: SparkSession, data_dir: str, variant: Variant) -> DataFrame:
-    return build_features(raw_records(spark, data_dir), variant).table
+def feature_table(spark: SparkSession, data_dir: str, variant: Variant, *columns: str) -> DataFrame:
+    """The variant's feature table. Naming ``columns`` saves the work on all others."""
+    return build_features(raw_records(spark, data_dir), variant, columns or None).table
 
 
 def dataset(spark: SparkSession, data_dir: str, variant: Variant) -> Dataset:

@@ -11,6 +11,10 @@ from kitchenwatch.runtime import scratch_folder
 from kitchenwatch.sources.tables import load
 
 
+def _flagged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return feature_table(spark, data_dir, EXPLORATION, *columns, "critical_flag")
+
+
 def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables of all charts, and give the borough, year, month and transition bars."""
     raw, boroughs = raw_records(spark, data_dir), load(spark, data_dir, "boroughs")
@@ -45,14 +49,14 @@ def widespread_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of the past critical ratio, for critical and for other records."""
-    return outcomes.ratio_box_stats(feature_table(spark, data_dir, EXPLORATION))
+    return outcomes.ratio_box_stats(_flagged(spark, data_dir, "critical_to_non_critical_ratio"))
 
 
 def rarity_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violin curves of code rarity, for critical and for other records."""
-    return outcomes.rarity_density(feature_table(spark, data_dir, EXPLORATION))
+    return outcomes.rarity_density(_flagged(spark, data_dir, "violation_code_freq"))
 
 
 def class_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of each outcome, to show single observations of code rarity."""
-    return outcomes.class_sample(feature_table(spark, data_dir, EXPLORATION))
+    return outcomes.class_sample(_flagged(spark, data_dir, "row_id", "violation_code_freq"))

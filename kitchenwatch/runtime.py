@@ -19,6 +19,11 @@ from kitchenwatch.sources import files
 MAX_TASKS = 20_000
 MAX_CONCURRENT_ACTIONS = 8
 
+# Scratch tables are read whole, so statistics for skipping parts of them would only slow the write.
+_SCRATCH_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -65,7 +70,7 @@ def stage(df: DataFrame) -> DataFrame:
     later pass read only its own columns, and tells the planner the true size.
     """
     folder = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
+    df.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

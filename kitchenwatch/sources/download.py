@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from kitchenwatch.schema import TABLE_SCHEMAS
 from kitchenwatch.sources import files
-from kitchenwatch.sources.feed import latest_pages, parse_fetches, read_feed
+from kitchenwatch.sources.feed import audit_pulls, latest_pages, parse_fetches
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,7 +82,7 @@ class Downloader:
         is_own = F.col("pull_id") == pull_id
         offset, width = 0, min(4, self.parallel_requests)
         if not self.landed().where(is_own).isEmpty():
-            offset = read_feed(self.landed().where(is_own)).audit().first().resume_offset
+            offset = audit_pulls(self.landed().where(is_own)).first().resume_offset
         while offset is not None:
             wave = range(offset, offset + width * self.page_limit, self.page_limit)
             offset = None if self._reaches_end(pull_id, list(wave)) else wave.stop

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator, recency_blend
+from kitchenwatch.functions.text import commonest_of
 from kitchenwatch.operators.latest import last_rows_per_key, last_values
 from kitchenwatch.plans.names import RECENT_RECORDS
 from kitchenwatch.plans.outcomes import outcome_counts, with_critical_rate
@@ -117,12 +118,7 @@ class NameProfiles(UpsertingJob):
     def current(self) -> DataFrame:
         blend = recency_blend(F.col("last_scored.score"), F.try_divide("score_sum", "num_scores"))
         modes = [
-            F.mode(column, deterministic=True).alias(name)
+            commonest_of(F.col("recent")[column]).alias(name)
             for column, name in self.recent_categories.items()
         ]
-        return (
-            self.table.read()
-            .select("dba", "num_records", blend.alias("blended_score"), F.inline("recent"))
-            .groupBy("dba", "num_records", "blended_score")
-            .agg(*modes)
-        )
+        return self.table.read().select("dba", "num_records", blend.alias("blended_score"), *modes)

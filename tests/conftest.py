@@ -29,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Lets the large keys of the small test tables count as hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_SLICE_ROWS", 1_000)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir(spark, tmp_path_factory) -> str:
     """The smallest data set, with odd rows added to every table."""

@@ -90,7 +90,9 @@ def test_lookup_equals_a_plain_join(spark, skewed, monkeypatch, how, limit):
 
 
 def test_hot_keys_are_never_more_than_the_tasks(spark, skewed):
-    assert skew.find_hot_keys(skewed, ["key"]).cuts_per_key.total() <= task_count(spark)
+    hot = skew.find_hot_keys(skew.key_sample(skewed), ["key"], ["id"])
+    cuts = skewed.agg(F.max(hot.slice_number)).first()[0]
+    assert 0 < cuts <= task_count(spark)
 
 
 def test_last_rows_are_limited_before_the_shuffle(skewed):
