@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from kitchenwatch.jobs import features, ingest, refresh, report, serving, training
 from kitchenwatch.jobs.updates import HistoryTable, RecordTable
 from kitchenwatch.models import learners
+from kitchenwatch.models.dataset import Dataset
 from kitchenwatch.models.studies import CANDIDATES
 from kitchenwatch.plans.names import answer_requests, distinct_requests
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
@@ -77,6 +79,17 @@ def _answer(spark: SparkSession, deployment: str, requests: str, output: str) ->
     overwrite(answered, files.join(output, "answered_requests"))
 
 
+def _predict(spark: SparkSession, deployment: str, name: str) -> None:
+    """Print the answer to one typed name as JSON."""
+    print(json.dumps(serving.look_up(spark, deployment, name).asDict(), indent=2))
+
+
+def _compare(spark: SparkSession, records: str, output: str) -> None:
+    """Fit five classifiers on the analysts' features, and report how each does."""
+    table = features.write_features(read_input(spark, records, "inspections"), output, EXPLORATION)
+    training.compare_models(Dataset.of(table, EXPLORATION).balanced(), output)
+
+
 def _report(spark: SparkSession, records: str, boroughs: str, output: str) -> None:
     """Write the tables behind the outcome charts."""
     raw = read_input(spark, records, "inspections")
@@ -122,6 +135,8 @@ COMMANDS = {
     "train": _train,
     "publish": _publish,
     "answer": _answer,
+    "predict": _predict,
+    "compare": _compare,
     "report": _report,
     "load": _load,
     "merge": _merge,

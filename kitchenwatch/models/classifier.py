@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
@@ -20,6 +20,10 @@ logger = logging.getLogger(__name__)
 
 # Learners make hundreds of passes, and in each a task below this size is mostly overhead.
 MIN_TASK_ROWS = 20_000
+# They cache each task's rows as one block, which has to fit in memory.
+MAX_TASK_ROWS = 5_000_000
+# A task of a forest handles every node of every tree, however few rows it has.
+MIN_FOREST_TASK_ROWS = 200_000
 THRESHOLD = 0.5
 
 
@@ -27,6 +31,12 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def _tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
+    """Enough tasks to keep the cluster busy, unless that would make them very small or large."""
+    busy = min(task_count(spark), math.ceil(rows / min_task_rows))
+    return max(2, busy, math.ceil(rows / MAX_TASK_ROWS))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Checkpointed rows of ``label``, a class-balancing ``weight`` and ``features``."""
@@ -51,7 +61,7 @@ class TrainingSet:
             blank = {"draw": F.lit(0), "label": F.col("row_id").cast("int")}
             df = spark.range(len(LABELS)).toDF("row_id")
             df = df.withColumns(blank | dict.fromkeys(features, F.lit(0.0)))
-        tasks = max(2, min(task_count(spark), math.ceil(sum(counts.values()) / min_task_rows)))
+        tasks = _tasks_for(spark, sum(counts.values()), min_task_rows)
         dealt = df.repartition(tasks, "row_id", "draw").sortWithinPartitions("row_id", "draw")
         weight = balanced_weight(counts).alias("weight")
         rows = _assembler(features).transform(dealt).select("label", weight, "features")
@@ -87,7 +97,8 @@ class Classifier:
             scored = chances(self.models[0])
         else:
             # One pass per model, so that no task has to hold all of them.
-            passes = [partial(stage, chances(model)) for model in self.models]
+            tasks = _tasks_for(df.sparkSession, df.count(), MIN_FOREST_TASK_ROWS)
+            passes = [partial(stage, chances(model).coalesce(tasks)) for model in self.models]
             votes = reduce(DataFrame.union, concurrently(df.sparkSession, *passes))
             scored = votes.groupBy(*keep).agg(F.avg("probability").alias("probability"))
         return scored.withColumn("prediction", indicator(F.col("probability") > THRESHOLD))

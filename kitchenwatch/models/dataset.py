@@ -60,9 +60,9 @@ class Dataset:
 
     def balanced(self) -> "Dataset":
         """The same, with synthetic training rows that make both labels equally common."""
-        training = oversample(self.training, self.features).withColumn("is_test", F.lit(False))
-        rows = self.rows.where("is_test").unionByName(training.select(*self.rows.columns))
-        return Dataset(stage(rows), self.features)
+        synthetic = oversample(self.training, self.features).where(F.col("draw") > 0)
+        added = synthetic.withColumn("is_test", F.lit(False)).select(*self.rows.columns)
+        return Dataset(self.rows.union(stage(added)), self.features)
 
 
 def encode_deliveries(updates: DataFrame, encoders: DataFrame) -> DataFrame:

@@ -15,13 +15,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
-from kitchenwatch.models.classifier import Classifier, TrainingSet
+from kitchenwatch.models.classifier import MIN_FOREST_TASK_ROWS, Classifier, TrainingSet
 
 SEED = 42
 FEATURES_PER_SPLIT = "4"
 TREES_PER_GROVE = 50
-# Every task sends a histogram for every node of every tree, so a forest wants fewer, larger tasks.
-MIN_FOREST_TASK_ROWS = 200_000
 
 BOOSTED_TREES = 300
 LEARNING_RATE = 0.05

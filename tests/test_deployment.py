@@ -1,14 +1,16 @@
 """The jobs from end to end: refreshing a deployment, answering from it, and the command line."""
 
+import json
 from collections import Counter
 from contextlib import nullcontext
 from functools import partial
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
 from kitchenwatch import cli
-from kitchenwatch.jobs import refresh, serving
+from kitchenwatch.jobs import refresh, serving, training
 from kitchenwatch.jobs.features import feature_folder, read_features
 from kitchenwatch.jobs.updates import HistoryTable
 from kitchenwatch.models import learners
@@ -77,6 +79,26 @@ def test_requests_get_their_names_count_and_newest_record(spark, deployment, fea
         assert answer.prediction_text == expected
 
 
+def test_the_predict_command_answers_one_name(deployment, features, capsys):
+    name, size = Counter(row.dba for row in features).most_common(1)[0]
+    for typed, records in ((name.lower(), size), (f" {name}", 0)):
+        cli.main(["predict", str(deployment), typed])
+        answer = json.loads(capsys.readouterr().out)
+        assert answer["num_records"] == records
+        assert (answer["prediction_text"] == names.NOT_FOUND_ANSWER) == (records == 0)
+
+
+def test_a_model_is_not_served_with_the_encoders_of_another_run(spark, deployment, tmp_path):
+    classifier = training.load_model(spark, str(deployment))
+    encoders = training.load_encoders(spark, str(deployment))
+    training.save_model(classifier, encoders, str(tmp_path))
+    unsavable = Mock(**{"save.side_effect": OSError("the disk is full")})
+    with pytest.raises(OSError):
+        training.save_model(unsavable, encoders.limit(1), str(tmp_path))
+    with pytest.raises(RuntimeError, match="no completely saved model"):
+        training.load_model(spark, str(tmp_path))
+
+
 @pytest.fixture
 def run_tasks(spark, monkeypatch, tmp_path):
     """Runs a refresh whose tasks only note their names, with training failing as often as told."""

@@ -81,6 +81,19 @@ def test_the_fallback_median_includes_the_scores_that_grades_filled(spark):
     assert [row[1:] for row in imputed[3:]] == [(90, "band")] * 2 + [(90, "fallback")] * 2
 
 
+def test_a_score_is_filled_from_the_grade_as_stored(spark):
+    given = [("2", "A"), ("50", "A"), ("90", "A"), (None, None), (None, "A")]
+    rows = [record(n, score=score, grade=grade) for n, (score, grade) in enumerate(given)]
+    raw = table(spark, "inspections", rows)
+    cleaned = rows_of(fit_cleaner(raw).clean(raw), "row_id", "score", "grade")
+    assert cleaned[3:] == [(3, 50, "A"), (4, 2, "A")]
+
+
+def test_a_narrow_build_skips_the_steps_that_it_does_not_need(spark, data_dir):
+    names = measure_records(load(spark, data_dir, "inspections"), DEPLOYED, ["dba"]).table
+    assert not any(name in physical_plan(names) for name in ("violation_code", "cuisine", "boro"))
+
+
 def test_fills_take_the_smallest_of_tied_values_as_stored(spark):
     names = ["b", "b", " Z", " Z", " nan", "nan", None]
     rows = [record(n, dba=dba, boro=None) for n, dba in enumerate(names)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import inverse_decay, uniform
 from kitchenwatch.functions.parsing import parse_number, parse_timestamp
-from kitchenwatch.functions.text import WHITE_SPACE, strip
+from kitchenwatch.functions.text import WHITE_SPACE, commonest_of, strip
 from kitchenwatch.runtime import small_table
 
 
@@ -24,7 +24,23 @@ def test_white_space_is_pythons_without_the_information_separators():
 
 def test_strip_removes_outer_white_space_only(spark):
     expected = {f"{WHITE_SPACE}a \t b{WHITE_SPACE}": "a \t b", "à": "à", " ": "", None: None}
-    assert evaluate(spark, strip, expected) == expected
+    assert evaluate(spark, lambda _: strip("value"), expected) == expected
+
+
+def test_strip_agrees_with_python_for_any_character_at_either_end(spark):
+    characters = [chr(code) for code in range(ord(max(WHITE_SPACE)) + 2)] + ["", "🍜"]
+    texts = [text for each in characters for text in (each, f"{each}a", f"a{each}", f"~{each}")]
+    expected = {text: text.strip(WHITE_SPACE) for text in texts}
+    assert evaluate(spark, lambda _: strip("value"), texts) == expected
+
+
+def test_the_commonest_element_ignores_nulls_and_takes_the_smallest_of_a_tie(spark):
+    expected = {'["b", "a", "b"]': "b", '["b", "B", null, null]': "B", "[null]": None, "[]": None}
+
+    def commonest(listed):
+        return commonest_of(F.from_json(listed, "array<string>"))
+
+    assert evaluate(spark, commonest, expected) == expected
 
 
 def test_only_finite_decimals_are_numbers(spark):

@@ -48,7 +48,7 @@ def test_an_ordering_stays_right_on_a_subset(skewed):
 
 def test_finer_groups_reuse_the_slices(skewed):
     ordering = Ordering.of(skewed, ["key"], ["day", "id"])
-    coarse = ordering.number(ordering.with_slices(skewed), "coarse")
+    coarse = ordering.number(ordering.shared(skewed), "coarse")
     actual = ordering.split_by("amount").number(coarse, "fine").drop(ordering.slice_column)
     positions = [
         F.row_number().over(Window.partitionBy(*keys).orderBy("day", "id")) - 1
@@ -89,10 +89,17 @@ def test_lookup_equals_a_plain_join(spark, skewed, monkeypatch, how, limit):
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
 
 
-def test_hot_keys_are_never_more_than_the_tasks(spark, skewed):
+def test_the_number_of_cuts_is_bounded_by_the_cluster(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
     hot = skew.find_hot_keys(skew.key_sample(skewed), ["key"], ["id"])
-    cuts = skewed.agg(F.max(hot.slice_number)).first()[0]
-    assert 0 < cuts <= task_count(spark)
+    assert 0 < len(hot.cuts) <= skew.SLICES_PER_TASK * task_count(spark)
+
+
+@pytest.mark.parametrize("slices", [1, 2, 7, 8, 9, 20_000])
+def test_a_rows_slice_is_the_number_of_cuts_up_to_it(spark, slices):
+    draws = spark.range(1_000).withColumn("draw", F.col("id") / 1_000)
+    sliced = skew.HotKeys.by_draw(F.col("draw"), slices).with_slices(draws, "slice")
+    assert rows_of(sliced, "id", "slice") == [(n, n * slices // 1_000) for n in range(1_000)]
 
 
 def test_last_rows_are_limited_before_the_shuffle(skewed):

@@ -78,6 +78,16 @@ def test_samples_and_splits_ignore_how_rows_are_stored(spark):
         assert abs(tenth.sum() - 0.2 * len(tenth)) <= 2 * len(tenth) ** 0.5
 
 
+def test_a_random_numbering_has_no_gaps_and_is_the_same_on_any_cluster(spark, monkeypatch):
+    df = spark.range(3_000)
+    numbered = rows_of(sampling.number_at_random(df, [], ["id"], "place"), "place", "id")
+    assert [place for place, _ in numbered] == list(range(3_000))
+    assert abs(np.corrcoef(numbered, rowvar=False)[0, 1]) < 0.1
+    monkeypatch.setattr(sampling, "slice_count", lambda spark: 1_000)
+    elsewhere = sampling.number_at_random(df.repartition(7), [], ["id"], "place")
+    assert rows_of(elsewhere, "place", "id") == numbered
+
+
 def test_folds_are_even_within_each_class(spark):
     df = spark.range(5_000).withColumn("label", (F.col("id") < 15).cast("int"))
     sizes = sampling.deal_folds(df, ["id"], "label", 5).groupBy("label", "fold").count()
