@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchenwatch.functions.parsing import parse_number, parse_timestamp
+from kitchenwatch.functions.parsing import parse_number, parse_timestamp, parsed_once
 from kitchenwatch.functions.text import strip
 from kitchenwatch.operators.categories import commonest_values
 from kitchenwatch.plans.scores import PUBLISHED_BANDS, band_of, given_score, median_of
@@ -39,14 +39,16 @@ _PROBLEMS = (
 
 def with_problems(records: DataFrame) -> DataFrame:
     """Add ``problems``, an array of ``(problem, raw_value)`` that is empty for a sound record."""
+    texts = {f"_{column}": strip(column) for _, column, _ in _PROBLEMS}
     findings = [
         F.when(
-            is_faulty(strip(column)),
+            is_faulty(F.col(f"_{column}")),
             F.array(F.struct(F.lit(problem).alias("problem"), F.col(column).alias("raw_value"))),
         ).otherwise(F.array())
         for problem, column, is_faulty in _PROBLEMS
     ]
-    return records.withColumn("problems", F.concat(*findings))
+    checked = records.withColumns(texts).withColumn("problems", parsed_once(F.concat(*findings)))
+    return checked.drop(*texts)
 
 
 def fill_statistics(records: DataFrame) -> DataFrame:
