@@ -8,7 +8,7 @@ and inherits a summary of the slices before it. Without hot keys the plan is one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,16 +48,20 @@ class Ordering:
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rows: int | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Ordering:
-        """Plan the ordering of ``df``. ``rows`` is its rough size; giving it saves a count."""
-        return cls.from_sample(key_sample(df, rows), keys, order)
+        """Plan the ordering of ``df``, or of what the row-by-row step ``prepare`` makes of it.
 
-    @classmethod
-    def from_sample(
-        cls, sample: DataFrame | None, keys: Sequence[str], order: Sequence[str]
-    ) -> Ordering:
-        """Plan the ordering of a table from its `key_sample`."""
+        Planning prepares only a sample. ``rows`` is the rough size of ``df``, and saves a count.
+        """
+        sample = key_sample(df, rows)
+        if sample is not None and prepare:
+            sample = prepare(sample)
         return cls(keys, order, find_hot_keys(sample, keys, order))
 
     def split_by(self, key: str) -> Ordering:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import uniform

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kitchenwatch.functions.numeric import indicator, inverse_decay, share
 from kitchenwatch.operators.ordering import Ordering
 from kitchenwatch.operators.percentiles import Place
-from kitchenwatch.operators.skew import key_sample
 from kitchenwatch.operators.trimming import TRIM_SHARES, Bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
 from kitchenwatch.plans.records import critical_ratio, date_parts, is_critical, is_not_critical
@@ -41,11 +40,9 @@ class History:
     def __init__(self, raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS):
         self.cleaner = fit_cleaner(raw, columns)
         self.records = self.cleaner.clean(raw)
-        sample = key_sample(raw, self.cleaner.fitted_rows)
-        if sample is not None:
-            sample = self.cleaner.clean(sample)
+        rows, clean = self.cleaner.fitted_rows, self.cleaner.clean
         plans = {
-            key: partial(Ordering.from_sample, sample, [key], TIME_ORDER)
+            key: partial(Ordering.of, raw, [key], TIME_ORDER, rows, prepare=clean)
             for key in ("camis", "violation_code")
             if key in columns
         }

@@ -91,7 +91,7 @@ def outcome_transitions(raw: DataFrame) -> DataFrame:
     """How often each flag follows each other flag at an establishment, record by record."""
     records = dated(raw, "camis", "critical_flag").withColumn("critical_flag", merged_flag())
     pairs = stage(
-        Ordering.of(records, ["camis"], TIME_ORDER, raw.count())
+        Ordering.of(raw, ["camis"], TIME_ORDER, prepare=dated)
         .look_back(records, previous={"prev_critical": F.col("critical_flag")})
         .fillna(UNKNOWN, subset=["prev_critical"])
         .groupBy("prev_critical", "critical_flag")

@@ -4,7 +4,7 @@ import json
 from collections import Counter
 from contextlib import nullcontext
 from functools import partial
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pandas as pd
 import pytest
@@ -13,7 +13,7 @@ from kitchenwatch import cli
 from kitchenwatch.jobs import refresh, serving, training
 from kitchenwatch.jobs.features import feature_folder, read_features
 from kitchenwatch.jobs.updates import HistoryTable
-from kitchenwatch.models import learners
+from kitchenwatch.models import learners, studies
 from kitchenwatch.plans import names, outcomes
 from kitchenwatch.sources.feed import RECORD_KEY
 from kitchenwatch.sources.tables import table_path
@@ -145,6 +145,13 @@ def test_the_report_command_writes_every_chart(spark, data_dir, tmp_path):
     assert not any(spark.read.parquet(str(tmp_path / "charts" / name)).isEmpty() for name in charts)
 
 
+def test_the_compare_command_reports_each_candidate(spark, data_dir, tmp_path):
+    with patch.dict(studies.CANDIDATES, {"stump": partial(learners.tree, depth=1)}, clear=True):
+        cli.main(["compare", table_path(data_dir, "inspections"), str(tmp_path)])
+    comparison = spark.read.parquet(str(tmp_path / "reports" / "model_comparison"))
+    assert rows_of(comparison, "model", "data_split") == [("stump", "test"), ("stump", "train")]
+
+
 def test_the_load_and_merge_commands_keep_a_store(spark, tmp_path):
     data = write_tables(tmp_path, inspections=[record(1)], inspection_updates=[update(1, 2, 0)])
     cli.main(["load", table_path(data, "inspections"), data])
