@@ -5,6 +5,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -26,25 +29,28 @@ _SCRATCH_OPTIONS = {
 }
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+# The folders that `stage` has made for the innermost running job that releases them.
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def task_count(spark: SparkSession) -> int:
     """How many pieces a table should be cut into to keep this cluster busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_TASKS, max(partitions, spark.sparkContext.defaultParallelism))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and is then given a temporary folder.
+    Only a local session may leave it unset, and is then given a folder that lasts as long as the
+    application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kitchenwatch-")
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -71,9 +77,38 @@ def stage(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, "stage")
     df.write.options(**_SCRATCH_OPTIONS).parquet(folder)
+    _staged_folders.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def releases_stages(job: Callable) -> Callable:
+    """Make ``job`` remove the tables that it staged as soon as it returns.
+
+    Its first argument is a session or a DataFrame. If it returns a DataFrame, the tables which
+    that reads stay, and pass to the enclosing job. No other result may depend on a staged table.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *arguments, **options):
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        made: list[str] = []
+        enclosing = _staged_folders.set(made)
+        try:
+            result = job(first, *arguments, **options)
+        finally:
+            _staged_folders.reset(enclosing)
+        read = result.inputFiles() if made and isinstance(result, DataFrame) else ()
+        needed = {path.split("/")[-2] for path in read}
+        for folder in made:
+            if folder.rpartition("/")[2] in needed:
+                _staged_folders.get([]).append(folder)
+            else:
+                files.remove_scratch(spark, folder)
+        return result
+
+    return run
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` in the shared folder, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
@@ -90,5 +125,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

@@ -53,3 +53,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made for an intermediate table."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
