@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitchenwatch.plans import outcomes
 from kitchenwatch.plans.features import build_features
 from kitchenwatch.plans.variants import EXPLORATION
-from kitchenwatch.runtime import concurrently, stage
+from kitchenwatch.runtime import concurrently, releases_stages, stage
 from kitchenwatch.sources import files
 from kitchenwatch.sources.tables import overwrite
 
@@ -21,6 +21,7 @@ CHARTED_COLUMNS = (
 )
 
 
+@releases_stages
 def write_outcome_report(raw: DataFrame, boroughs: DataFrame, output: str) -> DataFrame:
     """Replace the tables in ``<output>/charts``. Returns the bars of all the bar charts."""
     features = build_features(raw, EXPLORATION, CHARTED_COLUMNS).table

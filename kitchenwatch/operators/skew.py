@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, NumericType, StringType
 
 from kitchenwatch.functions.numeric import indicator
-from kitchenwatch.runtime import MAX_TASKS, task_count
+from kitchenwatch.runtime import task_count
 
 # Slices are dealt to tasks by hash. With several to a task, two that collide make no straggler.
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
+# Bounds the samples and look-up tables that hold a few rows per slice.
+MAX_SLICES = 20_000
 # A task sorts this many rows sooner than Spark could start the jobs that would split them.
 MIN_SLICE_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
@@ -68,7 +70,7 @@ class HotKeys:
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices a table is cut into if all its rows have the same key."""
-    return min(MAX_TASKS, SLICES_PER_TASK * task_count(spark))
+    return min(MAX_SLICES, SLICES_PER_TASK * task_count(spark))
 
 
 def key_sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:

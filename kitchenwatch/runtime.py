@@ -9,6 +9,7 @@ from contextvars import ContextVar, copy_context
 from functools import wraps
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,8 +19,6 @@ from pyspark.sql.types import StructType
 
 from kitchenwatch.sources import files
 
-# Samples and look-up tables that hold a few rows per task are bounded through this number.
-MAX_TASKS = 20_000
 MAX_CONCURRENT_ACTIONS = 8
 
 # Scratch tables are read whole, so statistics for skipping parts of them would only slow the write.
@@ -31,6 +30,7 @@ _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 # The folders that `stage` has made for the innermost running job that releases them.
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -78,14 +78,29 @@ def stage(df: DataFrame) -> DataFrame:
     folder = scratch_folder(df.sparkSession, "stage")
     df.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     _staged_folders.get([]).append(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `stage` returned, once nothing reads it. Any other is left alone."""
+    if table in _folder_of_table:
+        files.remove_scratch(table.sparkSession, _folder_of_table.pop(table))
+
+
+def restage(df: DataFrame, previous: DataFrame) -> DataFrame:
+    """`stage` the next version of a table in a loop, and `release` the ``previous`` one."""
+    table = stage(df)
+    release(previous)
+    return table
 
 
 def releases_stages(job: Callable) -> Callable:
     """Make ``job`` remove the tables that it staged as soon as it returns.
 
-    Its first argument is a session or a DataFrame. If it returns a DataFrame, the tables which
-    that reads stay, and pass to the enclosing job. No other result may depend on a staged table.
+    Its first argument is a session or a DataFrame. If it returns a DataFrame, the tables among
+    its ``inputFiles`` stay, and pass to the enclosing job. Nothing else may read a staged table.
     """
 
     @wraps(job)
