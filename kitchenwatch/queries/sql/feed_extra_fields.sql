@@ -6,5 +6,4 @@ SELECT pull_id, page_offset, item, entry.key AS field, entry.value->>'$' AS valu
 FROM items, json_each(object) AS entry
 WHERE entry.type <> 'NULL'
   AND entry.key NOT IN ('camis', 'dba', 'boro', 'zipcode', 'cuisine_description', 'inspection_date',
-                        'action', 'violation_code', 'critical_flag', 'score', 'grade', 'street',
-                        'violation_description', 'record_date')
+                        'action', 'violation_code', 'critical_flag', 'score', 'grade')
