@@ -1,7 +1,7 @@
 """Downloading the paged record service with the executors, and landing every answer.
 
 The service does not tell how many pages it has. So pages are requested in waves that double in
-width, until a wave reaches an empty page.
+width, until a wave reaches an empty page. Each lands in a folder of its own, and reads no other.
 """
 
 import sys
@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -42,14 +43,17 @@ class DownloadError(RuntimeError):
 class HttpService:
     """A web service that pages by ``$limit`` and ``$offset``.
 
-    Put a sort order into ``url`` if the service offers one: without it, pages may overlap.
+    Records are asked for in the ``order`` of the service's own row id, since pages of an unsorted
+    table may overlap or miss records. Pass None for a service that takes no ``$order``.
     """
 
     url: str
     timeout_seconds: float = 300
+    order: str | None = ":id"
 
     def __call__(self, offset: int, limit: int) -> tuple[int | None, str | None]:
-        paging = urlencode({"$limit": limit, "$offset": offset})
+        sorting = {"$order": self.order} if self.order else {}
+        paging = urlencode({**sorting, "$limit": limit, "$offset": offset})
         address = f"{self.url}{'&' if '?' in self.url else '?'}{paging}"
         try:
             with urlopen(address, timeout=self.timeout_seconds) as answer:
@@ -74,27 +78,31 @@ class Downloader:
 
     def landed(self) -> DataFrame:
         """Every fetch of every pull so far."""
-        folders = [self.folder] if files.exists(self.spark, self.folder) else []
-        return self.spark.read.schema(TABLE_SCHEMAS["feed_pages"]).parquet(*folders)
+        return self._read(*[self.folder] if files.exists(self.spark, self.folder) else [])
 
     def pull(self, pull_id: int) -> DataFrame:
         """Download a pull to its empty page, or resume one that broke off. Returns its fetches."""
-        is_own = F.col("pull_id") == pull_id
-        offset, width = 0, min(4, self.parallel_requests)
-        if not self.landed().where(is_own).isEmpty():
-            offset = audit_pulls(self.landed().where(is_own)).first().resume_offset
+        earlier, is_own = self.landed(), F.col("pull_id") == pull_id
+        last_id, own_fetches = earlier.agg(F.max("fetch_id"), F.count_if(is_own)).first()
+        fetch_ids = count((last_id or 0) + 1)
+        offset = audit_pulls(earlier.where(is_own)).first().resume_offset if own_fetches else 0
+        width = min(4, self.parallel_requests)
         while offset is not None:
             wave = range(offset, offset + width * self.page_limit, self.page_limit)
-            offset = None if self._reaches_end(pull_id, list(wave)) else wave.stop
+            offset = None if self._reaches_end(pull_id, list(wave), fetch_ids) else wave.stop
             width = min(2 * width, self.parallel_requests)
         return self.landed().where(is_own)
 
-    def _reaches_end(self, pull_id: int, offsets: list[int]) -> bool:
+    def _read(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(TABLE_SCHEMAS["feed_pages"])
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _reaches_end(self, pull_id: int, offsets: list[int], fetch_ids: Iterator[int]) -> bool:
         """Fetch a wave, retrying the pages that fail before its first empty page, if it has one."""
         sizes: dict[int, int] = {}
         for attempt in range(self.attempts):
             time.sleep(attempt * self.retry_seconds)
-            sizes |= self._fetch(pull_id, offsets)
+            sizes |= self._fetch(pull_id, {next(fetch_ids): offset for offset in offsets})
             ends = [offset for offset, size in sizes.items() if size == 0]
             offsets = [
                 offset
@@ -105,19 +113,19 @@ class Downloader:
                 return bool(ends)
         raise DownloadError(f"pull {pull_id} got no good page at offset {offsets[0]}")
 
-    def _fetch(self, pull_id: int, offsets: list[int]) -> dict[int, int]:
-        """Request each page in a task of its own. Returns the good pages' sizes by offset."""
-        first_id = (self.landed().agg(F.max("fetch_id")).first()[0] or 0) + 1
+    def _fetch(self, pull_id: int, offsets: dict[int, int]) -> dict[int, int]:
+        """Request the page of each fetch id in a task of its own; give the good pages' sizes."""
         schema = StructType.fromDDL(TABLE_SCHEMAS["feed_pages"])
         service, limit, arrow_schema = self.service, self.page_limit, to_arrow_schema(schema)
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fetch_id in (number for batch in batches for number in batch["id"].to_pylist()):
-                offset, now = offsets[fetch_id - first_id], datetime.now(UTC).replace(tzinfo=None)
+                offset, now = offsets[fetch_id], datetime.now(UTC).replace(tzinfo=None)
                 fetch = (fetch_id, pull_id, offset, limit, now, *service(offset, limit))
                 yield pa.record_batch([[value] for value in fetch], schema=arrow_schema)
 
-        requests = self.spark.range(first_id, first_id + len(offsets), numPartitions=len(offsets))
-        requests.mapInArrow(request, schema).write.mode("append").parquet(self.folder)
-        fresh = parse_fetches(self.landed().where(F.col("fetch_id") >= first_id))
-        return dict(latest_pages(fresh).select("page_offset", "record_count").collect())
+        folder = files.join(self.folder, f"wave={min(offsets)}")
+        requests = self.spark.range(min(offsets), max(offsets) + 1, numPartitions=len(offsets))
+        requests.mapInArrow(request, schema).write.mode("append").parquet(folder)
+        pages = latest_pages(parse_fetches(self._read(folder)))
+        return dict(pages.select("page_offset", "record_count").collect())

@@ -2,14 +2,16 @@
 
 import io
 import json
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
 
 from kitchenwatch.jobs.ingest import ingest_feed, validate
+from kitchenwatch.schema import RECORD_COLUMNS
 from kitchenwatch.sources import download
 from kitchenwatch.sources.download import Downloader, DownloadError, HttpService
-from kitchenwatch.sources.feed import discover_schema, read_feed
+from kitchenwatch.sources.feed import discover_schema, parse_fetches, read_feed, undeclared_fields
 from tests.support import fetch, record, rows_of, table
 
 
@@ -65,6 +67,38 @@ def test_a_repeated_key_counts_once_with_its_last_value(spark):
     ]
 
 
+def test_every_filled_key_is_either_ingested_or_reported_as_extra(spark):
+    extra = {"street": "1 Elm", "violation_description": "Dust", "record_date": "today", "new": "x"}
+    declared = {name: f"some {name}" for name in RECORD_COLUMNS}
+    fetches = table(spark, "feed_pages", [fetch(1, 1, 0, [declared | extra | {"void": None}])])
+    assert read_feed(fetches).records().select(*RECORD_COLUMNS).first().asDict() == declared
+    assert dict(rows_of(undeclared_fields(fetches), "field", "value")) == extra
+
+
+def test_only_one_whole_array_of_objects_is_a_good_body(spark):
+    invalid = ['[{"camis":"1"}]],"x":[1', '[{"camis":"1"}]],"closed":true}', "[{}],[{}]]", "[],[]"]
+    invalid += ["", "[{}", "[{}] x", "[{},]", "[{'a':1}]"]
+    invalid += ["[{1.5:2}]", '[{"a":01.5}]', '[{"a":1.}]']
+    other_json = ["{}", "1.5", "null", '"[]"', "[1.5]", "[{},null]", "[[{}]]", '[{},"a"]']
+    good = ["[]", ' [ {} ,\n{"a":[1.0,{"b":"]"}]} ] ']
+    fetches = [fetch(n, 1, 0, body) for n, body in enumerate(invalid + other_json + good)]
+    parsed = parse_fetches(table(spark, "feed_pages", fetches))
+    assert [reason for _, reason in rows_of(parsed, "fetch_id", "reason")] == (
+        ["invalid_json"] * len(invalid) + ["not_an_array_of_objects"] * len(other_json) + [None] * 2
+    )
+
+
+def test_numbers_keep_the_digits_that_they_were_sent_with(spark):
+    values = ["12345678.0", "12.50", "1e400", "-0", "-0.10E+2", "7", "0." + "123" * 20, "9" * 30]
+    values += ["true", r'{"a":[1.10,"\":2.50,"],"b":2.0}']
+    objects = [f'{{"dba":"\\\\\\":1.50,","score": {value} ,"new":{value}}}' for value in values]
+    fetches = table(spark, "feed_pages", [fetch(1, 1, 0, f"[{','.join(objects * 500)}]")])
+    records = read_feed(fetches).records().orderBy("item").select("dba", "score").collect()
+    assert records == [('\\":1.50,', value) for value in values] * 500
+    extras = rows_of(undeclared_fields(fetches), "item", "value")
+    assert extras == list(enumerate(values * 500))
+
+
 def test_sound_and_faulty_records_add_up(spark, tmp_path):
     rows = [record(1, score=None, grade=None), record(2, None, dba=" ", score="12 pts")]
     faulty = validate(table(spark, "inspections", rows), str(tmp_path))
@@ -95,6 +129,18 @@ def test_a_download_retries_fails_loudly_and_resumes(spark, tmp_path):
     assert downloader.pull(7).count() == landed.select("fetch_id").distinct().count()
 
 
+def test_a_wave_reads_no_older_file(spark, tmp_path, monkeypatch):
+    def service(offset: int, limit: int):
+        return 200, "[{}]" if offset < 5 else "[]"
+
+    parse = Mock(side_effect=download.parse_fetches)
+    monkeypatch.setattr(download, "parse_fetches", parse)
+    landed = Downloader(spark, service, str(tmp_path), page_limit=1, parallel_requests=2).pull(1)
+    assert rows_of(landed, "fetch_id", "page_offset") == [(n + 1, n) for n in range(6)]
+    read = [path for call in parse.call_args_list for path in call.args[0].inputFiles()]
+    assert sorted(read) == sorted(landed.inputFiles())
+
+
 def test_the_web_service_turns_failures_into_answers(monkeypatch):
     def refuse(address, timeout):
         raise HTTPError(address, 429, "slow down", {}, io.BytesIO(address.encode()))
@@ -102,8 +148,8 @@ def test_the_web_service_turns_failures_into_answers(monkeypatch):
     def stall(address, timeout):
         raise TimeoutError
 
-    service = HttpService("https://records.invalid/all.json?sort=id")
+    service = HttpService("https://records.invalid/all.json?kind=food")
     monkeypatch.setattr(download, "urlopen", refuse)
-    assert service(100, 50) == (429, f"{service.url}&%24limit=50&%24offset=100")
+    assert service(100, 50) == (429, f"{service.url}&%24order=%3Aid&%24limit=50&%24offset=100")
     monkeypatch.setattr(download, "urlopen", stall)
     assert service(0, 50) == (None, None)
