@@ -16,6 +16,7 @@ from kitchenwatch.models.studies import CANDIDATES
 from kitchenwatch.plans.names import answer_requests, distinct_requests
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
 from kitchenwatch.queries.catalog import QUERIES
+from kitchenwatch.runtime import releases_stages
 from kitchenwatch.session import local_session, open_session
 from kitchenwatch.sources import files
 from kitchenwatch.sources.download import Downloader, HttpService
@@ -108,7 +109,8 @@ def _merge(spark: SparkSession, updates: str, store: str) -> None:
     delivery = read_input(spark, updates, "inspection_updates")
     records = RecordTable(spark, files.join(store, "records"))
     records.merge(delivery)
-    HistoryTable(spark, files.join(store, "history")).catch_up(records.read(), delivery)
+    history = HistoryTable(spark, files.join(store, "history"))
+    history.catch_up(records.read(only=delivery), delivery)
 
 
 def _stream(spark: SparkSession, job: str, landing: str, output: str) -> None:
@@ -167,4 +169,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kitchenwatch").setLevel(logging.INFO)
     command, cores = COMMANDS[arguments.pop("command")], arguments.pop("cores")
-    command(local_session(cores) if cores else open_session(), **arguments)
+    releases_stages(command)(local_session(cores) if cores else open_session(), **arguments)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
 from kitchenwatch.operators.ordering import Ordering
-from kitchenwatch.operators.skew import lookup_join
 from kitchenwatch.plans.records import dated, is_critical
 from kitchenwatch.plans.updates import UPDATE_ORDER, is_withdrawn, winning_updates
-from kitchenwatch.runtime import stage
+from kitchenwatch.runtime import concurrently, release, stage
 from kitchenwatch.schema import STORED_COLUMNS, TIME_ORDER
+from kitchenwatch.sources import files
 from kitchenwatch.sources.keyed_table import KeyedTable
 
+_HISTORY_INPUTS = ("violation_code", "critical_flag")
+
 
 class RecordTable:
     """The current version of every record.
@@ -34,7 +36,7 @@ class RecordTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete records, all at once or not at all."""
-        stored = self._table.read(with_deleted=True)
+        stored = self._table.read(with_deleted=True, only=updates)
         applied = stored.where(F.col("update_id").isNotNull()).select(
             "row_id", F.struct(*UPDATE_ORDER).alias("applied")
         )
@@ -42,43 +44,62 @@ class RecordTable:
         news = winning_updates(updates).join(applied, "row_id", "left").where(is_news)
         self._table.upsert(news.select(*stored.columns), deletes=is_withdrawn())
 
-    def read(self) -> DataFrame:
-        """The records, each with the ``update_id`` it comes from; null if it is as downloaded."""
-        return self._table.read().select("row_id", "update_id", *STORED_COLUMNS)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All records, or ``only`` those with the given ``row_id``.
+
+        Each has the ``update_id`` that it comes from, which is null if it is as downloaded.
+        """
+        return self._table.read(only=only).select("row_id", "update_id", *STORED_COLUMNS)
 
 
 class HistoryTable:
     """Each record's past at its establishment.
 
     Unlike the features, this history uses no table-wide fills or bounds. An update can therefore
-    change it only at the establishments that a record leaves or joins.
+    change it only at the establishments that a record leaves or joins. The history is stored by
+    establishment, with what it was made from, and a second table says where each record is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["row_id"])
+        self._table = KeyedTable(spark, folder, ["camis"])
+        self._places = KeyedTable(spark, files.join(folder, "places"), ["row_id"])
 
     def rebuild(self, records: DataFrame) -> None:
-        self._table.replace(_history(_usable(records), records.count()))
+        usable = _usable(records)
+        concurrently(
+            records.sparkSession,
+            lambda: self._table.replace(_history(usable, records.count())),
+            lambda: self._places.replace(usable.select("row_id", "camis")),
+        )
 
     def catch_up(self, records: DataFrame, updates: DataFrame) -> None:
-        """Redo the establishments that ``updates`` touch. ``records`` already includes them."""
-        stored, current = self._table.read(), _usable(records)
-        updated = updates.select("row_id").distinct()
-        before = stage(stored.join(updated, "row_id", "left_semi"))
-        after = current.join(updated, "row_id", "left_semi")
-        touched = stage(before.select("camis").union(after.select("camis")).distinct())
-
-        affected = stage(lookup_join(current, touched, "camis", "inner"))
-        gone = before.join(affected, "row_id", "left_anti").select("row_id")
-        changes = _history(affected, affected.count()).unionByName(gone, allowMissingColumns=True)
-        self._table.upsert(changes, deletes=F.col("camis").isNull())
+        """Redo the establishments that ``updates`` touch.
+
+        ``records`` has to hold the updated records as they now stand, and need hold no others.
+        """
+        updated = stage(updates.select("row_id").distinct())
+        arrived = stage(_usable(records).join(updated, "row_id", "left_semi"))
+        left = self._places.read(only=updated)
+        touched = stage(left.select("camis").union(arrived.select("camis")).distinct())
+
+        stayed = self._table.read(only=touched).join(updated, "row_id", "left_anti")
+        affected = stage(stayed.select(*arrived.columns).union(arrived))
+        emptied = touched.join(affected.select("camis").distinct(), "camis", "left_anti")
+        redone = _history(affected, affected.count())
+        changes = redone.unionByName(emptied, allowMissingColumns=True)
+        # The places are noted last: after a stop in between, the same establishments are redone.
+        self._table.upsert(changes, deletes=F.col("row_id").isNull())
+        places = updated.join(arrived.select("row_id", "camis"), "row_id", "left")
+        self._places.upsert(places, deletes=F.col("camis").isNull())
+        for table in (updated, arrived, touched, affected):
+            release(table)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop(*_HISTORY_INPUTS)
 
 
 def _usable(records: DataFrame) -> DataFrame:
-    return dated(records, "camis").select("camis", *TIME_ORDER, "violation_code", "critical_flag")
+    return dated(records, "camis").select("camis", *TIME_ORDER, *_HISTORY_INPUTS)
 
 
 def _history(records: DataFrame, rows: int) -> DataFrame:
@@ -100,5 +121,6 @@ def _history(records: DataFrame, rows: int) -> DataFrame:
             "prior_critical",
             "prior_same_code",
             "prev_row_id",
+            *_HISTORY_INPUTS,
         )
     )

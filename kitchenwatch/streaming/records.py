@@ -45,7 +45,7 @@ class FeedRecords(UpsertingJob):
         """The pages that no stored fetch outdates."""
         if not self._counting_fetches.exists():
             return pages
-        stored = self._counting_fetches.read().withColumnRenamed("fetch_id", "stored_id")
+        stored = self._counting_fetches.read(only=pages).withColumnRenamed("fetch_id", "stored_id")
         is_newer = F.col("stored_id").isNull() | (F.col("fetch_id") > F.col("stored_id"))
         return pages.join(stored, list(PAGE_KEY), "left").where(is_newer)
 

@@ -98,8 +98,7 @@ class NameProfiles(UpsertingJob):
             return
         with cached(batch) as parts:
             if self.table.exists():
-                touched = self.table.read().join(parts.select("dba").distinct(), "dba", "left_semi")
-                parts = parts.unionByName(touched)
+                parts = parts.unionByName(self.table.read(only=parts))
             super().write_batch(self._merge(parts), batch_id)
 
     def _merge(self, parts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import itertools
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,7 +11,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from kitchenwatch.runtime import scratch_folder, shared_folder, small_table
+from kitchenwatch.runtime import (
+    concurrently,
+    release,
+    releases_stages,
+    scratch_folder,
+    shared_folder,
+    small_table,
+    stage,
+)
 from kitchenwatch.sources.csv_folder import read_csv, write_csv
 from kitchenwatch.sources.keyed_table import KeyedTable
 from kitchenwatch.sources.ordered_export import export_ordered
@@ -70,6 +79,20 @@ def test_the_newest_rows_of_a_key_replace_all_older_ones(spark, tmp_path, max_ch
     assert stored.last_tag() == "last"
 
 
+def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=1, buckets=8)
+    stored.replace(pairs(spark, *((str(number), 0) for number in range(200))))
+    original = set(stored.read().inputFiles())
+    for value in (1, 2):
+        stored.upsert(pairs(spark, ("7", value)))
+
+    current, looked_up = stored.read(), stored.read(only=pairs(spark, ("7", None)))
+    assert rows_of(looked_up) == [("7", 2)]
+    assert current.count() == 200
+    assert (len(original), len(original - set(current.inputFiles()))) == (8, 1)
+    assert set(looked_up.inputFiles()) == set(current.inputFiles()) - original
+
+
 def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(8).withColumn("value", F.lit(0)))
@@ -87,6 +110,23 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_leaves_only_the_staged_tables_that_its_result_reads(spark):
+    root = Path(scratch_folder(spark, "test")).parent
+    given = stage(spark.range(5))
+    before = set(root.iterdir())
+
+    @releases_stages
+    def evens(df):
+        (numbers,) = concurrently(spark, lambda: stage(df))
+        return stage(numbers.where("id % 2 = 0"))
+
+    result = evens(given)
+    assert (result.count(), given.count(), len(set(root.iterdir()) - before)) == (3, 5, 1)
+    release(result)
+    assert releases_stages(lambda df: evens(df).count())(given) == 3
+    assert set(root.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -39,12 +39,18 @@ def test_history_is_redone_only_where_a_record_leaves_or_arrives(spark, tmp_path
     records.merge(updates)
 
     for _ in range(2):
-        history.catch_up(records.read(), updates)
+        history.catch_up(records.read(only=updates), updates)
         assert rows_of(history.read(), "row_id", "camis", "prior_records", "prev_row_id") == [
             (1, "200", 0, None),
             (3, "100", 0, None),
             (4, "200", 1, 1),
             (5, "300", 0, None),
         ]
-    rewritten = spark.read.parquet(*map(str, (tmp_path / "history").glob("*-changes-*")))
+    rewritten = spark.read.parquet(*map(str, (tmp_path / "history").glob("*-changes-*/*=*")))
     assert rewritten.where("camis = '300'").isEmpty()
+
+    closing = table(spark, "inspection_updates", [update(3, 5, 1, withdrawn=True), update(4, 1, 1)])
+    records.merge(closing)
+    history.catch_up(records.read(only=closing), closing)
+    expected = [(1, "100", None), (3, "100", 1), (4, "200", None)]
+    assert rows_of(history.read(), "row_id", "camis", "prev_row_id") == expected
