@@ -1,7 +1,7 @@
 """What the streaming jobs share: a file source, a checkpoint and a table.
 
 No job sets a watermark. Records come up to a year late and must still count, so state is kept for
-every key. On a cluster, use Spark's RocksDB state store to keep it off the heap.
+every key. It lies in RocksDB, off the heap, unless the session names another state store.
 """
 
 from abc import ABC, abstractmethod
@@ -15,13 +15,17 @@ from kitchenwatch.schema import TABLE_SCHEMAS
 from kitchenwatch.sources import files
 from kitchenwatch.sources.keyed_table import KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the input table's schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return reader.options(**options).parquet(folder)
 
 
 @contextmanager
@@ -57,6 +61,8 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with a trigger as ``DataStreamWriter.trigger`` takes it."""
+        if self.spark.conf.get(STATE_STORE_SETTING, None) is None:
+            self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
