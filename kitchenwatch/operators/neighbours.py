@@ -1,13 +1,19 @@
 """Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
 1. A sample divides space into cells that hold about equally many points, however dense a spot is.
+   If one division cannot make them small enough, the executors divide each of them again.
 2. Points are shuffled to their cells, and each finds its nearest neighbours there.
-3. A point whose last neighbour is farther away than some other cell is sent to that cell as well.
+3. A point whose last neighbour is farther away than some other cell visits that cell as well. A
+   cell with many visitors is copied, and each copy receives a share of them.
 4. The nearest of a point's findings are its true neighbours.
 """
 
+from __future__ import annotations
+
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import uniform
 from kitchenwatch.operators.cells import Box, divide, search
+from kitchenwatch.operators.skew import lookup_join
 from kitchenwatch.runtime import stage, task_count
 
 # Tasks carry these functions with them, so executors need not have the package installed.
@@ -24,11 +31,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 4_096
 SAMPLED_POINTS_PER_CELL = 16
-# Bounds the sample and the grid. Beyond it, cells grow instead of multiplying.
-MAX_CELLS = 65_536
+# One division makes about this many cells at most, which bounds its sample and its tree.
+MAX_SPLIT = 4_096
+MAX_VISITORS = 32_768
 
 _FINDINGS = "id bigint, found array<struct<neighbour_id bigint, distance double>>"
-_HOME_FINDINGS = f"{_FINDINGS}, point array<double>, cell int, reach double, other_cells array<int>"
+_HOME_FINDINGS = f"{_FINDINGS}, point array<double>, cell bigint, reach double, near array<bigint>"
+# A cell's parts are numbered from its own number times this, which scatters them over all 64 bits.
+_PART_SCATTER = 6_364_136_223_846_793_005
+
+# Takes a division and rows. Gives pairs of a row's index and a cell of that division.
+_Route = Callable[[Box, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def nearest_neighbours(
@@ -38,12 +51,15 @@ def nearest_neighbours(
     k: int,
     wanted: Column | None = None,
     cell_points: int = CELL_POINTS,
+    max_split: int = MAX_SPLIT,
+    max_visitors: int = MAX_VISITORS,
 ) -> DataFrame:
     """Rows of ``(identity, nearness, neighbour_id, distance)``: each row's ``k`` nearest others.
 
     ``identity`` is a unique integer column. Only rows for which ``wanted`` holds get neighbours,
     though any row can be one. ``df`` is read several times, so it should be a stored table. The
-    result depends on the rows alone, not on their order or partitioning.
+    result depends on the rows alone, not on their order or partitioning. At any size, a task holds
+    about ``cell_points`` members and ``max_visitors`` visitors at a time.
     """
     coordinates = [F.col(name).cast("double") for name in columns]
     points = df.select(
@@ -52,28 +68,26 @@ def nearest_neighbours(
         (F.lit(True) if wanted is None else wanted).alias("wanted"),
     )
     rows = points.count()
-    cell_points = max(cell_points, rows // MAX_CELLS)
-    grid = _plan_grid(points, len(columns), cell_points)
-    tasks = min(task_count(df.sparkSession), 1 + 2 * rows // cell_points)
+    atlas = _Atlas.of(points, rows, len(columns), cell_points, max_split, max_visitors)
+    grid, tasks = atlas.grid, min(task_count(df.sparkSession), 1 + 2 * rows // cell_points)
 
-    def by_cell(located: DataFrame) -> GroupedData:
+    def grouped(located: DataFrame, *keys: str) -> GroupedData:
         # The search is costly for its bytes, so small partitions must not be merged.
-        return located.repartition(tasks, "cell").groupBy("cell")
-
-    @F.arrow_udf("int")
-    def cell_of(point: pa.Array) -> pa.Array:
-        return pa.array(grid.locate(_matrix(point)))
+        return located.toDF(*located.columns).repartition(tasks, *keys).groupBy(*keys)
 
     at_home = stage(
-        by_cell(points.withColumn("cell", cell_of("point"))).applyInArrow(
+        grouped(atlas.locate(points), "cell").applyInArrow(
             lambda members: _search_at_home(members, grid, k), _HOME_FINDINGS
         )
     )
-    visitors = at_home.select("id", "point", "reach", F.explode("other_cells").alias("cell"))
-    hosts = at_home.select("id", "point", "cell").toDF("id", "point", "cell")
+    leaving = at_home.select(
+        "id", "point", "reach", F.col("cell").alias("home"), F.explode("near").alias("cell")
+    )
+    visitors = atlas.descend(leaving, _visits).where(F.col("cell") != F.col("home"))
+    visitors, hosts = _share_out(visitors, at_home.select("id", "point", "cell"), max_visitors)
     abroad = (
-        by_cell(visitors)
-        .cogroup(by_cell(hosts))
+        grouped(visitors, "cell", "copy")
+        .cogroup(grouped(hosts, "cell", "copy"))
         .applyInArrow(lambda seekers, members: _search_abroad(seekers, members, k), _FINDINGS)
     )
     nearness = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
@@ -85,35 +99,124 @@ def nearest_neighbours(
     )
 
 
-def _plan_grid(points: DataFrame, dimensions: int, cell_points: int) -> Box:
-    rate = SAMPLED_POINTS_PER_CELL / cell_points
-    sample = points.where(uniform("id", 0, "grid") < rate).toArrow()
+@dataclass(frozen=True)
+class _Atlas:
+    """A first division of space, and any further ones.
+
+    Each of those is a table with the pickled ``division`` of every ``cell`` before it, and the
+    number of copies among which the rows of such a cell are shared.
+    """
+
+    grid: Box
+    refinements: tuple[tuple[DataFrame, int], ...] = ()
+
+    @classmethod
+    def of(
+        cls,
+        points: DataFrame,
+        rows: int,
+        dimensions: int,
+        cell_points: int,
+        max_split: int,
+        group_rows: int,
+    ) -> _Atlas:
+        sizes = [cell_points]
+        while rows > sizes[0] * max_split:
+            sizes.insert(0, sizes[0] * max_split)
+
+        def sample(size: int) -> DataFrame:
+            # Each sample contains the one before it, so no cell is left without a point.
+            return points.where(uniform("id", 0, "grid") < SAMPLED_POINTS_PER_CELL / size)
+
+        def divide_cell(members: pa.Table) -> pa.Table:
+            division = cloudpickle.dumps(_divide(members, dimensions))
+            return pa.table({"cell": members["cell"][:1], "division": [division]})
+
+        atlas = cls(_divide(sample(sizes[0]).toArrow(), dimensions))
+        for coarse, fine in zip(sizes, sizes[1:]):
+            by_cell = atlas.locate(sample(fine)).groupBy("cell")
+            divisions = stage(by_cell.applyInArrow(divide_cell, "cell bigint, division binary"))
+            refinement = divisions, math.ceil(coarse / group_rows)
+            atlas = replace(atlas, refinements=(*atlas.refinements, refinement))
+        return atlas
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` that each point lies in."""
+        grid = self.grid
+
+        @F.arrow_udf("bigint")
+        def cell_of(point: pa.Array) -> pa.Array:
+            return pa.array(grid.locate(_matrix(point)), pa.int64())
+
+        return self.descend(points.withColumn("cell", cell_of("point")), _homes)
+
+    def descend(self, rows: DataFrame, route: _Route) -> DataFrame:
+        """Move rows from their ``cell`` of the first division to cells of the last."""
+
+        def step(group: pa.Table, cell: pa.Table) -> pa.Table:
+            if not len(group):
+                return group
+            chosen, parts = route(cloudpickle.loads(cell["division"][0].as_py()), group)
+            numbers = cell["cell"].to_numpy() * _PART_SCATTER + parts
+            return group.take(chosen).drop_columns("cell").append_column("cell", [numbers])
+
+        for divisions, copies in self.refinements:
+            shared, copied = _pick_copy(rows, F.lit(copies)), _copy(divisions, F.lit(copies))
+            pairs = shared.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
+            rows = stage(pairs.applyInArrow(step, shared.schema.toNullable()).drop("copy"))
+        return rows
+
+
+def _share_out(
+    visitors: DataFrame, hosts: DataFrame, max_visitors: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``copy`` to both: each visitor goes to one copy of its cell, and each host to all."""
+    copies = F.ceil(F.count("*") / max_visitors).alias("copies")
+    crowded = visitors.groupBy("cell").agg(copies).where(F.col("copies") > 1)
+    if not crowded.count():
+        return _pick_copy(visitors, F.lit(1)), _copy(hosts, F.lit(1))
+    crowded, copies = stage(crowded), F.coalesce("copies", F.lit(1))
+    visitors, hosts = (lookup_join(rows, crowded, "cell") for rows in (visitors, hosts))
+    return _pick_copy(visitors, copies), _copy(hosts, copies)
+
+
+def _pick_copy(rows: DataFrame, copies: Column) -> DataFrame:
+    return rows.withColumn("copy", F.pmod(F.xxhash64("id"), copies))
+
+
+def _copy(rows: DataFrame, copies: Column) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
+
+
+def _divide(sample: pa.Table, dimensions: int) -> Box:
     coordinates = _unpack(sample)[2] if len(sample) else np.zeros((1, dimensions + 1))
     return divide(coordinates, SAMPLED_POINTS_PER_CELL, fill_space=True)
 
 
+def _homes(division: Box, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(rows)), division.locate(_matrix(rows["point"].combine_chunks()))
+
+
+def _visits(division: Box, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    points, reach = _matrix(rows["point"].combine_chunks()), rows["reach"].to_numpy()
+    found = dict(division.visits(points, reach, np.arange(len(rows))))
+    cells = np.repeat(np.fromiter(found, np.int64), np.fromiter(map(len, found.values()), np.int64))
+    return np.concatenate([np.zeros(0, np.int64), *found.values()]), cells
+
+
 def _search_at_home(members: pa.Table, grid: Box, k: int) -> pa.Table:
     members, ids, points = _unpack(members)
     seekers = np.flatnonzero(members["wanted"].to_numpy())
-    reach = np.full(len(ids), np.inf)
     nearest, squared = np.full((len(ids), k), -1), np.zeros((len(ids), k))
     nearest[seekers], squared[seekers] = search(
-        ids[seekers], points[seekers], reach[seekers], ids, points, k
-    )
-    home, other_cells = members["cell"][0].as_py(), [[] for _ in ids]
-    for cell, rows in grid.visits(points, squared[:, -1], seekers):
-        for row in rows if cell != home else ():
-            other_cells[row].append(cell)
-    return pa.table(
-        {
-            "id": ids,
-            "found": _findings(ids, nearest, squared),
-            "point": members["point"],
-            "cell": members["cell"],
-            "reach": squared[:, -1],
-            "other_cells": pa.array(other_cells, pa.list_(pa.int32())),
-        }
+        ids[seekers], points[seekers], np.full(len(seekers), np.inf), ids, points, k
     )
+    found = members.select(["id", "point", "cell"]).append_column("reach", [squared[:, -1]])
+    rows, cells = _visits(grid, found)
+    offsets = np.append(0, np.bincount(rows, minlength=len(ids)).cumsum())
+    near = pa.ListArray.from_arrays(offsets, cells[np.argsort(rows, kind="stable")])
+    findings = _findings(ids, nearest, squared)
+    return found.append_column("near", near).append_column("found", findings)
 
 
 def _search_abroad(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:

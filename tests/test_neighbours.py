@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from kitchenwatch.operators import neighbours
 from kitchenwatch.operators.neighbours import nearest_neighbours
 from kitchenwatch.operators.oversampling import minority_neighbours, oversample
 from tests.support import rows_of
@@ -35,13 +36,10 @@ def true_distances(points: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(distances, points.row_id, points.row_id)
 
 
-@pytest.mark.parametrize("cell_points", [4, 100, 10_000])
-def test_neighbours_are_exact_for_any_cell_size(spark, cell_points):
+def assert_exact_neighbours(spark, **limits):
     points = clustered(1_200)
-    distances = true_distances(points)
-    found = nearest_neighbours(
-        spark.createDataFrame(points), "row_id", FEATURES, 5, cell_points=cell_points
-    ).toPandas()
+    df, distances = spark.createDataFrame(points), true_distances(points)
+    found = nearest_neighbours(df, "row_id", FEATURES, 5, **limits).toPandas()
 
     assert not found.duplicated(["row_id", "neighbour_id"]).any()
     pairs = zip(found.row_id, found.neighbour_id)
@@ -50,6 +48,26 @@ def test_neighbours_are_exact_for_any_cell_size(spark, cell_points):
     np.testing.assert_allclose(listed, np.sort(distances, axis=1)[:, :5])
 
 
+@pytest.mark.parametrize("cell_points", [4, 100, 10_000])
+def test_neighbours_are_exact_for_any_cell_size(spark, cell_points):
+    assert_exact_neighbours(spark, cell_points=cell_points)
+
+
+def test_groups_stay_small_when_cells_must_be_divided_again(spark, monkeypatch, tmp_path):
+    search_abroad = neighbours._search_abroad
+
+    def noting_sizes(visitors, members, k):
+        (tmp_path / f"{len(visitors)}-{len(members)}").touch()
+        return search_abroad(visitors, members, k)
+
+    monkeypatch.setattr(neighbours, "_search_abroad", noting_sizes)
+    assert_exact_neighbours(spark, cell_points=24, max_split=4, max_visitors=8)
+    sizes = np.array([note.name.split("-") for note in tmp_path.iterdir()], int)
+    # Rows are shared out by hash, so a group may exceed its limit by a few standard deviations.
+    limits = np.array([8, 24])
+    assert (sizes.max(axis=0) <= limits + 4 * np.sqrt(limits)).all()
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_tiny_minority_lists_all_its_other_rows(spark, size):
     points = clustered(10).assign(label=[1] * size + [0] * (10 - size))
