@@ -58,17 +58,21 @@ def as_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_percentiles(
-    values: DataFrame, measures: Iterable[Hashable], shares: Sequence[float]
+    values: DataFrame,
+    measures: Iterable[Hashable],
+    shares: Sequence[float],
+    repeats: str | None = None,
 ) -> dict[Hashable, Percentiles]:
     """Percentiles of the listed measures, from rows of ``(measure, value)``. Nulls are ignored.
 
-    Percentile p of n sorted values lies at position p * (n - 1), interpolated linearly.
+    Percentile p of n sorted values lies at position p * (n - 1), interpolated linearly. If the
+    values have been counted already, ``repeats`` names the column with their counts.
     """
     measures = list(measures)
     counts = (
         values.where(F.col("measure").isin(measures) & F.col("value").isNotNull())
         .groupBy("measure", "value")
-        .count()
+        .agg(F.sum(repeats or F.lit(1)).alias("count"))
     )
     head = counts.limit(MAX_COLLECTED_VALUES + 1).toArrow()
     if head.num_rows <= MAX_COLLECTED_VALUES:

@@ -58,10 +58,10 @@ def fit_cleaner(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
     require_columns(records, ["row_id", *RECORD_COLUMNS])
     columns = tuple(name for name in RECORD_COLUMNS if name in {*columns, "inspection_date"})
     by_commonest = [name for name in columns if name not in {"score", *FIXED_FILLS}]
-    commonest, score_fills, rows = concurrently(
+    commonest, score_fills = concurrently(
         records.sparkSession,
         commonest_values(records, by_commonest).select("column_name", "commonest").collect,
         lambda: fit_score_fills(records) if "score" in columns else None,
-        records.count,
     )
+    rows = score_fills.fitted_rows if score_fills else records.count()
     return Cleaner(columns, FIXED_FILLS | dict(commonest), score_fills, rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kitchenwatch.functions.numeric import indicator, inverse_decay, share
 from kitchenwatch.operators.ordering import Ordering
 from kitchenwatch.operators.percentiles import Place
+from kitchenwatch.operators.skew import find_hot_keys, key_sample
 from kitchenwatch.operators.trimming import TRIM_SHARES, Bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
 from kitchenwatch.plans.records import critical_ratio, date_parts, is_critical, is_not_critical
@@ -40,13 +41,17 @@ class History:
     def __init__(self, raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS):
         self.cleaner = fit_cleaner(raw, columns)
         self.records = self.cleaner.clean(raw)
-        rows, clean = self.cleaner.fitted_rows, self.cleaner.clean
-        plans = {
-            key: partial(Ordering.of, raw, [key], TIME_ORDER, rows, prepare=clean)
-            for key in ("camis", "violation_code")
-            if key in columns
+        keys = [key for key in ("camis", "violation_code") if key in columns]
+        sample = key_sample(raw, self.cleaner.fitted_rows)
+        if sample is not None:
+            sample = self.cleaner.clean(sample).select(*keys, *TIME_ORDER)
+            # The sample is bounded, and is drawn once for all keys.
+            sample = raw.sparkSession.createDataFrame(sample.toArrow(), sample.schema)
+        searches = (partial(find_hot_keys, sample, [key], TIME_ORDER) for key in keys)
+        self._by = {
+            key: Ordering([key], TIME_ORDER, hot)
+            for key, hot in zip(keys, concurrently(raw.sparkSession, *searches))
         }
-        self._by = dict(zip(plans, concurrently(raw.sparkSession, *plans.values())))
 
     def shared(self, df: DataFrame) -> DataFrame:
         """Prepare ``df`` so that both steps about establishments need only one shuffle."""

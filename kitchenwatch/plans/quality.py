@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kitchenwatch.functions.parsing import parse_number, parse_timestamp, parsed_once
 from kitchenwatch.functions.text import strip
 from kitchenwatch.operators.categories import commonest_values
-from kitchenwatch.plans.scores import PUBLISHED_BANDS, band_of, given_score, median_of
+from kitchenwatch.plans.scores import PUBLISHED_BANDS, band_of, count_scores, given_score, median_of
 from kitchenwatch.runtime import concurrently, small_table
 from kitchenwatch.schema import (
     CRITICAL,
@@ -57,7 +57,7 @@ def fill_statistics(records: DataFrame) -> DataFrame:
     total, scores, commonest = concurrently(
         records.sparkSession,
         records.count,
-        lambda: median_of(records, given_score()),
+        lambda: median_of(count_scores(records), given_score()),
         commonest_values(records, text_columns).collect,
     )
     found = {name: (0, None, None, None) for name in RECORD_COLUMNS}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.parsing import parse_number
 from kitchenwatch.operators.percentiles import Percentiles, exact_percentiles
-from kitchenwatch.runtime import small_table
+from kitchenwatch.runtime import concurrently, releases_stages, small_table, stage
 from kitchenwatch.schema import PENDING_GRADES
 
 Bands = Mapping[str, tuple[float, float]]
@@ -39,6 +39,7 @@ class ScoreFills:
 
     medians: Mapping[str, float | None]
     fallback: float | None
+    fitted_rows: int
 
     def _sources(self) -> dict[str, Column]:
         grade = F.col("grade")
@@ -62,28 +63,43 @@ class ScoreFills:
         )
 
 
-def median_of(records: DataFrame, score: Column) -> Percentiles:
-    scores = records.select(F.lit(ALL_SCORES).alias("measure"), score.alias("value"))
-    return exact_percentiles(scores, [ALL_SCORES], [0.5])[ALL_SCORES]
+def count_scores(records: DataFrame) -> DataFrame:
+    """The ``count`` of each ``grade`` and ``score`` as stored: all that the fills depend on."""
+    return records.groupBy("grade", "score").count()
 
 
-def _band_medians(records: DataFrame) -> dict[str, Percentiles]:
-    bands = F.array(F.lit(ALL_SCORES), band_of(F.col("value"), FILL_BANDS))
-    scores = records.select(given_score().alias("value")).withColumn("measure", F.explode(bands))
-    return exact_percentiles(scores, [ALL_SCORES, *FILL_BANDS], [0.5])
+def median_of(counts: DataFrame, score: Column) -> Percentiles:
+    """The median of a ``score`` that is worked out from the columns of `count_scores`."""
+    scores = counts.select(F.lit(ALL_SCORES).alias("measure"), score.alias("value"), "count")
+    return exact_percentiles(scores, [ALL_SCORES], [0.5], "count")[ALL_SCORES]
+
+
+def _band_medians(counts: DataFrame) -> dict[str, Percentiles]:
+    bands = F.explode(F.array(F.lit(ALL_SCORES), band_of(F.col("value"), FILL_BANDS)))
+    scores = counts.select(given_score().alias("value"), "count").withColumn("measure", bands)
+    return exact_percentiles(scores, [ALL_SCORES, *FILL_BANDS], [0.5], "count")
 
 
 def band_medians(records: DataFrame) -> DataFrame:
     """The count and the median of the given scores, overall and in each band."""
-    rows = [(band, found.count, *found.values) for band, found in _band_medians(records).items()]
+    medians = _band_medians(count_scores(records))
+    rows = [(band, found.count, *found.values) for band, found in medians.items()]
     return small_table(records.sparkSession, rows, "band string, scored_rows bigint, median double")
 
 
+@releases_stages
 def fit_score_fills(records: DataFrame) -> ScoreFills:
-    """Learn the fills. The fallback is the median after the grades have filled what they can."""
-    medians = {band: found.values[0] for band, found in _band_medians(records).items()}
-    (fallback,) = median_of(records, ScoreFills(medians, None).score()).values
-    return ScoreFills(medians, fallback)
+    """Learn the fills in one pass over the records.
+
+    The fallback is the median after the grades have filled what they can.
+    """
+    counts = stage(count_scores(records))
+    by_band, (rows,) = concurrently(
+        records.sparkSession, lambda: _band_medians(counts), counts.agg(F.sum("count")).first
+    )
+    by_grade = ScoreFills({band: found.values[0] for band, found in by_band.items()}, None, 0)
+    (fallback,) = median_of(counts, by_grade.score()).values
+    return ScoreFills(by_grade.medians, fallback, rows or 0)
 
 
 def impute_scores(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from kitchenwatch.plans.scores import impute_scores
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
 from kitchenwatch.queries.catalog import QUERIES
 from kitchenwatch.sources.tables import load
-from tests.support import physical_plan, record, rows_of, table
+from tests.support import physical_plan, record, rows_of, table, write_tables
 
 SECOND = {"camis": "200", "boro": "South"}
 GAMMA = {"camis": "400", "dba": "Gamma Cafe", "violation_code": "02G"}
@@ -94,6 +94,20 @@ def test_a_narrow_build_skips_the_steps_that_it_does_not_need(spark, data_dir):
     assert not any(name in physical_plan(names) for name in ("violation_code", "cuisine", "boro"))
 
 
+def test_the_features_take_four_passes_over_the_raw_records(spark, tmp_path):
+    rows = [record(n, camis=str(n % 500), violation_code=str(n % 100)) for n in range(3_000)]
+    raw = load(spark, write_tables(tmp_path, inspections=rows), "inspections")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    build_features(raw.mapInArrow(count, raw.schema), DEPLOYED).table.collect()
+    assert seen.value == 4 * len(rows)
+
+
 def test_fills_take_the_smallest_of_tied_values_as_stored(spark):
     names = ["b", "b", " Z", " Z", " nan", "nan", None]
     rows = [record(n, dba=dba, boro=None) for n, dba in enumerate(names)]
