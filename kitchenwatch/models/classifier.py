@@ -2,39 +2,74 @@
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
-from kitchenwatch.operators.scaling import LABELS, balanced_weight, label_counts
-from kitchenwatch.runtime import checkpoint, concurrently, stage, task_count
+from kitchenwatch.operators.scaling import balanced_weight, label_counts
+from kitchenwatch.runtime import (
+    MAX_CONCURRENT_ACTIONS,
+    checkpoint,
+    concurrently,
+    restage,
+    task_count,
+)
+from kitchenwatch.sources import files
 
 logger = logging.getLogger(__name__)
 
+SEED = 42
+# Tree learners cut each feature at no more than this many quantiles, codes of names included.
+BINS = 32
 # Learners make hundreds of passes, and in each a task below this size is mostly overhead.
 MIN_TASK_ROWS = 20_000
 # They cache each task's rows as one block, which has to fit in memory.
 MAX_TASK_ROWS = 5_000_000
-# A task of a forest handles every node of every tree, however few rows it has.
-MIN_FOREST_TASK_ROWS = 200_000
+# A scoring task holds all trees of its pass, at about 200 bytes a node.
+MAX_NODES_PER_PASS = 400_000
 THRESHOLD = 0.5
 
+# Fits are started from nested pools, and share this one limit.
+_fit_slots = threading.Semaphore(MAX_CONCURRENT_ACTIONS)
+
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def _tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, min_task_rows: int = MIN_TASK_ROWS) -> int:
     """Enough tasks to keep the cluster busy, unless that would make them very small or large."""
     busy = min(task_count(spark), math.ceil(rows / min_task_rows))
-    return max(2, busy, math.ceil(rows / MAX_TASK_ROWS))
+    return max(1, busy, math.ceil(rows / MAX_TASK_ROWS))
+
+
+def fit_model(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit as soon as fewer than `MAX_CONCURRENT_ACTIONS` other fits are running."""
+    with _fit_slots:
+        return estimator.fit(rows)
+
+
+def sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def add_vote(rows: DataFrame, model: Model, weight: float = 1.0) -> DataFrame:
+    """Add to ``votes`` what ``model`` says: log-odds if it is a regressor, else a probability."""
+    vote = F.col("prediction")
+    if not isinstance(model, RegressionModel):
+        # A tree that has seen only label 0 gives no entry for label 1.
+        vote = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    voted = model.transform(rows).withColumn("votes", F.col("votes") + weight * vote)
+    return voted.select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -44,74 +79,91 @@ class TrainingSet:
     rows: DataFrame
     features: tuple[str, ...]
     counts: Mapping[int, int]
+    source: DataFrame
 
     @classmethod
     def of(
-        cls, df: DataFrame, features: Sequence[str], min_task_rows: int = MIN_TASK_ROWS
+        cls, df: "DataFrame | TrainingSet", features: Sequence[str], keep: Sequence[str] = ()
     ) -> "TrainingSet":
         """Lay out rows with ``row_id``, ``draw``, ``label`` and the numeric ``features``.
 
         The learners seed their choices per partition, so the rows are dealt and sorted by their
-        identity: on a given cluster, the same rows give the same model.
+        identity: on a given cluster, the same rows give the same model. Rows that have been laid
+        out already stay as they are, so that several learners can share them.
         """
-        spark, counts = df.sparkSession, label_counts(df)
-        if not any(counts.values()):
-            logger.warning("there are no training rows, so the model cannot tell records apart")
-            counts = dict.fromkeys(LABELS, 1)
-            blank = {"draw": F.lit(0), "label": F.col("row_id").cast("int")}
-            df = spark.range(len(LABELS)).toDF("row_id")
-            df = df.withColumns(blank | dict.fromkeys(features, F.lit(0.0)))
-        tasks = _tasks_for(spark, sum(counts.values()), min_task_rows)
+        if isinstance(df, TrainingSet):
+            return df
+        counts = label_counts(df)
+        tasks = max(2, tasks_for(df.sparkSession, sum(counts.values())))
         dealt = df.repartition(tasks, "row_id", "draw").sortWithinPartitions("row_id", "draw")
         weight = balanced_weight(counts).alias("weight")
-        rows = _assembler(features).transform(dealt).select("label", weight, "features")
-        return cls(checkpoint(rows), tuple(features), counts)
+        rows = _assembler(features).transform(dealt).select("label", weight, "features", *keep)
+        return cls(checkpoint(rows), tuple(features), counts, df)
 
     @property
     def size(self) -> int:
         return sum(self.counts.values())
 
-    def fit(self, *estimators: Estimator) -> "Classifier":
-        """Fit one probabilistic estimator, or several side by side."""
-        fits = [partial(estimator.fit, self.rows) for estimator in estimators]
-        return Classifier(self.features, concurrently(self.rows.sparkSession, *fits))
+    def fit(self, estimator: Estimator) -> "Classifier":
+        """Fit one probabilistic estimator."""
+        return self.learn(lambda: [fit_model(estimator, self.rows)])
+
+    def learn(self, fit_models: Callable[[], Sequence[Model]]) -> "Classifier":
+        """The classifier of the fitted models, or an untrained one if there are no rows to fit."""
+        if not self.size:
+            logger.warning("there are no training rows, so the classifier stays untrained")
+        return Classifier(self.features, fit_models() if self.size else [])
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """One fitted model, or several whose probabilities are averaged, and the features' order."""
+    """Fitted models, and the order of their features.
+
+    The probabilities of classification models are averaged, and the log-odds of regression models
+    added up. Without a model the classifier is untrained, and gives every row one half.
+    """
 
     features: tuple[str, ...]
     models: Sequence[Model]
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.models)
+
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which identify a row, with ``probability`` and ``prediction``."""
-        vectors = _assembler(self.features).transform(df).select(*keep, "features")
-
-        def chances(model: Model) -> DataFrame:
-            # A tree that has seen only label 0 gives no entry for label 1.
-            of_label_1 = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-            return model.transform(vectors).select(*keep, of_label_1.alias("probability"))
-
-        if len(self.models) == 1:
-            scored = chances(self.models[0])
-        else:
-            # One pass per model, so that no task has to hold all of them.
-            tasks = _tasks_for(df.sparkSession, df.count(), MIN_FOREST_TASK_ROWS)
-            passes = [partial(stage, chances(model).coalesce(tasks)) for model in self.models]
-            votes = reduce(DataFrame.union, concurrently(df.sparkSession, *passes))
-            scored = votes.groupBy(*keep).agg(F.avg("probability").alias("probability"))
+        """The ``keep`` columns with ``probability`` and ``prediction``. Nothing is shuffled."""
+        vectors = _assembler(self.features).transform(df)
+        rows = stored = vectors.select(*keep, "features", F.lit(0.0).alias("votes"))
+        held_nodes = 0
+        for model in self.models:
+            nodes = getattr(model, "totalNumNodes", 0)
+            if held_nodes and held_nodes + nodes > MAX_NODES_PER_PASS:
+                rows = stored = restage(rows, stored)
+                held_nodes = 0
+            rows, held_nodes = add_vote(rows, model), held_nodes + nodes
+        is_additive = all(isinstance(model, RegressionModel) for model in self.models)
+        votes = F.col("votes")
+        probability = sigmoid(votes) if is_additive else votes / len(self.models)
+        scored = rows.select(*keep, probability.alias("probability"))
         return scored.withColumn("prediction", indicator(F.col("probability") > THRESHOLD))
 
     def save(self, folder: str) -> None:
-        """Replace the model in ``folder``. It is stored as an ordinary MLlib pipeline."""
-        PipelineModel([_assembler(self.features), *self.models]).write().overwrite().save(folder)
+        """Replace the classifier in ``folder``. Every part is an ordinary MLlib pipeline."""
+        PipelineModel([_assembler(self.features)]).write().overwrite().save(folder)
+        saves = [
+            partial(PipelineModel([model]).save, files.join(folder, "members", f"{number:05d}"))
+            for number, model in enumerate(self.models)
+        ]
+        concurrently(SparkSession.active(), *saves)
 
     @classmethod
     def load(cls, folder: str) -> "Classifier":
-        assembler, *models = PipelineModel.load(folder).stages
+        spark, members = SparkSession.active(), files.join(folder, "members")
+        parts = [folder, *(files.join(members, name) for name in files.children(spark, members))]
+        loaded = concurrently(spark, *(partial(PipelineModel.load, part) for part in parts))
+        assembler, *models = (step for pipeline in loaded for step in pipeline.stages)
         return cls(tuple(assembler.getInputCols()), models)
 
 
 # Takes training rows and the names of their features.
-Learner = Callable[[DataFrame, Sequence[str]], Classifier]
+Learner = Callable[[DataFrame | TrainingSet, Sequence[str]], Classifier]

@@ -1,37 +1,41 @@
 """The classifiers and their settings, all fitted by MLlib.
 
 Each learner takes rows with ``row_id``, ``draw``, ``label`` and numeric features, and the names of
-those features. Codes of text features count as ordered numbers.
+those features. Codes of text features count as ordered numbers. Tree learners split a feature only
+between its ``bins`` quantiles; more bins find finer splits, at a cost in proportion.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
 
-from kitchenwatch.models.classifier import MIN_FOREST_TASK_ROWS, Classifier, TrainingSet
+from kitchenwatch.models.boosting import Boosting
+from kitchenwatch.models.classifier import BINS, SEED, Classifier, TrainingSet, fit_model, tasks_for
+from kitchenwatch.runtime import concurrently
 
-SEED = 42
 FEATURES_PER_SPLIT = "4"
 TREES_PER_GROVE = 50
+# A task of a forest handles every node of every tree, however few rows it has.
+MIN_FOREST_TASK_ROWS = 200_000
 
-BOOSTED_TREES = 300
-LEARNING_RATE = 0.05
-ROW_SHARE = 0.8
-# Every task carries the trees grown since the last checkpoint, so checkpoints come often.
-TREES_PER_CHECKPOINT = 5
-# MLlib's gain is the variance of a gradient, four times the second-order gain in log loss.
-GAIN_SCALE = 4
+MODERATE_BOOSTING = Boosting(depth=8, features_per_split=FEATURES_PER_SPLIT, min_leaf_rows=25)
+DEEP_BOOSTING = Boosting(
+    depth=15, features_per_split="0.8", min_leaf_curvature=1.0, trees_per_pass=10
+)
+
+Rows = DataFrame | TrainingSet
 
 
 def logistic(
-    rows: DataFrame, features: Sequence[str], balanced: bool = True, tolerance: float = 1e-6
+    rows: Rows, features: Sequence[str], balanced: bool = True, tolerance: float = 1e-6
 ) -> Classifier:
     """Logistic regression on unscaled features, with an L2 penalty of strength C = 1.
 
@@ -39,7 +43,7 @@ def logistic(
     """
     training = TrainingSet.of(rows, features)
     estimator = LogisticRegression(
-        regParam=1 / training.size, standardization=False, maxIter=1_000, tol=tolerance
+        regParam=1 / max(1, training.size), standardization=False, maxIter=1_000, tol=tolerance
     )
     if balanced:
         estimator.setWeightCol("weight")
@@ -47,82 +51,66 @@ def logistic(
 
 
 def tree(
-    rows: DataFrame, features: Sequence[str], depth: int = 20, impurity: str = "entropy"
+    rows: Rows,
+    features: Sequence[str],
+    depth: int = 20,
+    impurity: str = "entropy",
+    bins: int = BINS,
 ) -> Classifier:
     """One decision tree over all features."""
     estimator = DecisionTreeClassifier(
-        impurity=impurity, maxDepth=depth, minInstancesPerNode=20, seed=SEED
+        impurity=impurity, maxDepth=depth, maxBins=bins, minInstancesPerNode=20, seed=SEED
     )
     return TrainingSet.of(rows, features).fit(estimator)
 
 
 def forest(
-    rows: DataFrame, features: Sequence[str], trees: int = 300, depth: int = 20
+    rows: Rows,
+    features: Sequence[str],
+    trees: int = 300,
+    depth: int = 20,
+    bins: int = BINS,
+    grove_rows: int | None = None,
 ) -> Classifier:
     """A class-balanced random forest on bootstrap samples.
 
-    Its trees are independent, so they are grown as equal groves side by side, each on all rows.
-    One MLlib fit would spend most of its time shipping the whole forest to the tasks.
+    Its trees are independent, so they are grown as equal groves side by side. One MLlib fit would
+    spend most of its time shipping the whole forest to the tasks. Each grove is fitted on all rows,
+    or, if there are more than ``grove_rows``, on a sample of its own of about that many.
     """
-    grove_trees = max(size for size in range(1, TREES_PER_GROVE + 1) if trees % size == 0)
-    groves = [
-        RandomForestClassifier(
+    training = TrainingSet.of(rows, features)
+    spark, size = training.rows.sparkSession, min(training.size, grove_rows or training.size)
+    grove_trees = max(count for count in range(1, TREES_PER_GROVE + 1) if trees % count == 0)
+
+    def grow(seed: int) -> Model:
+        estimator = RandomForestClassifier(
             numTrees=grove_trees,
             maxDepth=depth,
+            maxBins=bins,
             minInstancesPerNode=4,
             featureSubsetStrategy=FEATURES_PER_SPLIT,
             weightCol="weight",
             cacheNodeIds=True,
-            seed=SEED + 1_000_003 * grove,
+            seed=seed,
         )
-        for grove in range(trees // grove_trees)
-    ]
-    return TrainingSet.of(rows, features, MIN_FOREST_TASK_ROWS).fit(*groves)
-
-
-def _boosting(trees: int, **settings) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=trees,
-        stepSize=LEARNING_RATE,
-        subsamplingRate=ROW_SHARE,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-        seed=SEED,
-        **settings,
-    )
+        sample = training.rows.sample(size / training.size, -seed)
+        return fit_model(estimator, sample.coalesce(tasks_for(spark, size, MIN_FOREST_TASK_ROWS)))
 
+    groves = [partial(grow, SEED + 1_000_003 * grove) for grove in range(trees // grove_trees)]
+    return training.learn(lambda: concurrently(spark, *groves))
 
-def boosted(rows: DataFrame, features: Sequence[str], trees: int = BOOSTED_TREES) -> Classifier:
-    """Gradient-boosted trees of moderate depth, without early stopping."""
-    estimator = _boosting(
-        trees, maxDepth=8, minInstancesPerNode=25, featureSubsetStrategy=FEATURES_PER_SPLIT
-    )
-    return TrainingSet.of(rows, features).fit(estimator)
 
+def boosted(rows: Rows, features: Sequence[str], **settings) -> Classifier:
+    """Boosted trees of moderate depth, without early stopping. `Boosting` lists the settings."""
+    return replace(MODERATE_BOOSTING, **settings).fit(TrainingSet.of(rows, features))
 
-def deep_boosted(
-    rows: DataFrame,
-    features: Sequence[str],
-    trees: int = BOOSTED_TREES,
-    depth: int = 15,
-    split_penalty: float = 0.2,
-) -> Classifier:
-    """The deployed model: deep gradient-boosted trees, held in check by a split penalty.
 
-    MLlib has no penalty per split, only a least gain per row of the node being split. It is set so
-    that the two agree halfway down a tree: nodes above are held to more, and those below to less.
-    Once no first split gains enough, further trees are single leaves. With ``split_penalty=0``
-    every tree grows to full depth, at many times the cost.
+def deep_boosted(rows: Rows, features: Sequence[str], **settings) -> Classifier:
+    """The deployed model: deep boosted trees. `Boosting` lists the settings.
+
+    MLlib has no penalty per split, so only the least curvature of a leaf holds the trees in check.
     """
-    training = TrainingSet.of(rows, features)
-    rows_halfway_down = ROW_SHARE * training.size / 2 ** (depth / 2)
-    estimator = _boosting(
-        trees,
-        maxDepth=depth,
-        minInstancesPerNode=4,
-        minInfoGain=GAIN_SCALE * split_penalty / rows_halfway_down,
-        featureSubsetStrategy="0.8",
-    )
-    return training.fit(estimator)
+    return replace(DEEP_BOOSTING, **settings).fit(TrainingSet.of(rows, features))
 
 
 # The deployed model with fewer and shallower trees, for when answers are wanted soon.

@@ -1,21 +1,22 @@
 """Learners and studies, on rows with a planted signal. Ensembles are asked for only a few trees."""
 
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kitchenwatch.jobs.training import compare_models
-from kitchenwatch.models import learners, studies
-from kitchenwatch.models.classifier import Classifier, TrainingSet
+from kitchenwatch.jobs.training import compare_models, stack_models
+from kitchenwatch.models import classifier, learners, studies
+from kitchenwatch.models.boosting import Boosting
+from kitchenwatch.models.classifier import Classifier
 from kitchenwatch.models.dataset import ROW_COLUMNS, Dataset
 from kitchenwatch.models.early_stopping import PATIENCE, boost_until_stalled, improvements
 from kitchenwatch.models.forecast import forecast_last_visits
-from kitchenwatch.models.stacking import score_stacked
 from kitchenwatch.runtime import stage
-from tests.support import record, rows_of, table
+from tests.support import physical_plan, record, rows_of, table
 
 FEATURES = ("noise", "signal", "inspection_year")
 SMALL_LEARNERS = {
@@ -58,7 +59,7 @@ def watched_tree():
 
         class Watched:
             def score(self, judged, keep):
-                learner.uses.append((rows.toPandas(), judged.toPandas()))
+                learner.uses.append((getattr(rows, "source", rows).toPandas(), judged.toPandas()))
                 return fitted.score(judged, keep)
 
         return Watched()
@@ -77,24 +78,57 @@ def test_every_learner_finds_the_signal(spark, dataset, points, tmp_path):
     assert spark.read.parquet(str(tmp_path / "reports" / "class_reports")).count() == 5 * 2 * 5
 
 
-@pytest.mark.parametrize(
-    ("learner", "size", "total", "depth"),
-    [
-        (learners.forest, "numTrees", 300, 20),
-        (learners.boosted, "maxIter", 300, 8),
-        (learners.deep_boosted, "maxIter", 300, 15),
-    ],
-)
-def test_ensembles_default_to_their_full_size(dataset, monkeypatch, learner, size, total, depth):
-    monkeypatch.setattr(TrainingSet, "fit", lambda training, *estimators: estimators)
-    estimators = learner(dataset.training, FEATURES)
-    assert sum(estimator.getOrDefault(size) for estimator in estimators) == total
-    assert {estimator.getMaxDepth() for estimator in estimators} == {depth}
-    assert len({estimator.getSeed() for estimator in estimators}) == len(estimators)
+def test_a_forest_has_its_full_size_and_is_scored_without_a_shuffle(dataset, monkeypatch):
+    fitted = learners.forest(dataset.training.where("row_id < 100"), FEATURES)
+    assert sum(grove.getNumTrees for grove in fitted.models) == 300
+    assert {grove.getMaxDepth() for grove in fitted.models} == {20}
+    assert len({grove.getSeed() for grove in fitted.models}) == len(fitted.models)
+
+    in_one_pass = fitted.score(dataset.rows, ROW_COLUMNS)
+    assert "Exchange" not in physical_plan(in_one_pass)
+    monkeypatch.setattr(classifier, "MAX_NODES_PER_PASS", 3 * fitted.models[0].totalNumNodes)
+    assert rows_of(fitted.score(dataset.rows, ROW_COLUMNS)) == rows_of(in_one_pass)
+
+
+def test_boosting_defaults_to_its_full_size():
+    sizes = [(one.trees, one.depth) for one in (learners.MODERATE_BOOSTING, learners.DEEP_BOOSTING)]
+    assert sizes == [(300, 8), (300, 15)]
+
+
+def test_the_last_trees_of_the_deployed_model_still_split(dataset):
+    passes = learners.deep_boosted(dataset.training, FEATURES).models
+    assert sum(grown.getNumTrees for grown in passes) == 300
+    assert min(tree.depth for tree in passes[-1].trees) > 5
+
+
+def test_a_round_adds_a_twentieth_of_each_leafs_newton_step(dataset, points):
+    settings = {"trees": 3, "trees_per_pass": 1, "depth": 1, "row_share": 1.0}
+    sides = dataset.rows.withColumn("side", (F.col("signal") > 0).cast("int"))
+    scored = learners.deep_boosted(sides, ["side"], **settings).score(sides, ["row_id"])
+
+    log_odds, side = pd.Series(0.0, points.index), points.signal > 0
+    for _ in range(3):
+        chance = 1 / (1 + np.exp(-log_odds))
+        gradient = (points.label - chance).groupby(side).transform("sum")
+        log_odds += 0.05 * gradient / (chance * (1 - chance)).groupby(side).transform("sum")
+    found = scored.toPandas().sort_values("row_id").probability
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-log_odds)))
+
+
+def test_growing_rounds_together_costs_no_accuracy(dataset):
+    def held_out(trees_per_pass: int) -> pd.DataFrame:
+        settings = {"trees": 20, "depth": 3, "trees_per_pass": trees_per_pass}
+        scored = studies.fit_and_score(dataset, partial(learners.deep_boosted, **settings))
+        return scored.where("is_test").toPandas().set_index("row_id")
+
+    together, in_turn = held_out(10), held_out(1)
+    assert (together.probability - in_turn.probability).abs().mean() < 0.05
+    accuracies = [(rows.label == rows.prediction).mean() for rows in (together, in_turn)]
+    assert accuracies[0] > accuracies[1] - 0.02
 
 
 def test_saving_and_loading_change_no_probability(dataset, tmp_path):
-    fitted = SMALL_LEARNERS["boosted"](dataset.training, FEATURES)
+    fitted = learners.boosted(dataset.training, FEATURES, trees=3, trees_per_pass=2)
     fitted.save(str(tmp_path))
     reordered = dataset.rows.select(*reversed(dataset.rows.columns))
     loaded = Classifier.load(str(tmp_path)).score(reordered, ROW_COLUMNS)
@@ -106,6 +140,7 @@ def test_saving_and_loading_change_no_probability(dataset, tmp_path):
 def test_with_nothing_to_learn_no_record_is_called_critical(dataset, name, condition):
     fitted = SMALL_LEARNERS[name](dataset.training.where(condition), FEATURES)
     assert fitted.score(dataset.rows, ROW_COLUMNS).where("prediction = 1").isEmpty()
+    assert fitted.is_trained == (condition != "false")
 
 
 def test_coefficients_reach_the_minimum_that_newtons_method_finds(dataset, points):
@@ -142,11 +177,14 @@ def test_patience_runs_out_after_ten_trees_without_a_clear_gain():
     assert improvements([0.5] * PATIENCE + [0.4]) == [True] + [False] * (PATIENCE - 1) + [True]
 
 
-def test_boosting_on_noise_is_cut_back_to_where_it_stalled(dataset, points):
-    stopped = boost_until_stalled(dataset.training, ["noise"], max_trees=25)
+def test_boosting_on_noise_fits_no_tree_after_it_has_stalled(dataset, points):
+    noise = dataset.training.withColumn("label", (F.col("row_id") % 2).cast("int"))
+    with patch.object(Boosting, "grow", autospec=True, side_effect=Boosting.grow) as grow:
+        stopped = boost_until_stalled(noise, ["noise"])
     curve = stopped.curve().toPandas()
     assert curve.boost_round.tolist() == list(range(1, len(curve) + 1))
-    assert stopped.classifier.models[0].getNumTrees == len(curve) < 25
+    assert sum(call.args[-1] for call in grow.call_args_list) == len(curve) < 25
+    assert sum(grown.getNumTrees for grown in stopped.classifier.models) == len(curve)
     assert curve.improved.tolist()[-PATIENCE - 1 :] == [True] + [False] * PATIENCE
 
     fitted = stopped.classifier.score(stopped.fitting_rows, ROW_COLUMNS).toPandas()
@@ -155,9 +193,11 @@ def test_boosting_on_noise_is_cut_back_to_where_it_stalled(dataset, points):
     assert curve.train_loss.iloc[-1] == pytest.approx(loss)
 
 
-def test_the_stack_learns_only_from_rows_that_its_bases_never_saw(dataset, points, watched_tree):
+def test_the_stack_learns_only_from_rows_that_its_bases_never_saw(
+    dataset, points, watched_tree, tmp_path
+):
     bases = {"watched": watched_tree, "logistic": learners.logistic}
-    scored = score_stacked(dataset, bases, folds=2).toPandas()
+    scored = stack_models(dataset, str(tmp_path), bases).toPandas()
     assert sorted(scored.row_id) == points.row_id.tolist()
     assert (scored.label == scored.prediction)[scored.is_test].mean() > 0.75
 
@@ -166,6 +206,13 @@ def test_the_stack_learns_only_from_rows_that_its_bases_never_saw(dataset, point
     assert all(set(fitted.row_id).isdisjoint(judged.row_id) for fitted, judged in folds)
     assert sum(len(judged) for _, judged in folds) == (~points.is_test).sum()
 
+    tested, reports = scored[scored.is_test], tmp_path / "reports"
+    confusion = pd.read_parquet(reports / "stack_confusion_matrix").query("data_split == 'test'")
+    cells = confusion.set_index(["label", "prediction"]).records.to_dict()
+    assert cells == tested.groupby(["label", "prediction"]).size().to_dict()
+    classes = pd.read_parquet(reports / "stack_class_report").set_index(["data_split", "entry"])
+    assert classes.recall["test", "1"] == pytest.approx(tested.prediction[tested.label == 1].mean())
+
 
 def test_the_depth_search_predicts_each_training_row_once_per_depth(dataset, points):
     found = studies.search_tree_depth(dataset, depths=[0, 2], folds=2)
