@@ -6,6 +6,7 @@ from contextlib import nullcontext
 from functools import partial
 from unittest.mock import Mock, patch
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -14,6 +15,7 @@ from kitchenwatch.jobs import refresh, serving, training
 from kitchenwatch.jobs.features import feature_folder, read_features
 from kitchenwatch.jobs.updates import HistoryTable
 from kitchenwatch.models import learners, studies
+from kitchenwatch.models.classifier import Classifier
 from kitchenwatch.plans import names, outcomes
 from kitchenwatch.sources.feed import RECORD_KEY
 from kitchenwatch.sources.tables import table_path
@@ -61,6 +63,43 @@ def test_the_saved_model_scores_each_record_as_the_evaluation_says(spark, deploy
     assert figures[True, 0].split_share == len(newest) / len(features)
 
 
+def test_the_class_report_adds_the_means_of_both_labels(deployment):
+    by_label = pd.read_parquet(deployment / "reports" / "evaluation").query("data_split == 'test'")
+    report = pd.read_parquet(deployment / "reports" / "class_report").query("data_split == 'test'")
+    f1 = report.set_index("entry").f1
+    assert f1["macro avg"] == pytest.approx(by_label.f1.mean())
+    assert f1["weighted avg"] == pytest.approx(np.average(by_label.f1, weights=by_label.support))
+
+
+def test_the_name_list_is_sorted_from_file_to_file(deployment, features):
+    listed = pd.concat(map(pd.read_parquet, sorted((deployment / "names").glob("*.parquet"))))
+    sizes = Counter(row.dba for row in features)
+    assert list(listed.itertuples(index=False)) == sorted(sizes.items())
+
+
+def test_an_empty_feed_leaves_a_working_deployment_intact(spark, deployment, features, tmp_path):
+    def contents() -> dict:
+        parts = ("features", "encoders", "model", "answers", "names")
+        found = (path for part in parts for path in (deployment / part).rglob("*"))
+        return {path: path.read_bytes() for path in found if path.is_file()}
+
+    before, empty = contents(), table_path(write_tables(tmp_path), "feed_pages")
+    with pytest.raises(training.NoTrainingRows):
+        refresh.refresh(spark, empty, str(deployment))
+    encoders = training.load_encoders(spark, str(deployment))
+    with pytest.raises(training.NoTrainingRows):
+        training.save_model(Classifier(("score",), []), encoders.limit(0), str(deployment))
+    assert contents() == before
+    assert training.load_model(spark, str(deployment)).is_trained
+
+
+def test_an_empty_feed_makes_a_new_deployment_that_knows_no_name(spark, tmp_path):
+    empty, output = table_path(write_tables(tmp_path), "feed_pages"), str(tmp_path / "live")
+    refresh.refresh(spark, empty, output, retry_seconds=0)
+    assert not training.load_model(spark, output).is_trained
+    assert not serving.look_up(spark, output, "alpha").found
+
+
 def test_requests_get_their_names_count_and_newest_record(spark, deployment, features):
     newest, sizes = {row.dba: row for row in features}, Counter(row.dba for row in features)
     typed = [None, "no such place", *[name.lower() for name in newest]]
