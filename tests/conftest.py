@@ -39,10 +39,10 @@ def small_slices():
 
 @pytest.fixture(scope="session")
 def data_dir(spark, tmp_path_factory) -> str:
-    """The smallest data set, with odd rows added to every table."""
-    smallest = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    """The smallest data set, or that of ``TEST_SCALE``, with odd rows added to every table."""
+    given = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001")
     tables = {
-        name: pq.read_table(smallest / f"{name}.parquet").to_pylist() + odd_rows.ROWS[name]
+        name: pq.read_table(given / f"{name}.parquet").to_pylist() + odd_rows.ROWS[name]
         for name in TABLE_SCHEMAS
     }
     return write_tables(tmp_path_factory.mktemp("data"), **tables)
