@@ -35,3 +35,46 @@ NEAR_COPY_GROUPS_SQL = f"""
     SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
            count(*) AS group_size
     FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+URL_RULES_SQL = f"""
+    WITH rules(rule_host, rule_path) AS (
+        VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'),
+               ('net', '/es/'), ('net', '/fr/')
+    ), parts AS (
+        SELECT page_id, regexp_extract(url, '://([^/?#]*)', 1) AS text,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, host, path, (
+        SELECT max_by(rule_host || rule_path, length(rule_host || rule_path)) FROM rules
+        WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    ) AS rule
+    FROM (SELECT page_id, {_LOWERED} AS host, path FROM parts)"""
+
+DOCUMENT_SIZES_SQL = f"""
+    SELECT doc_id, size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+    FROM (SELECT doc_id, source, len({_WORDS}) AS size FROM documents)"""
+
+# A space, which no word holds, stands for the end of a text.
+UNIGRAM_SCORES_SQL = f"""
+    WITH RECURSIVE checksums(doc_id, step, crc) AS (
+        SELECT doc_id, 0, 4294967295 FROM documents
+        UNION ALL
+        SELECT doc_id, step + 1, xor(fed >> 1, (fed & 1) * 3988292384)
+        FROM (SELECT *, xor(crc, if(step % 8 = 0, ascii((doc_id::TEXT)[step // 8 + 1]), 0)) AS fed
+              FROM checksums WHERE step < 8 * length(doc_id::TEXT))
+    ), folds AS (
+        SELECT doc_id, xor(max_by(crc, step), 4294967295) % 5 = 1 AS held_out
+        FROM checksums GROUP BY doc_id
+    ), tokens AS MATERIALIZED (
+        SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token
+        FROM documents JOIN folds USING (doc_id)
+    ), counts AS MATERIALIZED (
+        SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+    ), totals AS (
+        SELECT sum(seen)::BIGINT AS train_tokens, sum(seen) + (count(*) + 1) / 2 AS mass FROM counts
+    )
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+           sum(log10((coalesce(seen, 0) + 0.5) / mass)) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals
+    GROUP BY ALL"""
