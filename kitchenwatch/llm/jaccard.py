@@ -205,7 +205,7 @@ def _may_link(
 ) -> pa.Array:
     differing = np.fromiter(map(differing_bits, bitmaps.to_pylist(), others.to_pylist()), np.int64)
     size, other_size = sizes.to_numpy(), other_sizes.to_numpy()
-    most = (size + other_size - differing) // 2
+    most = np.minimum((size + other_size - differing) // 2, np.minimum(size, other_size))
     return pa.array(most >= least_overlap(size, other_size, threshold))
 
 
