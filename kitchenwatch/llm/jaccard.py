@@ -144,8 +144,8 @@ class _Join:
         members = stage(with_first.select(*described, F.coalesce("first", "row").alias("set")))
         copies = broadcast_if_small(members.where(F.col("row") != F.col("set")).select("row"))
         prefixes = sketches.join(copies, "row", "left_anti").withColumnRenamed("row", "set")
-        shingle_count = members.agg(F.sum("size")).first()[0] or 0
-        entries = stage(tiles.shared_entries(prefixes, int(shingle_count * (1 - threshold))))
+        entry_count = int((members.agg(F.sum("size")).first()[0] or 0) * (1 - threshold))
+        entries = stage(tiles.shared_entries(prefixes, entry_count, threshold))
         return cls(texts.drop("id"), sketches, members, entries, threshold, width)
 
     def anchor_pairs(self) -> DataFrame:

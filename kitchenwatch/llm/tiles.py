@@ -35,8 +35,8 @@ _ENTRY_FIELDS = {"shingle": "long", "set": "long", "size": "int", "rest": "int",
 _NO_ANCHOR = np.iinfo(np.int64).max
 
 
-def shared_entries(prefixes: DataFrame, total: int) -> DataFrame:
-    """The entries whose shingle is in the prefix of another set too, out of about ``total``.
+def shared_entries(prefixes: DataFrame, total: int, threshold: Fraction) -> DataFrame:
+    """Out of about ``total`` entries, those that may meet a set of a fitting size at their shingle.
 
     ``prefixes`` has ``set``, ``size`` and ``prefix``. Most shingles are in one set only, so entries
     are shuffled packed in arrays. Of the entries that one batch has for a shingle, only the first
@@ -51,7 +51,7 @@ def shared_entries(prefixes: DataFrame, total: int) -> DataFrame:
         prefixes.select("set", "size", "prefix")
         .mapInArrow(partial(map, partial(_pack, buckets=buckets)), f"bucket long, {packed}")
         .groupBy("bucket")
-        .applyInArrow(_unpack_shared, unpacked)
+        .applyInArrow(lambda bucket: _unpack_shared(bucket, threshold), unpacked)
     )
 
 
@@ -72,10 +72,19 @@ def _pack(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return pa.record_batch([bucket[order[firsts]], *lists], names=["bucket", *entries])
 
 
-def _unpack_shared(bucket: pa.Table) -> pa.Table:
+def _unpack_shared(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     entries = {name: Ragged.from_arrow(bucket[name]).values for name in _ENTRY_FIELDS}
+    has_company_elsewhere = entries["anchor"] != _NO_ANCHOR
     entries["anchor"] = np.minimum(entries["anchor"], _anchors(entries["shingle"], entries["set"]))
-    return pa.table(entries).filter(entries["anchor"] != _NO_ANCHOR)
+    shared = np.flatnonzero(entries["anchor"] != _NO_ANCHOR)
+    shared = shared[np.lexsort([entries["size"][shared], entries["shingle"][shared]])]
+    shingle, size = entries["shingle"][shared], entries["size"][shared].astype(np.int64)
+    fits_next = size[:-1] * threshold.denominator >= size[1:] * threshold.numerator
+    fits_next &= shingle[:-1] == shingle[1:]
+    may_meet = np.isin(shingle, entries["shingle"][has_company_elsewhere])
+    may_meet[:-1] |= fits_next
+    may_meet[1:] |= fits_next
+    return pa.table(entries).take(shared[may_meet])
 
 
 def _anchors(shingles: np.ndarray, sets: np.ndarray) -> np.ndarray:
