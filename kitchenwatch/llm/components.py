@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenwatch.runtime import releases_stages, stage
+from kitchenwatch.llm.rows import stage_summary
+from kitchenwatch.operators.skew import lookup_join
+from kitchenwatch.runtime import releases_stages
 
 
 @releases_stages
@@ -13,21 +15,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, in either order; loops and repeats do no harm. Every link is
     made to point downwards, and a node's parent is the smallest node it points to. In each round a
     node moves to its grandparent, and hands its other links over to its parent. These are the two
-    star operations of Kiveris et al. (2014), which leave only stars after few rounds. The nodes of
-    a component are never gathered, and the one join has a unique key on its right, so Spark can
-    split a large star.
+    star operations of Kiveris et al. (2014), which leave only stars after few rounds. The links
+    never multiply, and the nodes of a component are never gathered.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("target"))
     edges = edges.where(F.col("node") > F.col("target"))
     while True:
-        parents = stage(edges.groupBy("node").agg(F.min("target").alias("target")))
+        parents = stage_summary(edges.groupBy("node").agg(F.min("target").alias("target")))
         handed_over = edges.select(F.col("target").alias("node"), F.col("node").alias("target"))
-        edges = stage(
-            parents.union(handed_over)
-            .join(parents.toDF("target", "parent"), "target", "left")
-            .groupBy("node", F.coalesce("parent", "target").alias("target"))
-            .agg(F.bool_or(F.col("parent").isNotNull()).alias("moved"))
+        moves = lookup_join(parents.union(handed_over), parents.toDF("target", "parent"), "target")
+        edges = stage_summary(
+            moves.select("node", F.coalesce("parent", "target"), F.col("parent").isNotNull())
+            .toDF("node", "target", "moved")
             .where(F.col("node") > F.col("target"))
         )
         if not edges.where("moved").count():

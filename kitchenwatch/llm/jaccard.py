@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.llm import shingles, tiles
 from kitchenwatch.llm.components import connected_components
-from kitchenwatch.llm.rows import apply_verdicts, broadcast_if_small, most_frequent, row_key
+from kitchenwatch.llm.rows import (
+    apply_verdicts,
+    broadcast_if_small,
+    few_files,
+    most_frequent,
+    row_key,
+    stage_summary,
+)
 from kitchenwatch.llm.shingles import differing_bits, least_overlap, overlaps, shingle_sets, sketch
 from kitchenwatch.llm.terms import count_terms
 from kitchenwatch.llm.udfs import text_udf
@@ -68,7 +75,7 @@ def similar_groups(
         unfinished = proposed.select(F.col("unfinished_tile").alias("tile")).dropna()
         if not unfinished.count():
             return _label_members(_with_groups(join.members, components), identity)
-        placed = stage(lookup_join(placed, stage(unfinished.distinct()), "tile", "inner"))
+        placed = stage(lookup_join(placed, stage_summary(unfinished.distinct()), "tile", "inner"))
         quota *= QUOTA_GROWTH
 
 
@@ -133,7 +140,7 @@ class _Join:
                 F.monotonically_increasing_id().alias("row"), "id", "row_key", "sketch.*"
             )
         )
-        repeated = stage(
+        repeated = stage_summary(
             sketches.where(F.col("size") > 0)
             .groupBy("digest")
             .agg(F.min("row").alias("first"), F.count("*").alias("rows"))
@@ -164,7 +171,7 @@ class _Join:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``low`` and ``high`` that are links, stored with their measures."""
-        threshold, width = self.threshold, self.width
+        threshold, width, files = self.threshold, self.width, few_files(pairs.sparkSession)
         sized = pairs.select("low", "high").distinct()
         for side in ("low", "high"):
             summary = F.struct("row_key", "size", "bitmap").alias(f"{side}_set")
@@ -172,7 +179,7 @@ class _Join:
         may_link = text_udf(lambda *columns: _may_link(*columns, threshold), "boolean")
         plausible = may_link("low_set.bitmap", "high_set.bitmap", "low_set.size", "high_set.size")
         keys = F.explode(F.array("low_set.row_key", "high_set.row_key")).alias("row_key")
-        wanted = stage(sized.where(plausible).select("low", "high", keys))
+        wanted = stage(sized.where(plausible).select("low", "high", keys).repartition(files))
 
         measure = text_udf(
             lambda first, second: _measure(first, second, width),
@@ -186,6 +193,7 @@ class _Join:
             .select("low", "high", measure("first", "second").alias("measured"))
             .where(overlap * threshold.denominator >= union * threshold.numerator)
             .select("low", "high", overlap, (overlap / union).alias("jaccard"))
+            .repartition(files)
         )
 
 
@@ -194,7 +202,7 @@ def _frequent_shingles(sample: DataFrame, text: str, width: int) -> pd.Index:
     counts = count_terms(
         sample, text, F.lit(False), lambda texts: shingle_sets(texts, width).to_arrow()
     )
-    recurring = stage(counts.where(F.col("frequency") > 1).select("term", "frequency"))
+    recurring = stage_summary(counts.where(F.col("frequency") > 1).select("term", "frequency"))
     frequent = most_frequent(recurring, "frequency", FREQUENT_SHINGLE_BYTES)
     ordered = frequent.sort_by([("frequency", "ascending"), ("term", "ascending")])
     return pd.Index(ordered["term"].to_numpy())
@@ -224,7 +232,7 @@ def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _label_members(members: DataFrame, identity: str) -> DataFrame:
     rank = F.struct(F.col("id").isNull().alias("lacks_id"), "id", "row_key", "row")
-    groups = stage(
+    groups = stage_summary(
         members.groupBy("group")
         .agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)

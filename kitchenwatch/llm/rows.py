@@ -3,13 +3,14 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenwatch.operators import skew
-from kitchenwatch.runtime import stage
+from kitchenwatch.runtime import stage, task_count
 
 SEED = 42
+PARTITIONS_PER_FILE = 32
 
 
 def row_key(identity: str, text: str) -> Column:
@@ -23,6 +24,19 @@ def draw(*columns: Column | str, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
 
 
+def few_files(spark: SparkSession) -> int:
+    """How many files suit a table that is far smaller than the corpus: about one for each core.
+
+    Shuffles are sized for the corpus, and a file for each of their partitions would be tiny.
+    """
+    return max(spark.sparkContext.defaultParallelism, task_count(spark) // PARTITIONS_PER_FILE)
+
+
+def stage_summary(df: DataFrame) -> DataFrame:
+    """`stage` narrow rows, such as the result of an aggregation, in `few_files`."""
+    return stage(df.coalesce(few_files(df.sparkSession)))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it measures little enough."""
     size = table.agg(F.sum(skew.row_bytes(table))).first()[0] or 0

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.llm.arrays import Ragged, portions, ranges, runs
+from kitchenwatch.llm.rows import stage_summary
 from kitchenwatch.llm.shingles import SIGNATURE_WORDS, least_overlap
 from kitchenwatch.llm.texts import utf8
 from kitchenwatch.operators.skew import lookup_join, slice_count
@@ -133,7 +134,7 @@ def propose_pairs(
     With a ``quota``, an entry of a crowded tile proposes only its closest partners in each block.
     If it had more, its pairs name the ``unfinished_tile``, which has to be searched again.
     """
-    census = stage(
+    census = stage_summary(
         placed.groupBy("tile", "group")
         .agg(F.count("*").alias("members"), F.bool_or("is_host").alias("has_host"))
         .groupBy("tile")
@@ -171,7 +172,8 @@ def propose_pairs(
         for batch in batches:
             yield from _search(batch, threshold, quota)
 
-    return stage(cells.mapInArrow(search, "low long, high long, unfinished_tile long").distinct())
+    pairs = cells.mapInArrow(search, "low long, high long, unfinished_tile long")
+    return stage_summary(pairs.distinct())
 
 
 class _Members(NamedTuple):
