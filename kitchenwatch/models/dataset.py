@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.text import mend_missing, strip
-from kitchenwatch.operators.categories import apply_encoders, fit_encoders, with_codes
+from kitchenwatch.operators.categories import (
+    apply_encoders,
+    fit_encoders,
+    required_code,
+    with_codes,
+)
 from kitchenwatch.operators.latest import flag_last
 from kitchenwatch.operators.oversampling import oversample
+from kitchenwatch.operators.skew import lookup_join
 from kitchenwatch.plans.cleaning import FIXED_FILLS
 from kitchenwatch.plans.records import label
 from kitchenwatch.plans.updates import is_withdrawn
@@ -37,6 +43,16 @@ def hold_out(features: DataFrame, variant: Variant) -> DataFrame:
     return flag_last(features, "dba", {"is_test": variant.holdout_order})
 
 
+def encode_and_hold_out(features: DataFrame, encoders: DataFrame, variant: Variant) -> DataFrame:
+    """Both `encode` and `hold_out`. A name's last record comes with its code, in the same join."""
+    last = F.max(F.struct(*variant.holdout_order))["row_id"].alias("_last")
+    names = stage(with_codes(features.groupBy("dba").agg(last), encoders, {"dba": "_code"}))
+    split = {"is_test": F.col("row_id") == F.col("_last"), "dba": required_code("dba", "_code")}
+    named = lookup_join(features, names, "dba").withColumns(split).drop("_last", "_code")
+    others = [name for name in variant.text_features if name != "dba"]
+    return apply_encoders(named, encoders, others).select("*", label())
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Stored rows with the `ROW_COLUMNS` and the numeric ``features``. Real rows have draw 0."""
@@ -49,7 +65,7 @@ class Dataset:
         """Encode and split a feature table, with its own encoders unless others are given."""
         if encoders is None:
             encoders = stage(fit_encoders(table, variant.text_features))
-        rows = encode(hold_out(table, variant), encoders, variant).select(
+        rows = encode_and_hold_out(table, encoders, variant).select(
             "row_id", F.lit(0).cast("bigint").alias("draw"), "is_test", "label", *variant.features
         )
         return cls(stage(rows), variant.features)

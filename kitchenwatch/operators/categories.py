@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.operators.ordering import Ordering
@@ -52,13 +52,14 @@ def with_codes(df: DataFrame, encoders: DataFrame, targets: Mapping[str, str]) -
     return coded.select(*df.columns, *targets.values())
 
 
+def required_code(column: str, code: str) -> Column:
+    """The ``code`` of ``column``. A category that has none fails the job, by name."""
+    complaint = F.format_string(f"the encoders lack {column} '%s'", column)
+    return F.coalesce(code, F.raise_error(complaint))
+
+
 def apply_encoders(df: DataFrame, encoders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace text by codes. A category that the encoders lack fails the job, by name."""
+    """Replace text by its `required_code`."""
     targets = {column: f"_{column}_code" for column in columns}
-    checked = {
-        column: F.coalesce(
-            target, F.raise_error(F.format_string(f"the encoders lack {column} '%s'", column))
-        )
-        for column, target in targets.items()
-    }
+    checked = {column: required_code(column, target) for column, target in targets.items()}
     return with_codes(df, encoders, targets).withColumns(checked).drop(*targets.values())
