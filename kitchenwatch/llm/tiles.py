@@ -21,7 +21,7 @@ from kitchenwatch.llm.rows import stage_summary
 from kitchenwatch.llm.shingles import SIGNATURE_WORDS, least_overlap
 from kitchenwatch.llm.texts import utf8
 from kitchenwatch.operators.skew import lookup_join, slice_count
-from kitchenwatch.runtime import releases_stages, stage
+from kitchenwatch.runtime import releases_stages, stage, task_count
 
 ENTRIES_PER_BUCKET = 250_000
 # A tile with more entries is crowded. Signatures come to its entries; in a smaller tile it is
@@ -42,7 +42,7 @@ def shared_entries(prefixes: DataFrame, total: int, threshold: Fraction) -> Data
     ``prefixes`` has ``set``, ``size`` and ``prefix``. Most shingles are in one set only, so entries
     are shuffled packed in arrays. Of the entries that one batch has for a shingle, only the first
     goes to the shingle's bucket. The others are already known to be shared, and go anywhere, so
-    that a shingle of any frequency crowds no bucket.
+    that a shingle of any frequency crowds no bucket. Every task gets the same number of buckets.
     """
     spark = prefixes.sparkSession
     buckets = max(slice_count(spark), total // ENTRIES_PER_BUCKET)
@@ -50,7 +50,8 @@ def shared_entries(prefixes: DataFrame, total: int, threshold: Fraction) -> Data
     unpacked = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_FIELDS.items())
     return (
         prefixes.select("set", "size", "prefix")
-        .mapInArrow(partial(map, partial(_pack, buckets=buckets)), f"bucket long, {packed}")
+        .mapInArrow(partial(map, partial(_pack, buckets=buckets)), f"bucket int, {packed}")
+        .repartitionById(task_count(spark), "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _unpack_shared(bucket, threshold), unpacked)
     )
@@ -67,6 +68,7 @@ def _pack(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
         "anchor": _anchors(prefixes.values, sets),
     }
     bucket = np.where(entries["anchor"] < sets, sets, prefixes.values) % buckets
+    bucket = bucket.astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     firsts, lengths = runs(bucket[order])
     lists = [Ragged.of_lengths(field[order], lengths).to_arrow() for field in entries.values()]
