@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.llm.arrays import Ragged, portions, ranges, runs
-from kitchenwatch.llm.rows import stage_summary
+from kitchenwatch.llm.rows import few_files, stage_summary
 from kitchenwatch.llm.shingles import SIGNATURE_WORDS, least_overlap
 from kitchenwatch.llm.texts import utf8
 from kitchenwatch.operators.skew import lookup_join, slice_count
@@ -136,7 +136,7 @@ def propose_pairs(
     With a ``quota``, an entry of a crowded tile proposes only its closest partners in each block.
     If it had more, its pairs name the ``unfinished_tile``, which has to be searched again.
     """
-    census = stage_summary(
+    census = stage(
         placed.groupBy("tile", "group")
         .agg(F.count("*").alias("members"), F.bool_or("is_host").alias("has_host"))
         .groupBy("tile")
@@ -148,6 +148,7 @@ def propose_pairs(
         )
         .where(F.col("has_host") & (F.col("entries") > F.col("insiders")))
         .drop("has_host")
+        .repartition(few_files(placed.sparkSession))
     )
     meeting = stage(lookup_join(placed, census, "tile", "inner"))
     is_crowded = F.col("entries") > CROWDED_ENTRIES
