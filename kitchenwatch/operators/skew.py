@@ -131,18 +131,33 @@ def lookup_join(
     """Left or inner join to a table with one row per key, however skewed the facts are.
 
     The lookup table is measured, unless ``lookup_bytes`` is given, and broadcast if it is small.
-    Otherwise both sides are shuffled, with the facts of each hot key, null included, salted over
-    as many tasks as the largest key needs.
+    Otherwise this is a `salted_join`.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.agg(F.sum(row_bytes(lookup))).collect()[0][0] or 0
     if lookup_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
 
-    hot = find_hot_keys(key_sample(facts), [key])
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    fact_keys: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the facts of each hot key over many tasks.
+
+    Null is such a key too. Hot keys are looked for in ``fact_keys`` if it is given, a table with
+    the same keys that is cheaper to read. The salt comes from a row's partition as well as its
+    values, so that even identical rows part ways, and a retried task deals them out as before.
+    """
+    hot = find_hot_keys(key_sample(facts if fact_keys is None else fact_keys), [key])
     if hot is None:
         return facts.join(lookup, key, how)
     salts = F.when(hot.is_hot, hot.most_slices).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

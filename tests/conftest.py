@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     session = local_session(
         4,
         {
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
         },
@@ -75,3 +77,19 @@ def tiny_slices(monkeypatch):
     """Lets a key count as hot in a table of a few dozen rows."""
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(skew, "SAMPLED_ROWS_PER_SLICE", 4)
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Has Spark join small tables as it does large ones: shuffled, over many partitions."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

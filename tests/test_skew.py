@@ -116,3 +116,21 @@ def test_the_last_row_is_taken_whole(spark):
     assert rows_of(last_per_key(df, ["key"], ["day", "id"])) == [rows[3], rows[1]]
     flagged = flag_last(df, "key", {"is_last": ["day", "id"]})
     assert rows_of(flagged, "id", "is_last") == [(1, True), (5, True), (9, False), (99, False)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salt_does_not_change_a_join(spark, tiny_slices, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(300).select(key.alias("key"), (F.col("id") % 2).alias("side"))
+    lookup = small_table(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key long, v string")
+    joined = skew.salted_join(facts, lookup, "key", how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
+
+
+def test_salt_parts_identical_rows(spark, tiny_slices, plain_shuffles):
+    tags = F.create_map(F.lit("a"), F.lit(1)).alias("tags")
+    facts = spark.range(0, 640, 1, 32).select((F.col("id") * 0).alias("key"), tags)
+    joined = skew.salted_join(facts, spark.range(3).toDF("key"), "key")
+    loads = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 640
+    assert max(loads) <= 320
