@@ -27,6 +27,7 @@ from kitchenwatch.llm.rows import (
     apply_verdicts,
     broadcast_if_small,
     few_files,
+    is_small,
     most_frequent,
     row_key,
     stage_summary,
@@ -34,7 +35,7 @@ from kitchenwatch.llm.rows import (
 from kitchenwatch.llm.shingles import differing_bits, least_overlap, overlaps, shingle_sets, sketch
 from kitchenwatch.llm.terms import count_terms
 from kitchenwatch.llm.udfs import text_udf
-from kitchenwatch.operators.skew import lookup_join
+from kitchenwatch.operators.skew import find_hot_keys, key_sample, lookup_join, salted_join
 from kitchenwatch.runtime import releases_stages, stage
 
 THRESHOLD = 0.75
@@ -153,7 +154,8 @@ class _Join:
         prefixes = sketches.join(copies, "row", "left_anti").withColumnRenamed("row", "set")
         entry_count = int((members.agg(F.sum("size")).first()[0] or 0) * (1 - threshold))
         entries = stage(tiles.shared_entries(prefixes, entry_count, threshold))
-        return cls(texts.drop("id"), sketches, members, entries, threshold, width)
+        texts = _without_hot_repeats(texts.drop("id"), sketches.select("row_key"))
+        return cls(texts, sketches, members, entries, threshold, width)
 
     def anchor_pairs(self) -> DataFrame:
         """At most one pair for each set: with the anchor of the greatest number of its entries."""
@@ -170,16 +172,25 @@ class _Join:
         return tiles.propose_pairs(placed, signatures, self.threshold, quota)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``low`` and ``high`` that are links, stored with their measures."""
+        """Those of the pairs ``low`` and ``high`` that are links, stored with their measures.
+
+        All sets of a large group are paired with the same anchor, so the joins that fetch bitmaps
+        and texts are salted.
+        """
         threshold, width, files = self.threshold, self.width, few_files(pairs.sparkSession)
-        sized = pairs.select("low", "high").distinct()
+        sized = candidates = stage_summary(pairs.select("low", "high").distinct())
         for side in ("low", "high"):
             summary = F.struct("row_key", "size", "bitmap").alias(f"{side}_set")
-            sized = sized.join(self.sketches.select(F.col("row").alias(side), summary), side)
+            summaries = self.sketches.select(F.col("row").alias(side), summary)
+            sized = salted_join(sized, summaries, side, fact_keys=candidates)
         may_link = text_udf(lambda *columns: _may_link(*columns, threshold), "boolean")
         plausible = may_link("low_set.bitmap", "high_set.bitmap", "low_set.size", "high_set.size")
         keys = F.explode(F.array("low_set.row_key", "high_set.row_key")).alias("row_key")
         wanted = stage(sized.where(plausible).select("low", "high", keys).repartition(files))
+        if is_small(wanted):
+            fetched = self.texts.join(F.broadcast(wanted), "row_key")
+        else:
+            fetched = salted_join(wanted, self.texts, "row_key")
 
         measure = text_udf(
             lambda first, second: _measure(first, second, width),
@@ -187,8 +198,7 @@ class _Join:
         )
         overlap, union = F.col("measured.overlap"), F.col("measured.union")
         return stage(
-            self.texts.join(broadcast_if_small(wanted), "row_key")
-            .groupBy("low", "high")
+            fetched.groupBy("low", "high")
             .agg(F.min("text").alias("first"), F.max("text").alias("second"))
             .select("low", "high", measure("first", "second").alias("measured"))
             .where(overlap * threshold.denominator >= union * threshold.numerator)
@@ -208,6 +218,14 @@ def _frequent_shingles(sample: DataFrame, text: str, width: int) -> pd.Index:
     return pd.Index(ordered["term"].to_numpy())
 
 
+def _without_hot_repeats(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``texts`` with a much repeated row only once, since every repeat would join all its pairs."""
+    hot = find_hot_keys(key_sample(keys), ["row_key"])
+    if hot is None:
+        return texts
+    return texts.where(~hot.is_hot).union(stage(texts.where(hot.is_hot).distinct()))
+
+
 def _may_link(
     bitmaps: pa.Array, others: pa.Array, sizes: pa.Array, other_sizes: pa.Array, threshold: Fraction
 ) -> pa.Array:

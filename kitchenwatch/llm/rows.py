@@ -37,16 +37,21 @@ def stage_summary(df: DataFrame) -> DataFrame:
     return stage(df.coalesce(few_files(df.sparkSession)))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures little enough to be broadcast."""
+    return (table.agg(F.sum(skew.row_bytes(table))).first()[0] or 0) <= skew.BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it measures little enough."""
-    size = table.agg(F.sum(skew.row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if size <= skew.BROADCAST_BYTES else table
+    """A stored table, marked for broadcast if it `is_small`."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, identity: str, text: str) -> DataFrame:
     """``docs`` without the rows that ``verdicts`` of `row_key` and ``kept`` reject.
 
-    Rows with the same id and text share a key. If some of them are kept and some not, one stays.
+    Rows with the same id and text share a key. If some of them are kept and some not, one stays:
+    the one that comes first as JSON, so that reruns agree even if the rows differ in other columns.
     """
     contested = stage(
         verdicts.groupBy("row_key")
@@ -54,11 +59,17 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, identity: str, text: st
         .where(~F.col("all_stay"))
     )
     keyed = docs.select(F.struct("*").alias("row"), row_key(identity, text).alias("row_key"))
-    staying = keyed.join(broadcast_if_small(contested.select("row_key")), "row_key", "left_anti")
+
+    def sift(keys: DataFrame, how: str) -> DataFrame:
+        if is_small(keys):
+            return keyed.join(F.broadcast(keys), "row_key", how)
+        return skew.salted_join(keyed, keys, "row_key", how)
+
+    staying = sift(contested.select("row_key"), "left_anti")
     repeated = contested.where("one_stays").select("row_key")
     if not repeated.isEmpty():
-        repeats = keyed.join(broadcast_if_small(repeated), "row_key", "left_semi")
-        staying = staying.unionByName(repeats.dropDuplicates(["row_key"]))
+        first = F.min_by("row", F.to_json("row")).alias("row")
+        staying = staying.unionByName(sift(repeated, "left_semi").groupBy("row_key").agg(first))
     return staying.select("row.*")
 
 
