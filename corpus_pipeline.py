@@ -2,8 +2,14 @@
 
 Each stage takes the documents that the stage before it kept. All but the last return some of those
 rows unchanged, with whatever columns they have. No stage needs ids to be unique or present.
+
+As a command, it keeps every stage's result in an output folder, and resumes there after a stop.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +18,10 @@ from kitchenwatch.llm.block_naming import drop_copies
 from kitchenwatch.llm.decontamination import drop_contaminated
 from kitchenwatch.llm.jaccard import drop_near_copies
 from kitchenwatch.llm.mixing import SourcePool
+from kitchenwatch.llm.resuming import write_stages
 from kitchenwatch.llm.udfs import word_count
 from kitchenwatch.runtime import releases_stages, stage
+from kitchenwatch.session import local_session, open_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the stages, and print a line of JSON for each. The last one's folder is the mix."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    arguments = parser.parse_args(argv)
+    spark = local_session(arguments.cores) if arguments.cores else open_session()
+    for result in write_stages(spark, STAGES, arguments.data_dir, arguments.output):
+        print(json.dumps(result._asdict()), flush=True)
+
+
+if __name__ == "__main__":
+    main()
