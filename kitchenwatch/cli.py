@@ -123,6 +123,12 @@ def _stream_answers(spark: SparkSession, deployment: str, landing: str, output:
     RequestAnswers(spark, output, deployment).catch_up(read_stream(spark, landing, "name_requests"))
 
 
+def _unused_parts(spark: SparkSession, table: str) -> None:
+    """Print the folders of an updated table that are no longer read, one to a line."""
+    for folder in KeyedTable(spark, table, keys=()).unused_parts():
+        print(folder)
+
+
 def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> None:
     """Run a ready-made query over a folder of input tables, and write it under its name."""
     overwrite(QUERIES[query](spark, data_dir), files.join(output, query))
@@ -144,6 +150,7 @@ COMMANDS = {
     "merge": _merge,
     "stream": _stream,
     "stream-answers": _stream_answers,
+    "unused-parts": _unused_parts,
     "query": _query,
 }
 

@@ -93,6 +93,21 @@ def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
     assert set(looked_up.inputFiles()) == set(current.inputFiles()) - original
 
 
+def test_unused_parts_are_all_those_that_no_read_or_write_needs(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=1, buckets=4)
+    assert stored.unused_parts() == []
+    stored.replace(pairs(spark, *((str(number), 0) for number in range(50))))
+    stored.upsert(pairs(spark, ("7", 1)))
+    assert stored.unused_parts() == []
+
+    stored.upsert(pairs(spark, ("7", 2)))
+    written = set(tmp_path.glob("*/key_bucket=*"))
+    (tmp_path / "0000000004-changes-unfinished" / "key_bucket=0").mkdir(parents=True)
+    read = {Path(file.removeprefix("file://")).parent for file in stored.read().inputFiles()}
+    assert set(map(Path, stored.unused_parts())) == written - read
+    assert len(written - read) == 3
+
+
 def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(8).withColumn("value", F.lit(0)))
