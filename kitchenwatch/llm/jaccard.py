@@ -33,6 +33,7 @@ from kitchenwatch.llm.rows import (
     stage_summary,
 )
 from kitchenwatch.llm.shingles import differing_bits, least_overlap, overlaps, shingle_sets, sketch
+from kitchenwatch.llm.sieves import sieve
 from kitchenwatch.llm.terms import count_terms
 from kitchenwatch.llm.udfs import text_udf
 from kitchenwatch.operators.skew import find_hot_keys, key_sample, lookup_join, salted_join
@@ -190,7 +191,7 @@ class _Join:
         if is_small(wanted):
             fetched = self.texts.join(F.broadcast(wanted), "row_key")
         else:
-            fetched = salted_join(wanted, self.texts, "row_key")
+            fetched = salted_join(wanted, sieve(self.texts, wanted, "row_key").suspects, "row_key")
 
         measure = text_udf(
             lambda first, second: _measure(first, second, width),

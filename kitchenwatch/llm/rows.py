@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitchenwatch.llm.sieves import sieve
 from kitchenwatch.operators import skew
 from kitchenwatch.runtime import stage, task_count
 
@@ -63,7 +64,9 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, identity: str, text: st
     def sift(keys: DataFrame, how: str) -> DataFrame:
         if is_small(keys):
             return keyed.join(F.broadcast(keys), "row_key", how)
-        return skew.salted_join(keyed, keys, "row_key", how)
+        suspects, cleared = sieve(keyed, keys, "row_key")
+        joined = skew.salted_join(suspects, keys, "row_key", how, fact_keys=keyed)
+        return joined.unionByName(cleared) if how == "left_anti" else joined
 
     staying = sift(contested.select("row_key"), "left_anti")
     repeated = contested.where("one_stays").select("row_key")
