@@ -15,7 +15,9 @@ from kitchenwatch.models.classifier import Classifier
 from kitchenwatch.models.dataset import ROW_COLUMNS, Dataset
 from kitchenwatch.models.early_stopping import PATIENCE, boost_until_stalled, improvements
 from kitchenwatch.models.forecast import forecast_last_visits
+from kitchenwatch.operators.sampling import deal_folds
 from kitchenwatch.runtime import stage
+from kitchenwatch.sources import files
 from tests.support import physical_plan, record, rows_of, table
 
 FEATURES = ("noise", "signal", "inspection_year")
@@ -221,6 +223,26 @@ def test_the_depth_search_predicts_each_training_row_once_per_depth(dataset, poi
     assert rows_of(found, "max_depth", "validated_rows", "best") == expected
 
 
+def test_one_tree_per_fold_judges_every_depth_as_separate_trees_do(spark, dataset):
+    depths, folds = [1, 3, 20], 2
+    with patch.object(learners, "tree", side_effect=learners.tree) as grow:
+        found = studies.search_tree_depth(dataset, depths, folds)
+    assert grow.call_count == folds
+    for call in grow.call_args_list:
+        layout = call.args[0].rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        assert not files.exists(spark, layout)
+
+    dealt = stage(deal_folds(dataset.training, ["row_id", "draw"], "label", folds))
+
+    def correct(depth: int, fold: int) -> int:
+        fitted = learners.tree(dealt.where(F.col("fold") != fold), FEATURES, depth)
+        scored = fitted.score(dealt.where(F.col("fold") == fold), ROW_COLUMNS)
+        return scored.where("label = prediction").count()
+
+    expected = [(depth, sum(correct(depth, fold) for fold in range(folds))) for depth in depths]
+    assert rows_of(found, "max_depth", "correct") == expected
+
+
 def test_the_backtest_fits_only_on_earlier_real_years(dataset, points, watched_tree):
     found = studies.backtest_by_year(dataset, watched_tree)
     sizes = points.inspection_year.value_counts()
