@@ -1,8 +1,9 @@
 """A URL filter: explicit rules, and for other URLs a ratio of two character language models.
 
 One variable-order Markov model learns accepted URLs and one rejected URLs, each with Witten-Bell
-smoothing over the contexts that are common enough to keep. A URL's evidence is the difference of
-its two log-likelihoods per character, which URLs left out of the models turn into a probability.
+smoothing over all contexts seen. A URL's evidence is the difference of its two log-likelihoods per
+character, which URLs left out of the models turn into a probability. The commonest contexts are
+looked up where a URL is read, and all others are joined, so the models can be of any size.
 A character beyond ASCII counts as its UTF-8 bytes, as it would in a percent-encoded URL.
 """
 
@@ -23,7 +24,8 @@ from kitchenwatch.llm.rows import draw, most_frequent
 from kitchenwatch.llm.terms import count_terms
 from kitchenwatch.llm.texts import byte_grams, lowered
 from kitchenwatch.llm.udfs import text_udf
-from kitchenwatch.runtime import releases_stages, stage
+from kitchenwatch.operators.skew import lookup_join, salted_join
+from kitchenwatch.runtime import release, releases_stages, stage
 
 ALLOW, BLOCK = "allow", "block"
 MAX_ORDER = 5
@@ -35,6 +37,7 @@ RATIO_DECIMALS = 3
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULE_TYPE = "struct<name string, verdict string>"
+_MODELS = ("accepted", "rejected")
 
 
 class Rule(NamedTuple):
@@ -66,20 +69,35 @@ class _Order:
 
 @dataclass(frozen=True)
 class MarkovPair:
-    """The models of accepted and of rejected URLs, from the empty context to the longest."""
+    """The models of accepted and of rejected URLs.
+
+    Attributes:
+        orders: The contexts that are held in memory, from the empty one to the longest.
+        rare: A stored table of all other contexts, or None if there are none. A context is never
+            commoner than its own ending, so a gram's rare contexts are its longest.
+    """
 
     orders: Sequence[_Order]
+    rare: DataFrame | None = None
+
+    def _shortened(self, grams: np.ndarray, order: _Order) -> np.ndarray:
+        return grams >> 8 * (len(self.orders) - 1 - order.length)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each of `byte_grams`, its probability among accepted and among rejected URLs."""
+        """For each of `byte_grams`, its probability in both models after the contexts in memory."""
         probabilities = np.full((len(grams), 2), 1 / 256)
         for order in self.orders:
-            shortened = grams >> 8 * (len(self.orders) - 1 - order.length)
-            probabilities = order.refine(shortened, probabilities)
+            probabilities = order.refine(self._shortened(grams, order), probabilities)
         return probabilities
 
+    def _holds(self, grams: np.ndarray, order: _Order) -> np.ndarray:
+        contexts = self._shortened(grams, order) & byte_mask(order.length)
+        return order.contexts.get_indexer(contexts) >= 0
+
     def log_ratio(self, url: Column | str) -> Column:
         """By how many nats per character, its end included, a URL is likelier a rejected one."""
+        if self.rare is not None:
+            raise ValueError("these models do not fit in memory; use with_log_ratio")
 
         def ratios(urls: pa.Array) -> pa.Array:
             grams = byte_grams(lowered(urls), len(self.orders) - 1)
@@ -89,14 +107,103 @@ class MarkovPair:
         return text_udf(ratios, "double")(url)
 
 
+def with_log_ratio(df: DataFrame, pair: MarkovPair, url: Column | str, name: str) -> DataFrame:
+    """Add each URL's `MarkovPair.log_ratio` as ``name``, for models of any size."""
+    if pair.rare is None:
+        return df.withColumn(name, pair.log_ratio(url))
+    keyed = df.select(F.struct("*").alias("row"), F.coalesce(url, F.lit("")).alias("url"))
+    rated = lookup_join(keyed, _joined_ratios(keyed.select("url").distinct(), pair), "url")
+    return rated.select(F.col("row").withField(name, F.col("ratio")).alias("row")).select("row.*")
+
+
+@releases_stages
+def _joined_ratios(urls: DataFrame, pair: MarkovPair) -> DataFrame:
+    """The ``ratio`` of each distinct ``url``. Only grams that memory cannot settle are shuffled."""
+    common, max_order = MarkovPair(pair.orders), len(pair.orders) - 1
+
+    def settle(texts: pa.Array) -> pa.Array:
+        grams = byte_grams(lowered(texts), max_order)
+        is_settled = common._holds(grams.values, common.orders[-1])
+        accepted, rejected = np.log(common.probabilities(grams.values)).T
+        settled = grams.sums(np.where(is_settled, rejected - accepted, 0.0))
+        fields = [settled, grams.lengths, grams.where(~is_settled).to_arrow()]
+        return pa.StructArray.from_arrays(fields, ["settled", "size", "open"])
+
+    split = text_udf(settle, "struct<settled double, size bigint, open array<bigint>>")
+    row = F.monotonically_increasing_id().alias("row")
+    partial = stage(urls.select(row, "url", split("url").alias("grams")))
+    pending = partial.select("row", F.explode("grams.open").alias("gram"))
+    by_gram = stage(_gram_ratios(pending.select("gram").distinct(), pair))
+    rest = lookup_join(pending, by_gram, "gram").groupBy("row").agg(F.sum("ratio").alias("rest"))
+    ratio = (F.col("grams.settled") + F.coalesce("rest", F.lit(0.0))) / F.col("grams.size")
+    return stage(partial.join(rest, "row", "left").select("url", ratio.alias("ratio")))
+
+
+def _gram_ratios(grams: DataFrame, pair: MarkovPair) -> DataFrame:
+    """The log ``ratio`` of each distinct ``gram`` whose longest context is not in memory."""
+    common, max_order = MarkovPair(pair.orders), len(pair.orders) - 1
+
+    @F.arrow_udf("struct<accepted double, rejected double, orders bigint>")
+    def from_memory(packed: pa.Array) -> pa.Array:
+        values = packed.to_numpy()
+        held = sum(common._holds(values, order) for order in common.orders)
+        fields = [*common.probabilities(values).T, held]
+        return pa.StructArray.from_arrays(fields, [*_MODELS, "orders"])
+
+    started = stage(grams.select("gram", from_memory("gram").alias("start")))
+    lengths = F.explode(F.sequence("start.orders", F.lit(max_order))).alias("length")
+    wanted = started.select("gram", lengths).withColumn(
+        "context", _context_key(f"shiftright(gram, int(8 * ({max_order} - length)))")
+    )
+    seen = F.try_element_at("next", F.shiftright("gram", 8 * max_order)).alias("seen")
+    steps = (
+        salted_join(wanted, pair.rare, "context")
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list(F.struct("length", seen, *_MODELS))).alias("steps"))
+    )
+
+    def log_probability(model: str) -> Column:
+        def refine(shorter: Column, step: Column) -> Column:
+            count, novelty = F.coalesce(step["seen"][model], F.lit(0)), step[model]["novelty"]
+            return (count + novelty * shorter) / (step[model]["total"] + novelty)
+
+        start = F.col("start")[model]
+        return F.log(F.coalesce(F.aggregate("steps", start, refine), start))
+
+    ratio = log_probability("rejected") - log_probability("accepted")
+    return started.join(steps, "gram", "left").select("gram", ratio.alias("ratio"))
+
+
+def _context_key(gram: str) -> Column:
+    """The ``length`` bytes of context in the SQL term ``gram``, under a bit to mark their end."""
+    end = "shiftleft(1L, int(8 * length))"
+    return F.expr(f"({gram} & ({end} - 1)) | {end}")
+
+
+def _by_context(counts: DataFrame) -> DataFrame:
+    """Per ``context``: each model's total and novelty, and the counts of its at most 256 bytes."""
+    counts = counts.withColumn("accepted", F.col("both") - F.col("rejected"))
+    entry = F.struct(F.expr("shiftright(gram, 8 * length)"), F.struct(*_MODELS))
+    totals = [
+        F.struct(
+            F.sum(model).alias("total"),
+            F.greatest(F.count_if(F.col(model) > 0), F.lit(1)).alias("novelty"),
+        ).alias(model)
+        for model in _MODELS
+    ]
+    by_context = counts.groupBy(_context_key("gram").alias("context"))
+    return by_context.agg(F.map_from_entries(F.collect_list(entry)).alias("next"), *totals)
+
+
 class UrlModel(NamedTuple):
     pair: MarkovPair
     calibration: Calibration
 
-    def block_probability(self, url: Column | str) -> Column:
-        """The probability that a URL is one to reject. A null URL counts as empty."""
-        slope, intercept = self.calibration
-        return 1 / (1 + F.exp(-slope * self.pair.log_ratio(url) - intercept))
+    def with_block_probability(self, df: DataFrame, url: Column | str) -> DataFrame:
+        """Add ``block_probability``: that a URL is one to reject. A null URL counts as empty."""
+        (slope, intercept), name = self.calibration, "block_probability"
+        rated = with_log_ratio(df, self.pair, url, name)
+        return rated.withColumn(name, 1 / (1 + F.exp(-slope * F.col(name) - intercept)))
 
 
 def filter_urls(
@@ -112,20 +219,26 @@ def filter_urls(
     host, path = host_of(url), path_of(url)
     rule = _longest_rule(host, path, rules)
     labelled = pages.select(F.col(url).alias("url"), (rule["verdict"] == BLOCK).alias("rejected"))
-    scored = pages.withColumns(
-        {
-            "host": host,
-            "path": path,
-            "block_probability": fit_url_model(labelled).block_probability(url),
-        }
-    ).withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
+    parted = pages.select(F.struct("*").alias("page"), F.col(url).alias("url"))
+    page = (
+        F.col("page")
+        .withField("host", host_of("url"))
+        .withField("path", path_of("url"))
+        .withField("block_probability", F.col("block_probability"))
+    )
+    scored = (
+        fit_url_model(labelled)
+        .with_block_probability(parted, "url")
+        .select(page.alias("page"))
+        .select("page.*")
+        .withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
+    )
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumns(
         {"verdict": F.coalesce("rule.verdict", by_model), "rule": F.col("rule.name")}
     )
 
 
-@releases_stages
 def fit_url_model(
     labelled: DataFrame,
     url: str = "url",
@@ -136,23 +249,28 @@ def fit_url_model(
     """Learn from all rows in which the boolean ``rejected`` is not null.
 
     A fifth of the URLs calibrate and the others are counted; copies of a URL stay on one side. The
-    models keep the commonest contexts of up to ``max_order`` characters that fit ``model_bytes``.
+    models keep every context of up to ``max_order`` characters. ``model_bytes`` bounds only how
+    much of them is held in memory.
     """
     known = labelled.select(F.col(url).alias("url"), F.col(rejected).alias("rejected"))
     known = known.where(F.col("rejected").isNotNull())
     calibrates = draw("url") < CALIBRATION_SHARE
     pair = fit_markov_pair(known.where(~calibrates), max_order, model_bytes)
+    return UrlModel(pair, _calibration(known.where(calibrates), pair))
+
+
+@releases_stages
+def _calibration(known: DataFrame, pair: MarkovPair) -> Calibration:
     clipped = F.greatest(F.lit(-LARGEST_RATIO), F.least(F.lit(LARGEST_RATIO), "ratio"))
     histogram = (
-        known.where(calibrates)
-        .select(pair.log_ratio("url").alias("ratio"), "rejected")
+        with_log_ratio(known, pair, "url", "ratio")
         .groupBy(F.round(clipped, RATIO_DECIMALS).alias("ratio"), "rejected")
         .count()
         .toArrow()
         .sort_by([("ratio", "ascending"), ("rejected", "ascending")])
     )
     ratios, is_rejected, counts = (column.to_numpy() for column in histogram.columns)
-    return UrlModel(pair, calibrate(ratios, is_rejected.astype(bool), counts))
+    return calibrate(ratios, is_rejected.astype(bool), counts)
 
 
 def fit_markov_pair(known: DataFrame, max_order: int, model_bytes: int) -> MarkovPair:
@@ -180,14 +298,16 @@ def fit_markov_pair(known: DataFrame, max_order: int, model_bytes: int) -> Marko
         .select("length", "gram", "both", "rejected", F.sum("both").over(by_context).alias("uses"))
     )
     kept = most_frequent(counts, "uses", model_bytes)
-    lengths, grams, both, rejected, _ = (column.to_numpy() for column in kept.columns)
+    lengths, grams, both, rejected, uses = (column.to_numpy() for column in kept.columns)
     by_class = np.column_stack([both - rejected, rejected])
-    return MarkovPair(
-        [
-            _Order(length, grams[lengths == length], by_class[lengths == length])
-            for length in range(max_order + 1)
-        ]
-    )
+    orders = [
+        _Order(length, grams[lengths == length], by_class[lengths == length])
+        for length in range(max_order + 1)
+    ]
+    others = counts.where(F.col("uses") < int(uses.min())) if len(uses) else counts
+    rare = stage(_by_context(others)) if counts.count() > len(kept) else None
+    release(counts)
+    return MarkovPair(orders, rare)
 
 
 def host_of(url: Column | str) -> Column:

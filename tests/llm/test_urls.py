@@ -89,3 +89,18 @@ def test_ratios_equal_brute_force_and_a_pruned_model_stays_a_distribution(spark)
     assert 0 < sum(len(order.grams) for order in pruned.orders) <= 15
     every_byte = np.arange(256) << 24 | int.from_bytes(b"cab", "little")
     np.testing.assert_allclose(pruned.probabilities(every_byte).sum(axis=0), 1)
+
+
+@pytest.mark.parametrize("model_bytes", [0, 1_500])
+def test_contexts_beyond_the_memory_limit_still_count(spark, model_bytes):
+    accepted, rejected = ["abab", "abc", "abc", ""], ["cabba", "ccc"]
+    rows = [(url, url in rejected) for url in accepted + rejected]
+    known = small_table(spark, rows, "url string, rejected boolean")
+    pair = urls.fit_markov_pair(known, 3, model_bytes)
+    addresses = ["", None, "abc", "abc", "cab", "cabba", "zzab"]
+    probes = small_table(spark, enumerate(addresses), "n int, url string")
+    rated = urls.with_log_ratio(probes, pair, "url", "ratio").orderBy("n").collect()
+    assert [row.url for row in rated] == addresses
+    for _, url, ratio in rated:
+        expected = witten_bell(rejected, url or "", 3) - witten_bell(accepted, url or "", 3)
+        assert ratio == pytest.approx(expected)
