@@ -92,6 +92,13 @@ def test_a_forest_has_its_full_size_and_is_scored_without_a_shuffle(dataset, mon
     assert rows_of(fitted.score(dataset.rows, ROW_COLUMNS)) == rows_of(in_one_pass)
 
 
+def test_learners_get_a_task_per_core_however_many_partitions_shuffles_have(spark, plain_shuffles):
+    cores = spark.sparkContext.defaultParallelism
+    assert classifier.tasks_for(spark, 0) == 1
+    assert classifier.tasks_for(spark, 1_000_000) == cores
+    assert classifier.tasks_for(spark, cores * classifier.MAX_TASK_ROWS + 1) == 2 * cores
+
+
 def test_boosting_defaults_to_its_full_size():
     sizes = [(one.trees, one.depth) for one in (learners.MODERATE_BOOSTING, learners.DEEP_BOOSTING)]
     assert sizes == [(300, 8), (300, 15)]
