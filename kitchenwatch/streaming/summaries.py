@@ -17,7 +17,7 @@ from kitchenwatch.plans.records import (
 )
 from kitchenwatch.plans.scores import given_score
 from kitchenwatch.schema import MISSING, TIME_ORDER, VIOLATIONS_CITED
-from kitchenwatch.streaming.base import UpsertingJob, cached
+from kitchenwatch.streaming.base import UpsertingJob, staged
 
 
 class EstablishmentStates(UpsertingJob):
@@ -78,29 +78,30 @@ class NameProfiles(UpsertingJob):
     }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_scored = F.col("score").isNotNull()
-        return (
-            dated(stream, "dba")
-            .withColumn("score", given_score())
-            .select(
-                "dba",
-                F.lit(1).alias("num_records"),
-                indicator(is_scored).alias("num_scores"),
-                F.col("score").alias("score_sum"),
-                F.when(is_scored, F.struct(*TIME_ORDER, "score")).alias("last_scored"),
-                F.array(F.struct(*TIME_ORDER, *self.recent_categories)).alias("recent"),
-            )
-        )
+        records = dated(stream, "dba").withColumn("score", given_score())
+        return records.select("dba", *TIME_ORDER, "score", *self.recent_categories)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Merging adds up, so a batch that was written just before a stop must not be merged again.
         if self.table.last_tag() == str(batch_id):
             return
-        with cached(batch) as parts:
+        with staged(batch) as records:
+            parts = self._summaries_of_one(records)
             if self.table.exists():
-                parts = parts.unionByName(self.table.read(only=parts))
+                parts = parts.unionByName(self.table.read(only=records))
             super().write_batch(self._merge(parts), batch_id)
 
+    def _summaries_of_one(self, records: DataFrame) -> DataFrame:
+        is_scored = F.col("score").isNotNull()
+        return records.select(
+            "dba",
+            F.lit(1).alias("num_records"),
+            indicator(is_scored).alias("num_scores"),
+            F.col("score").alias("score_sum"),
+            F.when(is_scored, F.struct(*TIME_ORDER, "score")).alias("last_scored"),
+            F.array(F.struct(*TIME_ORDER, *self.recent_categories)).alias("recent"),
+        )
+
     def _merge(self, parts: DataFrame) -> DataFrame:
         totals = parts.groupBy("dba").agg(
             *[F.sum(name).alias(name) for name in ("num_records", "num_scores", "score_sum")],
