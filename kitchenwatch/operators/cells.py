@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_POINTS = 96
+# The differences between a block and this many points stay in the processor's cache.
+CACHED_SEEKERS = 32
 
 
 @dataclass
@@ -33,19 +36,28 @@ class Box:
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
-        cells = np.full(len(points), self.cell, dtype=np.int32)
-        if self.halves and len(points):
-            is_low = points[:, self.axis] <= self.threshold
-            for half, side in zip(self.halves, (is_low, ~is_low)):
-                cells[side] = half.locate(points[side])
-        return cells
+        axes, thresholds, halves, cells = self._layout
+        boxes, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+        while len(rows := rows[cells[boxes[rows]] < 0]):
+            box = boxes[rows]
+            boxes[rows] = halves[box] + ~(points[rows, axes[box]] <= thresholds[box])
+        return cells[boxes].astype(np.int32)
+
+    @cached_property
+    def _layout(self) -> list[np.ndarray]:
+        """Each box's axis, threshold, first half and cell, so that points descend all at once."""
+        boxes, rows = [self], []
+        for box in boxes:
+            rows.append((box.axis, box.threshold, len(boxes), box.cell))
+            boxes.extend(box.halves)
+        return [np.array(column) for column in zip(*rows)]
 
     def visits(
         self, points: np.ndarray, reach: np.ndarray, rows: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell, with those of ``rows`` that are nearer to it than their squared ``reach``."""
         positions = points[rows, :-1]
-        gaps = positions - np.clip(positions, self.low, self.high)
+        gaps = positions - np.minimum(np.maximum(positions, self.low), self.high)
         rows = rows[np.einsum("ij,ij->i", gaps, gaps) < reach[rows]]
         if len(rows) and not self.halves:
             yield self.cell, rows
@@ -88,8 +100,25 @@ def divide(points: np.ndarray, cell_points: int, fill_space: bool) -> Box:
 
 def _squared_distances(seekers: np.ndarray, others: np.ndarray) -> np.ndarray:
     """From differences: the usual matrix product loses small distances between large codes."""
-    differences = seekers[:, None, :-1] - others[None, :, :-1]
-    return np.einsum("ijk,ijk->ij", differences, differences)
+    seekers, others = (np.ascontiguousarray(points[:, :-1]) for points in (seekers, others))
+    distances = np.empty((len(seekers), len(others)))
+    for start in range(0, len(seekers), CACHED_SEEKERS):
+        part = slice(start, start + CACHED_SEEKERS)
+        differences = np.repeat(seekers[part, None], len(others), axis=1)
+        differences -= others
+        np.einsum("ijk,ijk->ij", differences, differences, out=distances[part])
+    return distances
+
+
+def _smallest(distances: np.ndarray, k: int) -> np.ndarray:
+    """The places of each row's ``k`` least distances, in order. Of equal ones the first wins."""
+    # Distances are ordered like their bits, which leave room for a mark above infinity.
+    remaining, rows = distances.view(np.uint64).copy(), np.arange(len(distances))
+    places = np.empty((len(distances), k), np.int64)
+    for place in places.T:
+        place[:] = remaining.argmin(axis=1)
+        remaining[rows, place] = 2**64 - 1
+    return places
 
 
 def search(
@@ -118,7 +147,7 @@ def search(
             found[seeker_ids[rows, None] == member_ids[others]] = np.inf
             pooled = np.hstack([distances[rows], found])
             candidates = np.hstack([nearest[rows], np.broadcast_to(others, found.shape)])
-            best = np.argsort(pooled, axis=1, kind="stable")[:, :k]
+            best = _smallest(pooled, k)
             distances[rows] = np.take_along_axis(pooled, best, axis=1)
             nearest[rows] = np.take_along_axis(candidates, best, axis=1)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kitchenwatch.operators import neighbours
+from kitchenwatch.operators import cells, neighbours
 from kitchenwatch.operators.neighbours import nearest_neighbours
 from kitchenwatch.operators.oversampling import minority_neighbours, oversample
 from tests.support import rows_of
@@ -53,6 +53,12 @@ def test_neighbours_are_exact_for_any_cell_size(spark, cell_points):
     assert_exact_neighbours(spark, cell_points=cell_points)
 
 
+def test_the_nearest_are_picked_as_a_stable_sort_would():
+    distances = np.random.default_rng(5).choice([0.0, 1e-300, 2.5, 1e22, np.inf], (500, 8))
+    expected = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    np.testing.assert_array_equal(cells._smallest(distances, 5), expected)
+
+
 def test_groups_stay_small_when_cells_must_be_divided_again(spark, monkeypatch, tmp_path):
     search_abroad = neighbours._search_abroad
 
