@@ -73,7 +73,7 @@ def add_vote(rows: DataFrame, model: Model, weight: float = 1.0) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``label``, a class-balancing ``weight`` and ``features``."""
+    """Rows of ``label``, a class-balancing ``weight`` and ``features``."""
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -82,22 +82,35 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, df: "DataFrame | TrainingSet", features: Sequence[str], keep: Sequence[str] = ()
+        cls,
+        df: "DataFrame | TrainingSet",
+        features: Sequence[str],
+        keep: Sequence[str] = (),
+        seeded: bool = True,
     ) -> "TrainingSet":
         """Lay out rows with ``row_id``, ``draw``, ``label`` and the numeric ``features``.
 
         The learners seed their choices per partition, so the rows are dealt and sorted by their
         identity: on a given cluster, the same rows give the same model. Rows that have been laid
         out already stay as they are, so that several learners can share them.
+
+        A learner that is not ``seeded`` needs no such order. It reads a table that can keep all
+        cores busy where it lies, without a shuffle or a copy.
         """
         if isinstance(df, TrainingSet):
             return df
         counts = label_counts(df)
-        tasks = max(2, tasks_for(df.sparkSession, sum(counts.values())))
+        spark, size = df.sparkSession, sum(counts.values())
+
+        def assembled(rows: DataFrame) -> DataFrame:
+            weight = balanced_weight(counts).alias("weight")
+            return _assembler(features).transform(rows).select("label", weight, "features", *keep)
+
+        if not seeded and size >= MIN_TASK_ROWS * spark.sparkContext.defaultParallelism:
+            return cls(assembled(df), tuple(features), counts, df)
+        tasks = max(2, tasks_for(spark, size))
         dealt = df.repartition(tasks, "row_id", "draw").sortWithinPartitions("row_id", "draw")
-        weight = balanced_weight(counts).alias("weight")
-        rows = _assembler(features).transform(dealt).select("label", weight, "features", *keep)
-        return cls(checkpoint(rows), tuple(features), counts, df)
+        return cls(checkpoint(assembled(dealt)), tuple(features), counts, df)
 
     @property
     def size(self) -> int:

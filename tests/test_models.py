@@ -173,6 +173,15 @@ def test_coefficients_reach_the_minimum_that_newtons_method_finds(dataset, point
     assert studies.logistic_coefficients(dataset.rows.where("label = 1"), FEATURES).isEmpty()
 
 
+def test_a_large_table_gives_the_same_logistic_model_without_being_copied(dataset, monkeypatch):
+    fit = partial(learners.logistic, dataset.training, FEATURES, tolerance=studies.CONVERGED)
+    (dealt,) = fit().models
+    monkeypatch.setattr(classifier, "MIN_TASK_ROWS", 10)
+    with patch.object(classifier, "checkpoint", side_effect=AssertionError("the rows were copied")):
+        (in_place,) = fit().models
+    np.testing.assert_allclose(in_place.coefficients, dealt.coefficients, atol=1e-6)
+
+
 def test_importances_sum_to_one_and_rank_the_signal_first(dataset):
     ranked = studies.feature_importance(dataset, SMALL_LEARNERS["boosted"]).collect()
     assert [row.importance_rank for row in ranked] == [1, 2, 3]
