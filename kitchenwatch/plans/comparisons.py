@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
+from kitchenwatch.plans.features import build_side_by_side
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
 
 # Numbers closer than this count as equal.
@@ -28,9 +29,10 @@ def _differs(name: str) -> Column:
     return F.col(f"old.{name}") != F.col(f"new.{name}")
 
 
-def compare_variants(deployed: DataFrame, exploration: DataFrame) -> DataFrame:
+def compare_variants(raw: DataFrame) -> DataFrame:
     """Per feature that both variants have: on how many records they differ, and by how much."""
-    in_deployed, in_exploration = F.col("in_old"), F.col("in_new")
+    paired = build_side_by_side(raw, {"old": DEPLOYED, "new": EXPLORATION})
+    in_deployed, in_exploration = F.col("old").isNotNull(), F.col("new").isNotNull()
 
     def summary(name: str) -> Column:
         largest_gap = F.lit(None).cast("double")
@@ -46,7 +48,7 @@ def compare_variants(deployed: DataFrame, exploration: DataFrame) -> DataFrame:
         )
 
     shared = [name for name in DEPLOYED.features if name in EXPLORATION.features]
-    return _pair(deployed, exploration).agg(F.inline(F.array(*map(summary, shared))))
+    return paired.agg(F.inline(F.array(*map(summary, shared))))
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:

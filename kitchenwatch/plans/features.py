@@ -1,9 +1,10 @@
 """From raw records to a feature table: clean, add each record's past, trim outliers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kitchenwatch.functions.text import mend_missing
 from kitchenwatch.operators.trimming import Bounds, fit_bounds, within
@@ -73,13 +74,46 @@ def build_features(
     measured = measure_records(raw, variant, columns)
     untrimmed = stage(measured.table)
     bounds = fit_bounds(untrimmed, list(TRIMMED_MEASURES))
-    table = untrimmed.where(within(bounds)).select(*columns)
-    if variant.mends_stripped_text:
-        texts = [name for name in (*variant.text_features, "critical_flag") if name in columns]
-        table = table.withColumns({name: mend_missing(name) for name in texts})
+    table = untrimmed.where(within(bounds)).select(*_finished(variant, columns))
     return FeatureBuild(table, untrimmed, measured.bounds + bounds, measured.unreadable)
 
 
+def _finished(variant: Variant, columns: Sequence[str], prefix: str = "") -> list[Column]:
+    """The ``columns``, stored behind ``prefix``, as the variant's table gives them."""
+    mended = (*variant.text_features, "critical_flag") if variant.mends_stripped_text else ()
+    return [
+        (mend_missing if name in mended else F.col)(prefix + name).alias(name) for name in columns
+    ]
+
+
+def build_side_by_side(raw: DataFrame, variants: Mapping[str, Variant]) -> DataFrame:
+    """The features of several variants, as a full join of their `build_features` tables gives them.
+
+    Beside ``row_id`` there is a struct under each variant's name, null where it trims the record.
+    The variants share the cleaning and the shuffles, and a record stays one row throughout.
+    """
+    inputs = [name for variant in variants.values() for name in variant.columns]
+    history = History(raw, (*inputs, *TRACK_RECORD_INPUTS, "violation_code"))
+    rows = history.shared(history.with_code_rarity(history.records))
+    shared = rows.columns
+    for side, variant in variants.items():
+        rarity = [history.code_rarity_bounds()] if variant.trims_rarity else []
+        tracked = history.with_track_record(rows, variant).withColumn("kept", within(rarity))
+        measured = history.with_previous_codes(tracked, among="kept" if rarity else None)
+        own = dict.fromkeys(("kept", *variant.features, *TRIMMED_MEASURES))
+        rows = measured.select(*rows.columns, *[F.col(n).alias(f"{side}_{n}") for n in own])
+    untrimmed = stage(rows.drop(*[name for name in shared if name != "row_id"]))
+
+    def trimmed(side: str, variant: Variant) -> Column:
+        kept = F.col(f"{side}_kept")
+        bounds = fit_bounds(untrimmed.where(kept), [f"{side}_{name}" for name in TRIMMED_MEASURES])
+        values = F.struct(*_finished(variant, variant.features, f"{side}_"))
+        return F.when(kept & within(bounds), values).alias(side)
+
+    paired = untrimmed.select("row_id", *[trimmed(*item) for item in variants.items()])
+    return paired.dropna(how="all", subset=list(variants))
+
+
 def outliers(raw: DataFrame) -> DataFrame:
     """The records that the deployed trim removes, with a flag for each measure at fault."""
     identity = ("row_id", "camis", "dba")

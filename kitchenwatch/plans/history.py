@@ -121,13 +121,16 @@ class History:
         ends = [place.between(*pair) for place, pair in zip(places, rarities)]
         return Bounds("violation_code_freq", *ends)
 
-    def with_previous_codes(self, df: DataFrame) -> DataFrame:
-        """Add the establishment's previous code and flag, and its past share of this code."""
+    def with_previous_codes(self, df: DataFrame, among: str | None = None) -> DataFrame:
+        """Add the establishment's previous code and flag, and its past share of this code.
+
+        If ``among`` names a column, a row's past holds only the rows that agree with it there.
+        """
         previous = {
             "prev_violation_code": F.col("violation_code"),
             "prev_critical": F.col("critical_flag"),
         }
-        by_establishment = self._by["camis"]
+        by_establishment = self._by["camis"].split_by(among) if among else self._by["camis"]
         looked_back = by_establishment.look_back(self.shared(df), {"earlier": F.lit(1)}, previous)
         return (
             by_establishment.split_by("violation_code")

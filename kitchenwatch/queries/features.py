@@ -118,12 +118,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the deployed features differ from those on which the model was chosen."""
-    deployed, exploration = concurrently(
-        spark,
-        lambda: feature_table(spark, data_dir, DEPLOYED),
-        lambda: feature_table(spark, data_dir, EXPLORATION),
-    )
-    return comparisons.compare_variants(deployed, exploration)
+    return comparisons.compare_variants(raw_records(spark, data_dir))
 
 
 def refresh_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:

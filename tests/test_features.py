@@ -6,7 +6,7 @@ import pytest
 from kitchenwatch.jobs.features import write_features
 from kitchenwatch.operators.trimming import fit_bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
-from kitchenwatch.plans.features import build_features, measure_records
+from kitchenwatch.plans.features import build_features, build_side_by_side, measure_records
 from kitchenwatch.plans.history import CODE_RARITY_INPUTS, History
 from kitchenwatch.plans.names import name_profiles
 from kitchenwatch.plans.scores import impute_scores
@@ -154,3 +154,26 @@ def test_history_reads_only_the_columns_it_needs(spark, data_dir):
     plan = physical_plan(QUERIES["code_rarity"](spark, data_dir))
     assert "violation_code" in plan
     assert not any(name in plan for name in ("dba", "score", "violation_description", "Python"))
+
+
+def test_variants_built_side_by_side_equal_those_built_alone(spark, tiny_slices):
+    chance = np.random.default_rng(4)
+    records = [
+        record(
+            number,
+            f"2022-0{chance.integers(1, 10)}-01",
+            camis=str(max(0, chance.integers(-20, 20))),
+            dba=str(chance.choice(["ALPHA", " nan"])),
+            action=str(chance.choice(["Violations were cited.", "Establishment closed.", "None."])),
+            violation_code=str(chance.choice(["02G", "10F"], p=[0.8, 0.2])),
+            critical_flag=str(chance.choice(["Critical", "Not Critical"])),
+            score=str(chance.integers(0, 99)),
+        )
+        for number in range(400)
+    ]
+    raw, variants = table(spark, "inspections", records), {"one": DEPLOYED, "other": EXPLORATION}
+    paired = build_side_by_side(raw, variants)
+    assert "Exchange" not in physical_plan(paired)
+    for side, variant in variants.items():
+        alone = rows_of(build_features(raw, variant).table, "row_id", *variant.features)
+        assert rows_of(paired.where(f"{side} IS NOT NULL"), "row_id", f"{side}.*") == alone
