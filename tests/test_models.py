@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitchenwatch.jobs.training import compare_models, stack_models
-from kitchenwatch.models import classifier, learners, studies
+from kitchenwatch.models import classifier, learners, stacking, studies
 from kitchenwatch.models.boosting import Boosting
 from kitchenwatch.models.classifier import Classifier
 from kitchenwatch.models.dataset import ROW_COLUMNS, Dataset
@@ -232,6 +232,14 @@ def test_the_stack_learns_only_from_rows_that_its_bases_never_saw(
     assert classes.recall["test", "1"] == pytest.approx(tested.prediction[tested.label == 1].mean())
 
 
+def test_every_grove_of_the_stacks_forest_is_fitted_on_all_rows(spark):
+    rows = spark.range(9_000).selectExpr("id AS row_id", "0 AS draw", "int(id % 2) AS label", "id")
+    with patch.object(learners, "fit_model") as fit:
+        stacking.base_learners()["forest"](rows, ["id"])
+    groves = [call.args for call in fit.call_args_list]
+    assert [(grove.getNumTrees(), seen.count()) for grove, seen in groves] == [(50, 9_000)] * 10
+
+
 def test_the_depth_search_predicts_each_training_row_once_per_depth(dataset, points):
     found = studies.search_tree_depth(dataset, depths=[0, 2], folds=2)
     size = (~points.is_test).sum()
