@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from kitchenwatch.functions.text import mend_missing
 from kitchenwatch.operators.trimming import Bounds, fit_bounds, within
-from kitchenwatch.plans.history import PREVIOUS_CODE_FEATURES, TRACK_RECORD_INPUTS, History
+from kitchenwatch.plans.history import (
+    PREVIOUS_CODE_FEATURES,
+    TRACK_RECORD_INPUTS,
+    History,
+    mark_violations,
+)
 from kitchenwatch.plans.variants import DEPLOYED, Variant
 from kitchenwatch.runtime import stage
 
@@ -52,7 +57,9 @@ def measure_records(
     codes = ["violation_code"] if needs_rarity or needs_previous else []
 
     history = History(raw, (*wanted, *TRACK_RECORD_INPUTS, *codes))
-    records = history.with_code_rarity(history.records) if needs_rarity else history.records
+    records = mark_violations(history.records, variant)
+    if needs_rarity:
+        records = history.with_code_rarity(records)
     if needs_previous:
         records = history.shared(records)
     untrimmed = history.with_track_record(records, variant)

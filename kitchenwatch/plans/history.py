@@ -30,6 +30,14 @@ PREVIOUS_CODE_INPUTS = ("camis", "violation_code", "critical_flag")
 
 PREVIOUS_CODE_FEATURES = ("violation_code_freq_by_camis", "prev_violation_code", "prev_critical")
 
+_IS_VIOLATION = "_is_violation"
+
+
+def mark_violations(records: DataFrame, variant: Variant) -> DataFrame:
+    """Note what the track record needs of the action, so that shuffles need not carry its text."""
+    cited = (F.col("action").contains(text) for text in variant.violation_phrases)
+    return records.withColumn(_IS_VIOLATION, reduce(operator.or_, cited))
+
 
 class History:
     """Cleaned records, and the steps that add their past to them.
@@ -59,21 +67,18 @@ class History:
 
     def with_track_record(self, df: DataFrame, variant: Variant = DEPLOYED) -> DataFrame:
         """Add the establishment's record count, violation rate and balance of critical findings."""
-        is_violation = reduce(
-            operator.or_, (F.col("action").contains(text) for text in variant.violation_phrases)
-        )
         counted = self._by["camis"].look_back(
-            df,
+            df if _IS_VIOLATION in df.columns else mark_violations(df, variant),
             sums={
                 "num_inspections": F.lit(1),
-                "cumulative_violations": indicator(is_violation),
+                "cumulative_violations": indicator(F.col(_IS_VIOLATION)),
                 "num_critical": indicator(is_critical()),
                 "num_not_critical": indicator(is_not_critical()),
             },
         )
         inspections = F.col("num_inspections") + variant.count_offset
         flagged = F.col("num_critical") + F.col("num_not_critical")
-        return counted.withColumns(
+        return counted.drop(_IS_VIOLATION).withColumns(
             {
                 **date_parts(),
                 "num_inspections": inspections,

@@ -1,9 +1,12 @@
 """Cleaning and history on nine records that were worked out by hand, and on degenerate tables."""
 
+import re
+
 import numpy as np
 import pytest
 
 from kitchenwatch.jobs.features import write_features
+from kitchenwatch.operators import skew
 from kitchenwatch.operators.trimming import fit_bounds
 from kitchenwatch.plans.cleaning import fit_cleaner
 from kitchenwatch.plans.features import build_features, build_side_by_side, measure_records
@@ -94,6 +97,19 @@ def test_a_narrow_build_skips_the_steps_that_it_does_not_need(spark, data_dir):
     assert not any(name in physical_plan(names) for name in ("violation_code", "cuisine", "boro"))
 
 
+def test_cleaning_is_still_compiled_when_codes_have_hundreds_of_slices(
+    spark, tmp_path, tiny_slices, plain_shuffles, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "task_count", lambda spark: 200)
+    rows = [record(n, camis=str(n), violation_code=str(n % 3)) for n in range(3_000)]
+    raw = load(spark, write_tables(tmp_path, inspections=rows), "inspections")
+    for variant in (DEPLOYED, EXPLORATION):
+        measure_records(raw, variant).table.explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM interprets any longer method.
+    assert max(map(int, method_bytes)) < 8_000
+
+
 def test_the_features_take_four_passes_over_the_raw_records(spark, tmp_path):
     rows = [record(n, camis=str(n % 500), violation_code=str(n % 100)) for n in range(3_000)]
     raw = load(spark, write_tables(tmp_path, inspections=rows), "inspections")
