@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenwatch.functions.numeric import indicator
-from kitchenwatch.plans.features import build_side_by_side
+from kitchenwatch.plans.features import build_features, build_side_by_side
+from kitchenwatch.plans.updates import merged_records
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
+from kitchenwatch.runtime import concurrently, releases_stages, stage
+from kitchenwatch.schema import RECORD_COLUMNS
 
 # Numbers closer than this count as equal.
 TOLERANCE = 1e-12
+COMPARED_COLUMNS = (
+    *(name for name in DEPLOYED.features if name != "violation_code_freq"),
+    "critical_flag",
+)
 
 
 def _pair(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -56,8 +63,7 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Code rarity is not compared, since one back-dated record shifts it for all later ones.
     """
-    compared = [name for name in DEPLOYED.features if name != "violation_code_freq"]
-    changed = sum(indicator(_differs(name)) for name in (*compared, "critical_flag"))
+    changed = sum(indicator(_differs(name)) for name in COMPARED_COLUMNS)
     difference = (
         F.when(~F.col("in_old"), "added")
         .when(~F.col("in_new"), "removed")
@@ -74,3 +80,21 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .dropna(subset=["difference"])
     )
+
+
+@releases_stages
+def changes_by_delivery(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `feature_changes` that merging ``updates`` into the ``raw`` records would make.
+
+    Each table has its own fills and bounds. Spark cannot prune columns through a stored table, so
+    those that the comparison never reads are left out here.
+    """
+    columns = ("row_id", *COMPARED_COLUMNS)
+    unread = set(raw.columns) - {"row_id", *RECORD_COLUMNS}
+    merged = merged_records(raw.drop(*unread), updates.drop(*unread))
+    old, new = concurrently(
+        raw.sparkSession,
+        lambda: build_features(raw, DEPLOYED, columns).table,
+        lambda: build_features(stage(merged), DEPLOYED, columns).table,
+    )
+    return feature_changes(old, new)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitchenwatch.operators.exclusion import without_keys
 from kitchenwatch.operators.latest import last_per_key
 
 # Of several updates to one record, the last in this order wins. A null time is the earliest.
@@ -20,6 +21,6 @@ def winning_updates(updates: DataFrame, *aggregates: Column) -> DataFrame:
 
 def merged_records(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw records as they stand after the delivery."""
-    untouched = raw.join(updates.select("row_id").distinct(), "row_id", "left_anti")
+    untouched = without_keys(raw, updates, "row_id")
     delivered = winning_updates(updates).where(~is_withdrawn())
     return untouched.unionByName(delivered.select(*raw.columns))

@@ -14,10 +14,9 @@ from kitchenwatch.plans.history import (
     TRACK_RECORD_INPUTS,
     History,
 )
-from kitchenwatch.plans.updates import merged_records
 from kitchenwatch.plans.variants import DEPLOYED, EXPLORATION
 from kitchenwatch.queries.inputs import feature_table, raw_records
-from kitchenwatch.runtime import concurrently, scratch_folder, stage
+from kitchenwatch.runtime import scratch_folder, stage
 from kitchenwatch.sources.tables import load
 
 HISTOGRAM_MEASURES = ("score", "violation_percentage", "num_critical", "num_inspections")
@@ -124,9 +123,4 @@ def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that the delivered updates would add, remove or change."""
     raw, updates = raw_records(spark, data_dir), load(spark, data_dir, "inspection_updates")
-    old, new = concurrently(
-        spark,
-        lambda: features.build_features(raw, DEPLOYED).table,
-        lambda: features.build_features(stage(merged_records(raw, updates)), DEPLOYED).table,
-    )
-    return comparisons.feature_changes(old, new)
+    return comparisons.changes_by_delivery(raw, updates)
