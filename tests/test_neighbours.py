@@ -7,7 +7,7 @@ import pytest
 from kitchenwatch.operators import cells, neighbours
 from kitchenwatch.operators.neighbours import nearest_neighbours
 from kitchenwatch.operators.oversampling import minority_neighbours, oversample
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 FEATURES = ["code", "count", "rate"]
 
@@ -105,6 +105,18 @@ def test_synthetic_rows_lie_between_near_rows_of_the_rarer_label(spark):
         assert (row["code"], row["count"]) == (int(expected["code"]), int(expected["count"]))
 
 
+def test_points_are_stored_as_plain_columns(spark):
+    found = nearest_neighbours(spark.createDataFrame(clustered(60)), "row_id", FEATURES, 5)
+    assert "array<double>" not in dict(spark.read.parquet(*found.inputFiles()).dtypes).values()
+
+
+def test_draws_meet_their_neighbours_without_being_stored_or_dealt_again(spark, plain_shuffles):
+    plan = physical_plan(oversample(spark.createDataFrame(clustered(60)), FEATURES))
+    assert "FlatMapCoGroupsInArrow" in plan
+    # Visitors, hosts, findings, draws and bases; then both sides of the join to the neighbours.
+    assert plan.count("Exchange") == 7
+
+
 @pytest.mark.parametrize(
     ("sizes", "quotas", "expected"),
     [
