@@ -1,15 +1,19 @@
 """Encoders, and the search for terms within names."""
 
 import random
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from kitchenwatch.jobs.serving import encode_new_records
 from kitchenwatch.jobs.training import save_encoders
-from kitchenwatch.models.dataset import DELIVERED_CODES
+from kitchenwatch.models.dataset import DELIVERED_CODES, encode_and_hold_out
+from kitchenwatch.operators import skew
 from kitchenwatch.operators.categories import apply_encoders, fit_encoders
 from kitchenwatch.operators.substrings import count_containing
+from kitchenwatch.plans.variants import DEPLOYED
 from kitchenwatch.runtime import small_table
 from tests.support import physical_plan, record, rows_of, table, update
 
@@ -61,3 +65,20 @@ def test_substring_counts_equal_brute_force(spark):
     expected = [(term, len(ids), min(ids, default=None)) for term, ids in holders.items()]
     assert rows_of(found) == expected
     assert "NestedLoop" not in physical_plan(found)
+
+
+def test_records_are_shuffled_to_their_names_with_codes_instead_of_text(spark, tiny_slices):
+    names = [f"NAME {number:02d}" for number in range(20)] + ["NAME 20"] * 40
+    records = table(spark, "inspections", [record(n, dba=name) for n, name in enumerate(names)])
+    variant = replace(DEPLOYED, features=("action", "dba"))
+    encoders = fit_encoders(records, variant.text_features)
+    with (
+        patch.object(skew, "BROADCAST_BYTES", 500),
+        patch.object(skew, "salted_join", side_effect=skew.salted_join) as join,
+    ):
+        encoded = encode_and_hold_out(records, encoders, variant)
+
+    shuffled = [dict(call.args[0].dtypes) for call in join.call_args_list]
+    assert [types["action"] for types in shuffled if "row_id" in types] == ["bigint"]
+    expected = [(n, 0, min(n, 20), n < 20 or n == 59) for n in range(60)]
+    assert rows_of(encoded, "row_id", "action", "dba", "is_test") == expected
