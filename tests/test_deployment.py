@@ -9,6 +9,7 @@ from unittest.mock import Mock, patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kitchenwatch import cli
 from kitchenwatch.jobs import refresh, serving, training
@@ -16,7 +17,9 @@ from kitchenwatch.jobs.features import feature_folder, read_features
 from kitchenwatch.jobs.updates import HistoryTable
 from kitchenwatch.models import learners, studies
 from kitchenwatch.models.classifier import Classifier
+from kitchenwatch.operators import skew
 from kitchenwatch.plans import names, outcomes
+from kitchenwatch.queries import names as name_queries
 from kitchenwatch.sources.feed import RECORD_KEY
 from kitchenwatch.sources.tables import table_path
 from tests.support import fetch, record, request, rows_of, table, update, write_tables
@@ -197,3 +200,22 @@ def test_the_load_and_merge_commands_keep_a_store(spark, tmp_path):
     cli.main(["merge", table_path(data, "inspection_updates"), data])
     history = HistoryTable(spark, str(tmp_path / "history")).read()
     assert rows_of(history, "row_id", "prev_row_id") == [(1, None), (2, 1)]
+
+
+def test_typed_names_are_read_once_however_many_names_there_are(spark, deployment, monkeypatch):
+    published = serving.published_answers(spark, str(deployment))
+    known, reads = published.where("dba = upper(dba)").first(), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        reads.add(1)
+        return name
+
+    typed = [request(1, known.dba), request(1, known.dba), request(2, None)]
+    requests = table(spark, "name_requests", typed).withColumn("name", counted("name"))
+    monkeypatch.setattr(name_queries, "load", Mock(return_value=requests))
+    monkeypatch.setattr(name_queries, "score_all_names", Mock(return_value=published))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    answered = name_queries.predict_next(spark, "tables")
+    assert rows_of(answered, "request_id", "num_records") == [(1, known.num_records), (2, 0)]
+    assert reads.value == len(typed)
