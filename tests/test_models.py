@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitchenwatch.jobs.training import compare_models, stack_models
-from kitchenwatch.models import classifier, learners, stacking, studies
+from kitchenwatch.models import boosting, classifier, learners, stacking, studies
 from kitchenwatch.models.boosting import Boosting
 from kitchenwatch.models.classifier import Classifier
 from kitchenwatch.models.dataset import ROW_COLUMNS, Dataset
@@ -136,6 +136,17 @@ def test_growing_rounds_together_costs_no_accuracy(dataset):
     assert accuracies[0] > accuracies[1] - 0.02
 
 
+def test_shallow_trees_are_the_same_without_a_cache_of_nodes(dataset, monkeypatch):
+    uncached = learners.quick_boosted(dataset.training, FEATURES)
+    assert not any(grown.getCacheNodeIds() for grown in uncached.models)
+
+    monkeypatch.setattr(boosting, "MAX_UNCACHED_DEPTH", 0)
+    cached = learners.quick_boosted(dataset.training, FEATURES)
+    assert all(grown.getCacheNodeIds() for grown in cached.models)
+    expected = rows_of(cached.score(dataset.rows, ROW_COLUMNS))
+    assert rows_of(uncached.score(dataset.rows, ROW_COLUMNS)) == expected
+
+
 def test_saving_and_loading_change_no_probability(dataset, tmp_path):
     fitted = learners.boosted(dataset.training, FEATURES, trees=3, trees_per_pass=2)
     fitted.save(str(tmp_path))
