@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RegressionModel
@@ -61,6 +62,13 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def _log_odds(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """What ``model`` makes of the plain columns. Like the assembler, this refuses null and NaN."""
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    total = sum(F.col(name).cast("double") * slope for name, slope in terms) + model.intercept
+    return F.coalesce(F.nanvl(total, F.lit(None)), F.raise_error("a feature is null or NaN"))
+
+
 def add_vote(rows: DataFrame, model: Model, weight: float = 1.0) -> DataFrame:
     """Add to ``votes`` what ``model`` says: log-odds if it is a regressor, else a probability."""
     vote = F.col("prediction")
@@ -144,6 +152,14 @@ class Classifier:
 
     def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns with ``probability`` and ``prediction``. Nothing is shuffled."""
+        scored = self._probabilities(df, keep)
+        return scored.withColumn("prediction", indicator(F.col("probability") > THRESHOLD))
+
+    def _probabilities(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        if len(self.models) == 1 and isinstance(self.models[0], LogisticRegressionModel):
+            # Making and unpacking vectors would take far longer than the sum itself.
+            probability = sigmoid(_log_odds(self.models[0], self.features))
+            return df.select(*keep, probability.alias("probability"))
         vectors = _assembler(self.features).transform(df)
         rows = stored = vectors.select(*keep, "features", F.lit(0.0).alias("votes"))
         held_nodes = 0
@@ -156,8 +172,7 @@ class Classifier:
         is_additive = all(isinstance(model, RegressionModel) for model in self.models)
         votes = F.col("votes")
         probability = sigmoid(votes) if is_additive else votes / len(self.models)
-        scored = rows.select(*keep, probability.alias("probability"))
-        return scored.withColumn("prediction", indicator(F.col("probability") > THRESHOLD))
+        return rows.select(*keep, probability.alias("probability"))
 
     def save(self, folder: str) -> None:
         """Replace the classifier in ``folder``. Every part is an ordinary MLlib pipeline."""

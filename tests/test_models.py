@@ -6,6 +6,8 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from kitchenwatch.jobs.training import compare_models, stack_models
@@ -193,6 +195,20 @@ def test_a_large_table_gives_the_same_logistic_model_without_being_copied(datase
     np.testing.assert_allclose(in_place.coefficients, dealt.coefficients, atol=1e-6)
 
 
+def test_a_logistic_model_scores_plain_columns_as_mllib_scores_vectors(dataset):
+    fitted = learners.logistic(dataset.training, FEATURES)
+    scored = fitted.score(dataset.rows, ["row_id"])
+    assert "UDF" not in physical_plan(scored)
+
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    by_mllib = fitted.models[0].transform(assembler.transform(dataset.rows))
+    expected = [(row, chances[1]) for row, chances in rows_of(by_mllib, "row_id", "probability")]
+    np.testing.assert_allclose(rows_of(scored, "row_id", "probability"), expected, rtol=1e-9)
+    for missing in (None, np.nan):
+        with pytest.raises(SparkRuntimeException, match="a feature is null or NaN"):
+            fitted.score(dataset.rows.withColumn("signal", F.lit(missing)), []).collect()
+
+
 def test_importances_sum_to_one_and_rank_the_signal_first(dataset):
     ranked = studies.feature_importance(dataset, SMALL_LEARNERS["boosted"]).collect()
     assert [row.importance_rank for row in ranked] == [1, 2, 3]
