@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from kitchenwatch import runtime
 from kitchenwatch.jobs.training import compare_models, stack_models
 from kitchenwatch.models import boosting, classifier, learners, stacking, studies
 from kitchenwatch.models.boosting import Boosting
@@ -238,6 +239,23 @@ def test_boosting_on_noise_fits_no_tree_after_it_has_stalled(dataset, points):
     assert curve.train_loss.iloc[-1] == pytest.approx(loss)
 
 
+def test_losses_are_found_without_staging_the_rows_for_every_pass(dataset):
+    with patch.object(runtime, "stage", side_effect=stage) as staged:
+        stopped = boost_until_stalled(dataset.training, FEATURES, max_trees=15)
+    assert staged.call_count == 1
+
+    parts = [
+        (stopped.fitting_rows, stopped.fitting_losses),
+        (dataset.training.join(stopped.fitting_rows, "row_id", "anti"), stopped.validation_losses),
+    ]
+    for passes in (1, 3):
+        so_far = Classifier(FEATURES, stopped.classifier.models[:passes])
+        for rows, losses in parts:
+            scored = so_far.score(rows, ["label"]).toPandas()
+            chances = np.where(scored.label, scored.probability, 1 - scored.probability)
+            assert losses[5 * passes - 1] == pytest.approx(-np.log(chances).mean(), rel=1e-12)
+
+
 def test_the_stack_learns_only_from_rows_that_its_bases_never_saw(
     dataset, points, watched_tree, tmp_path
 ):
