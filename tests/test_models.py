@@ -150,6 +150,17 @@ def test_shallow_trees_are_the_same_without_a_cache_of_nodes(dataset, monkeypatc
     assert rows_of(uncached.score(dataset.rows, ROW_COLUMNS)) == expected
 
 
+def test_boosting_stages_its_rows_once_and_releases_every_version(spark, dataset):
+    settings = {"trees": 4, "trees_per_pass": 1, "depth": 2}
+    with (
+        patch.object(runtime, "stage", side_effect=stage) as staged,
+        patch.object(files, "remove_scratch", side_effect=files.remove_scratch) as removed,
+    ):
+        fitted = learners.deep_boosted(dataset.training, FEATURES, **settings)
+    assert (len(fitted.models), staged.call_count, removed.call_count) == (4, 1, 3)
+    assert not any(files.exists(spark, call.args[1]) for call in removed.call_args_list)
+
+
 def test_saving_and_loading_change_no_probability(dataset, tmp_path):
     fitted = learners.boosted(dataset.training, FEATURES, trees=3, trees_per_pass=2)
     fitted.save(str(tmp_path))
