@@ -6,7 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -161,6 +161,39 @@ def test_boosting_stages_its_rows_once_and_releases_every_version(spark, dataset
     assert not any(files.exists(spark, call.args[1]) for call in removed.call_args_list)
 
 
+def boosted_by_mllib(fitted: Classifier, rows) -> list:
+    assembler = VectorAssembler(inputCols=list(fitted.features), outputCol="features")
+    voted = assembler.transform(rows).withColumn("votes", F.lit(0.0))
+    for model in fitted.models:
+        voted = classifier.add_vote(voted, model)
+    return rows_of(voted.select("row_id", classifier.sigmoid(F.col("votes")).alias("probability")))
+
+
+def test_boosted_trees_score_batches_exactly_as_mllib_scores_rows(dataset, monkeypatch):
+    fitted = learners.deep_boosted(dataset.training, FEATURES, trees=5, trees_per_pass=3)
+    # Half years lie exactly on the thresholds.
+    rows = dataset.rows.withColumn("inspection_year", F.col("inspection_year") + 0.5)
+    scored, expected = fitted.score(rows, ["row_id"]), boosted_by_mllib(fitted, rows)
+    assert "ArrowEvalPython" in physical_plan(scored)
+    assert rows_of(scored, "row_id", "probability") == expected
+
+    monkeypatch.setattr(classifier, "MAX_FLAT_NODES_PER_PASS", 1)
+    assert rows_of(fitted.score(rows, ["row_id", "signal"]), "row_id", "probability") == expected
+    for missing in (None, np.nan):
+        with pytest.raises(PythonException, match="a feature is null or NaN"):
+            fitted.score(rows.withColumn("signal", F.lit(missing)), []).collect()
+
+
+def test_boosted_trees_that_split_by_category_are_scored_too(dataset):
+    kinds = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    side = (F.col("signal") > 0).cast("double").alias("side", metadata=kinds)
+    rows = dataset.rows.select("*", side)
+    fitted = learners.boosted(rows, ["side"], trees=1, depth=1)
+    assert " in {" in fitted.models[0].toDebugString
+    scored = fitted.score(rows, ["row_id"])
+    assert rows_of(scored, "row_id", "probability") == boosted_by_mllib(fitted, rows)
+
+
 def test_saving_and_loading_change_no_probability(dataset, tmp_path):
     fitted = learners.boosted(dataset.training, FEATURES, trees=3, trees_per_pass=2)
     fitted.save(str(tmp_path))
